@@ -68,45 +68,59 @@ def representative_point(geom: Column) -> Column:
     The scan line is the horizontal through the middle of the bounding box.
     Crossings with every ring edge (one end strictly above the line, the other
     at or below) are sorted; consecutive pairs bound inside spans, and the
-    point is the middle of the widest span, the leftmost one on ties.
+    point is the middle of the widest span, the leftmost one on ties. The
+    line's height rides in the accumulator, so it is computed once per row.
     """
     env = envelope(geom)
-    ymid = (env["ymin"] + env["ymax"]) / 2
-    rings = all_rings(geom)
+    ymid0 = (env["ymin"] + env["ymax"]) / 2
+    init = F.struct(ymid0.alias("ymid"), F.array().cast("array<double>").alias("xs"))
+
+    def add_ring(acc, ring):
+        ymid = acc["ymid"]
 
-    def crossings(ring):
         def at(i):
             a = F.get(ring, i - 1)
             b = F.get(ring, i)
             cross = ((a["y"] > ymid) & (b["y"] <= ymid)) | ((b["y"] > ymid) & (a["y"] <= ymid))
             return F.when(cross, a["x"] + (ymid - a["y"]) * (b["x"] - a["x"]) / (b["y"] - a["y"]))
-        return F.filter(F.transform(_edges(ring), at), lambda v: v.isNotNull())
 
-    xs = F.array_sort(F.flatten(F.transform(rings, crossings)))
-    spans = F.transform(
-        F.when(F.size(xs) >= 2, F.sequence(F.lit(0), (F.size(xs) / 2).cast("int") - 1)).otherwise(
-            F.array().cast("array<int>")),
-        lambda k: F.struct(
-            (F.get(xs, 2 * k + 1) - F.get(xs, 2 * k)).alias("w"),
-            (-k).alias("nk"),
-            ((F.get(xs, 2 * k) + F.get(xs, 2 * k + 1)) / 2).alias("mid")))
-    best = F.array_max(spans)
-    return F.when(F.size(spans) > 0, F.struct(best["mid"].alias("x"), ymid.alias("y")))
+        found = F.filter(F.transform(_edges(ring), at), lambda v: v.isNotNull())
+        return F.struct(ymid.alias("ymid"), F.concat(acc["xs"], found).alias("xs"))
+
+    def pick(acc):
+        xs = F.array_sort(acc["xs"])
+        spans = F.transform(
+            F.when(F.size(xs) >= 2, F.sequence(F.lit(0), (F.size(xs) / 2).cast("int") - 1)).otherwise(
+                F.array().cast("array<int>")),
+            lambda k: F.struct(
+                (F.get(xs, 2 * k + 1) - F.get(xs, 2 * k)).alias("w"),
+                (-k).alias("nk"),
+                ((F.get(xs, 2 * k) + F.get(xs, 2 * k + 1)) / 2).alias("mid")))
+        best = F.array_max(spans)
+        return F.when(best.isNotNull(), F.struct(best["mid"].alias("x"), acc["ymid"].alias("y")))
+
+    return F.aggregate(all_rings(geom), init, add_ring, pick)
 
 
 def close_ring(ring: Column) -> Column:
     return F.when(F.size(ring) > 0, F.concat(ring, F.slice(ring, 1, 1))).otherwise(ring)
 
 
-def clip_open_halfplane(ring: Column, nx: float, ny: float, h: float, ox: Column, oy: Column) -> Column:
+def _c(v) -> Column:
+    return v if isinstance(v, Column) else F.lit(v)
+
+
+def clip_open_halfplane(ring: Column, nx, ny, h, ox=0.0, oy=0.0) -> Column:
     """One Sutherland-Hodgman pass of a closed ring against ``n·(p - o) <= h``.
 
     Returns the clipped vertices as an open list (not yet closed); apply
     ``close_ring`` before the next pass. The ring's signed area is preserved
     for the part inside the half-plane, which is all an overlap area needs.
     """
+    nx, ny, h, ox, oy = _c(nx), _c(ny), _c(h), _c(ox), _c(oy)
+
     def d(p):
-        return (p["x"] - ox) * F.lit(nx) + (p["y"] - oy) * F.lit(ny) - F.lit(h)
+        return (p["x"] - ox) * nx + (p["y"] - oy) * ny - h
 
     def at(i):
         a = F.get(ring, i - 1)

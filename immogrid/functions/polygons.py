@@ -14,7 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ..session_ship import ensure_shipped
-from .wkb import GEOM_TYPE, geometries_to_arrow
+from . import types as T
+from .wkb import geometries_to_arrow
 
 PART_TYPE = "array<array<struct<x:double,y:double>>>"
 
@@ -173,7 +174,7 @@ def _valid_array(arr: pa.Array) -> pa.Array:
     return pa.array([False if p is None else part_is_valid(p) for p in parts_from_arrow(arr)], pa.bool_())
 
 
-_valid_udf = F.arrow_udf(_valid_array, "boolean")
+_valid_udf = F.arrow_udf(_valid_array, T.BOOLEAN)
 
 
 def is_valid_part(part: Column) -> Column:
@@ -245,7 +246,7 @@ def _simplify_array(geoms: pa.Array, tol: pa.Array) -> pa.Array:
     return geoms_to_arrow([simplify_parts(g, float(t)) for g, t in zip(gs, tols)])
 
 
-_simplify_udf = F.arrow_udf(_simplify_array, GEOM_TYPE)
+_simplify_udf = F.arrow_udf(_simplify_array, T.GEOMETRY)
 
 
 def simplify(geom: Column, tolerance) -> Column:
@@ -326,10 +327,89 @@ def _repair_array(geoms: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([g_arr, v_arr], names=["geom", "valid"])
 
 
-_repair_udf = F.arrow_udf(_repair_array, f"struct<geom:{GEOM_TYPE},valid:boolean>")
+_repair_udf = F.arrow_udf(_repair_array, T.REPAIRED)
 
 
 def repair(geom: Column) -> Column:
     """``struct<geom, valid>``: the repaired geometry and whether it is now valid."""
     ensure_shipped()
     return _repair_udf(geom)
+
+
+# ----------------------------------------------------------------- intersection test
+
+def _closed_segments_meet(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether any segment of ``a`` meets any of ``b`` (touching counts), in bounded blocks."""
+    if len(a) == 0 or len(b) == 0:
+        return False
+    chunk = max(1, 4_000_000 // len(b))
+    cx, cy, dx, dy = (b[:, k][None, :] for k in range(4))
+    for s in range(0, len(a), chunk):
+        blk = a[s:s + chunk]
+        ax, ay, bx, by = (blk[:, k][:, None] for k in range(4))
+
+        def orient(px, py, qx, qy, rx, ry):
+            return np.sign((qx - px) * (ry - py) - (qy - py) * (rx - px))
+
+        o1 = orient(ax, ay, bx, by, cx, cy)
+        o2 = orient(ax, ay, bx, by, dx, dy)
+        o3 = orient(cx, cy, dx, dy, ax, ay)
+        o4 = orient(cx, cy, dx, dy, bx, by)
+        general = (o1 * o2 <= 0) & (o3 * o4 <= 0)
+        col = (o1 == 0) & (o2 == 0)
+        boxes = ((np.minimum(ax, bx) <= np.maximum(cx, dx)) & (np.minimum(cx, dx) <= np.maximum(ax, bx))
+                 & (np.minimum(ay, by) <= np.maximum(cy, dy)) & (np.minimum(cy, dy) <= np.maximum(ay, by)))
+        if (general & (~col | boxes)).any():
+            return True
+    return False
+
+
+def _point_in_part(px: float, py: float, rings) -> bool:
+    if not rings or len(rings[0]) < 4:
+        return False
+    if not _point_in_ring(px, py, rings[0]):
+        return False
+    return not any(len(h) >= 4 and _point_in_ring(px, py, h) for h in rings[1:])
+
+
+def _bbox(rings):
+    pts = np.concatenate([r for r in rings if len(r)]) if rings else np.zeros((0, 2))
+    if len(pts) == 0:
+        return None
+    return pts[:, 0].min(), pts[:, 0].max(), pts[:, 1].min(), pts[:, 1].max()
+
+
+def geometries_intersect(ga, gb) -> bool:
+    """Polygon-polygon intersection where touching counts."""
+    if not ga or not gb:
+        return False
+    for pa_ in ga:
+        ba = _bbox(pa_)
+        if ba is None:
+            continue
+        for pb_ in gb:
+            bb = _bbox(pb_)
+            if bb is None or ba[1] < bb[0] or bb[1] < ba[0] or ba[3] < bb[2] or bb[3] < ba[2]:
+                continue
+            if _closed_segments_meet(_segments(pa_), _segments(pb_)):
+                return True
+            if len(pa_[0]) and _point_in_part(float(pa_[0][0, 0]), float(pa_[0][0, 1]), pb_):
+                return True
+            if len(pb_[0]) and _point_in_part(float(pb_[0][0, 0]), float(pb_[0][0, 1]), pa_):
+                return True
+    return False
+
+
+def _intersects_array(a: pa.Array, b: pa.Array) -> pa.Array:
+    ga = geoms_from_arrow(a)
+    gb = geoms_from_arrow(b)
+    return pa.array([geometries_intersect(x, y) for x, y in zip(ga, gb)], pa.bool_())
+
+
+_intersects_udf = F.arrow_udf(_intersects_array, T.BOOLEAN)
+
+
+def intersects(a: Column, b: Column) -> Column:
+    """Whether two polygonal geometries share a point (touching counts)."""
+    ensure_shipped()
+    return _intersects_udf(a, b)

@@ -11,6 +11,10 @@ from ..functions.projection import lonlat_to_equal_area, map_points
 from ..functions.wkb import decode_wkb
 
 
+def all_points_col(geom: str) -> F.Column:
+    return all_points(F.col(geom))
+
+
 def decode_geometries(df: DataFrame, col: str = "geometry", out: str = "geom") -> DataFrame:
     """Replace a WKB column by nested coordinates; bad values become NULL.
 

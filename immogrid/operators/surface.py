@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import grid
@@ -39,45 +39,58 @@ def index_points(points: DataFrame, resolutions=RESOLUTIONS, x: str = "x", y: st
     return staged.withColumn("cell", grid.encode_cell(F.col("res"), i, j)).drop("_fi", "_fj")
 
 
-def with_ancestor(df: DataFrame, cell: str, steps_col, out: str, max_steps: int = 6) -> DataFrame:
-    """Adds ``out``: the ancestor ``steps_col`` levels above ``cell`` (0 keeps the cell).
+def _parent_state(acc):
+    pi, pj = grid.parent_ij(acc["i"], acc["j"], acc["res"])
+    return pi, pj, acc["res"] - 1
 
-    One parent step per ``select``, so the expression stays linear in size.
+
+def _start_state(cell: Column) -> Column:
+    return F.struct(grid.cell_i(cell).alias("i"), grid.cell_j(cell).alias("j"), grid.cell_res(cell).alias("res"))
+
+
+def _steps(n: Column) -> Column:
+    return F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
+
+
+def ancestor(cell: Column, steps: Column) -> Column:
+    """The cell ``steps`` levels above ``cell`` (``steps`` = 0 gives the cell itself).
+
+    The parent steps run in an ``aggregate`` accumulator, so each is evaluated
+    once per row and the expression does not grow with the number of steps.
     """
-    cur = df.withColumn("_res", grid.cell_res(F.col(cell))) \
-        .withColumn("_i", grid.cell_i(F.col(cell))).withColumn("_j", grid.cell_j(F.col(cell)))
+    def step(acc, _k):
+        pi, pj, pres = _parent_state(acc)
+        return F.struct(pi.alias("i"), pj.alias("j"), pres.alias("res"))
+
+    final = F.aggregate(_steps(steps), _start_state(cell), step)
+    return grid.encode_cell(final["res"], final["i"], final["j"])
+
+
+def with_ancestor(df: DataFrame, cell: str, steps_col, out: str) -> DataFrame:
     steps = steps_col if not isinstance(steps_col, str) else F.col(steps_col)
-    cur = cur.withColumn("_steps", steps)
-    for k in range(max_steps):
-        pi, pj = grid.parent_ij(F.col("_i"), F.col("_j"), F.col("_res"))
-        go = F.col("_steps") > k
-        cur = cur.select("*", F.when(go, pi).otherwise(F.col("_i")).alias("_ni"),
-                         F.when(go, pj).otherwise(F.col("_j")).alias("_nj"),
-                         F.when(go, F.col("_res") - 1).otherwise(F.col("_res")).alias("_nres"))
-        cur = cur.drop("_i", "_j", "_res").withColumnRenamed("_ni", "_i") \
-            .withColumnRenamed("_nj", "_j").withColumnRenamed("_nres", "_res")
-    return cur.withColumn(out, grid.encode_cell(F.col("_res"), F.col("_i"), F.col("_j"))) \
-        .drop("_i", "_j", "_res", "_steps")
+    return df.withColumn(out, ancestor(F.col(cell), steps))
+
+
+def ancestor_chain(cell: Column, min_res: int = 2) -> Column:
+    """All ancestors of ``cell`` down to ``min_res``: array<struct<parent_res, parent>>."""
+    chain_type = "array<struct<parent_res:int,parent:bigint>>"
+    init = F.struct(grid.cell_i(cell).alias("i"), grid.cell_j(cell).alias("j"),
+                    grid.cell_res(cell).alias("res"), F.array().cast(chain_type).alias("chain"))
+
+    def step(acc, _k):
+        pi, pj, pres = _parent_state(acc)
+        link = F.struct(pres.cast("int").alias("parent_res"), grid.encode_cell(pres, pi, pj).alias("parent"))
+        return F.struct(pi.alias("i"), pj.alias("j"), pres.alias("res"),
+                        F.concat(acc["chain"], F.array(link)).alias("chain"))
+
+    return F.aggregate(_steps(grid.cell_res(cell) - F.lit(min_res)), init, step)["chain"]
 
 
 def cell_parents(cells: DataFrame, cell: str = "cell", min_res: int = 2) -> DataFrame:
     """Every ancestor of each cell down to ``min_res``: (cell, parent_res, parent)."""
-    cur = cells.select(cell).distinct() \
-        .withColumn("_res", grid.cell_res(F.col(cell))) \
-        .withColumn("_i", grid.cell_i(F.col(cell))).withColumn("_j", grid.cell_j(F.col(cell)))
-    chain = []
-    max_steps = max(RESOLUTIONS) + 1 - min_res
-    for k in range(max_steps):
-        pi, pj = grid.parent_ij(F.col("_i"), F.col("_j"), F.col("_res"))
-        cur = cur.select(cell, pi.alias("_i"), pj.alias("_j"), (F.col("_res") - 1).alias("_res"), *chain)
-        name = f"_a{k}"
-        cur = cur.withColumn(name, F.when(F.col("_res") >= min_res, F.struct(
-            F.col("_res").alias("parent_res"),
-            grid.encode_cell(F.col("_res"), F.col("_i"), F.col("_j")).alias("parent"))))
-        chain.append(name)
-    return (cur.select(cell, F.explode(F.array(*chain)).alias("_p"))
-            .where(F.col("_p").isNotNull())
-            .select(cell, F.col("_p.parent_res").cast("int").alias("parent_res"), F.col("_p.parent").alias("parent")))
+    distinct = cells.select(cell).distinct()
+    return (distinct.select(cell, F.explode(ancestor_chain(F.col(cell), min_res)).alias("_p"))
+            .select(cell, F.col("_p.parent_res").alias("parent_res"), F.col("_p.parent").alias("parent")))
 
 
 def cell_polygons(cells: DataFrame, cell: str = "cell") -> DataFrame:
@@ -132,7 +145,7 @@ def trim_outliers(indexed: DataFrame, bounds: DataFrame, up: int = 2, min_res: i
     the test. A row whose ancestor has no bounds is dropped.
     """
     steps = F.col("res") - F.greatest(F.lit(min_res), F.col("res") - F.lit(up))
-    with_anc = with_ancestor(indexed, "cell", steps, "_anc", max_steps=up)
+    with_anc = with_ancestor(indexed, "cell", steps, "_anc")
     b = bounds.where(F.col("res") <= max(RESOLUTIONS) - up) \
         .select(F.col("cell").alias("_anc"), F.round("p5", decimals).alias("_p5"),
                 F.round("p95", decimals).alias("_p95"))

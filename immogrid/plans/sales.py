@@ -87,3 +87,87 @@ def commune_weighted_geomean(spark: SparkSession, tables_dir: str) -> DataFrame:
     sales = cleaning.decay_weights(transactions_frame(spark, tables_dir), AS_OF)
     sales = sales.where(F.col("parcel_id").isNotNull()).withColumn("commune", F.substring("parcel_id", 1, 5))
     return weighted_geomean(sales, ["commune", "property_type"], "price_m2", "weight")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Plain SQL over the raw tables registered as views under their own names; the
+# test suite compares each job above with the statement of the same purpose.
+
+#: Decimal-comma text to a rounded integer, as a DuckDB expression template.
+_SQL_INT = ("try_cast(round(try_cast(replace(regexp_replace({c}, '[^0-9,]', '', 'g'), ',', '.') "
+            "AS DECIMAL(38,18)), 0) AS INTEGER)")
+_SQL_DATE = ("CASE WHEN regexp_full_match(date_mutation, '[0-9]{2}/[0-9]{2}/[0-9]{4}') "
+             "THEN try_strptime(date_mutation, '%d/%m/%Y')::DATE END")
+_SQL_HALF_EVEN = ("CASE WHEN {d} IS NULL OR {n} IS NULL OR {d} = 0 THEN NULL "
+                  "ELSE ({n} // {d}) + CASE WHEN 2 * ({n} % {d}) > {d} "
+                  "OR (2 * ({n} % {d}) = {d} AND ({n} // {d}) % 2 = 1) THEN 1 ELSE 0 END END")
+_SQL_KEY = ("lpad(code_departement, 2, '0') || lpad(code_commune, 3, '0') "
+            "|| lpad(coalesce(prefixe_de_section, '000'), 3, '0') || upper(trim(section)) "
+            "|| lpad(trim(no_plan), 4, '0')")
+
+LOCALE_NUMBERS_SQL = " UNION ALL ".join(
+    f"SELECT DISTINCT '{c}' AS \"column\", {c} AS raw, {_SQL_INT.format(c=c)} AS value "
+    f"FROM mutations WHERE {c} IS NOT NULL" for c in NUMBER_COLUMNS)
+
+SALE_DATES_SQL = (f"SELECT raw, transaction_date FROM (SELECT DISTINCT date_mutation, {_SQL_DATE} AS transaction_date, "
+                  "date_mutation AS raw FROM mutations WHERE date_mutation IS NOT NULL)")
+
+SALE_MEASURES_SQL = f"""
+WITH p AS (SELECT DISTINCT valeur_fonciere, surface_reelle_bati FROM mutations),
+t AS (SELECT *, {_SQL_INT.format(c='valeur_fonciere')}::BIGINT AS pe,
+             {_SQL_INT.format(c='surface_reelle_bati')}::BIGINT AS ba FROM p)
+SELECT valeur_fonciere, surface_reelle_bati, pe::INTEGER AS price_eur, ba::INTEGER AS built_area_m2,
+       ({_SQL_HALF_EVEN.format(n='pe', d='ba')})::INTEGER AS price_m2 FROM t
+"""
+
+PARCEL_KEYS_SQL = (f"SELECT *, {_SQL_KEY} AS parcel_id FROM (SELECT DISTINCT code_departement, code_commune, "
+                   "prefixe_de_section, section, no_plan FROM mutations)")
+
+#: Typed sale lines with one flag per failed rule (shared by the statements below).
+TYPED_SALES_SQL = f"""
+WITH t0 AS (
+  SELECT *, {_SQL_KEY} AS parcel_id, {_SQL_DATE} AS transaction_date,
+         {_SQL_INT.format(c='valeur_fonciere')}::BIGINT AS pe,
+         {_SQL_INT.format(c='surface_reelle_bati')}::BIGINT AS ba,
+         {_SQL_INT.format(c='surface_terrain')} AS land_area_m2,
+         {_SQL_INT.format(c='nombre_pieces_principales')} AS main_rooms,
+         type_local AS property_type
+  FROM mutations),
+t AS (
+  SELECT *, pe::INTEGER AS price_eur, ba::INTEGER AS built_area_m2,
+         ({_SQL_HALF_EVEN.format(n='pe', d='ba')})::INTEGER AS price_m2 FROM t0),
+f AS (
+  SELECT *,
+    coalesce(nature_mutation = 'Vente', false) = false AS r_nature,
+    transaction_date IS NULL AS r_date,
+    code_departement IS NULL AS r_departement,
+    commune IS NULL AS r_commune_name,
+    code_postal IS NULL AS r_postcode,
+    coalesce(price_eur BETWEEN 10000 AND 10000000, false) = false AS r_price,
+    coalesce(price_m2 BETWEEN 100 AND 50000, false) = false AS r_price_m2,
+    coalesce(property_type IN ('Maison', 'Appartement'), false) = false AS r_property_type,
+    coalesce(main_rooms BETWEEN 1 AND 10, false) = false AS r_rooms,
+    (lot1 IS NULL OR lot2 IS NOT NULL) AS r_lots
+  FROM t)
+"""
+
+_RULES = ["nature", "date", "departement", "commune_name", "postcode", "price", "price_m2",
+          "property_type", "rooms", "lots"]
+_KEPT = " AND ".join(f"NOT r_{r}" for r in _RULES)
+
+REJECTION_COUNTS_SQL = TYPED_SALES_SQL + " UNION ALL ".join(
+    [f"SELECT '{r}' AS rule, count(*) FILTER (WHERE r_{r})::BIGINT AS lines FROM f" for r in _RULES]
+    + [f"SELECT 'kept' AS rule, count(*) FILTER (WHERE {_KEPT})::BIGINT AS lines FROM f"])
+
+KEPT_SALES_SQL = TYPED_SALES_SQL + f"""
+, kept AS (SELECT parcel_id, transaction_date, price_eur, price_m2, built_area_m2, land_area_m2,
+                  main_rooms, property_type FROM f WHERE {_KEPT})
+"""
+
+COMMUNE_GEOMEAN_SQL = KEPT_SALES_SQL + """
+, w AS (SELECT substr(parcel_id, 1, 5) AS commune, property_type, price_m2,
+               exp(-0.00095 * date_diff('day', transaction_date, DATE '2026-01-01')) AS w
+        FROM kept WHERE parcel_id IS NOT NULL)
+SELECT commune, property_type, exp(sum(w * ln(price_m2)) / sum(w)) AS price_m2, count(*)::BIGINT AS tx_count
+FROM w GROUP BY ALL
+"""
