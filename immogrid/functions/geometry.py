@@ -135,3 +135,33 @@ def clip_open_halfplane(ring: Column, nx, ny, h, ox=0.0, oy=0.0) -> Column:
                 .otherwise(F.array().cast("array<struct<x:double,y:double>>")))
 
     return F.flatten(F.transform(_edges(ring), at))
+
+
+def point_on_edge(geom: Column, px: Column, py: Column) -> Column:
+    """Whether the point lies on any ring edge of the geometry."""
+    def ring_hit(ring):
+        def at(i):
+            a = F.get(ring, i - 1)
+            b = F.get(ring, i)
+            cross = (b["x"] - a["x"]) * (py - a["y"]) - (b["y"] - a["y"]) * (px - a["x"])
+            return ((cross == 0) & (px >= F.least(a["x"], b["x"])) & (px <= F.greatest(a["x"], b["x"]))
+                    & (py >= F.least(a["y"], b["y"])) & (py <= F.greatest(a["y"], b["y"])))
+        return F.exists(_edges(ring), at)
+    return F.exists(all_rings(geom), ring_hit)
+
+
+def point_strictly_inside(geom: Column, px: Column, py: Column) -> Column:
+    """Even-odd rule per part (shell and holes together); points on an edge are out."""
+    def ring_crossings(ring):
+        def at(acc, i):
+            a = F.get(ring, i - 1)
+            b = F.get(ring, i)
+            straddles = (a["y"] > py) != (b["y"] > py)
+            xi = a["x"] + (py - a["y"]) * (b["x"] - a["x"]) / (b["y"] - a["y"])
+            return acc + F.when(straddles & (px < xi), F.lit(1)).otherwise(F.lit(0))
+        return F.aggregate(_edges(ring), F.lit(0), at)
+
+    def part_inside(part):
+        return F.aggregate(part, F.lit(0), lambda acc, ring: acc + ring_crossings(ring)) % 2 == 1
+
+    return F.coalesce(F.exists(geom, part_inside) & ~point_on_edge(geom, px, py), F.lit(False))

@@ -269,20 +269,36 @@ def _clean_ring(ring: np.ndarray) -> np.ndarray:
 
 
 def _first_crossing(ring: np.ndarray):
+    """First pair of non-adjacent edges (i < j) that cross properly, with the crossing point.
+
+    Vectorised over blocks of edges, so long outlines cost NumPy work, not a
+    Python loop per pair.
+    """
     n = len(ring) - 1
-    for i in range(n):
-        a, b = ring[i], ring[i + 1]
-        for j in range(i + 2, n):
-            if i == 0 and j == n - 1:
-                continue
-            c, d = ring[j], ring[j + 1]
-            den = (b[0] - a[0]) * (d[1] - c[1]) - (b[1] - a[1]) * (d[0] - c[0])
-            if den == 0:
-                continue
-            t = ((c[0] - a[0]) * (d[1] - c[1]) - (c[1] - a[1]) * (d[0] - c[0])) / den
-            u = ((c[0] - a[0]) * (b[1] - a[1]) - (c[1] - a[1]) * (b[0] - a[0])) / den
-            if 0 < t < 1 and 0 < u < 1:
-                return i, j, a + t * (b - a)
+    if n < 4:
+        return None
+    a, b = ring[:-1], ring[1:]
+    chunk = max(1, 2_000_000 // n)
+    for s in range(0, n, chunk):
+        ia = np.arange(s, min(n, s + chunk))
+        p, q = a[ia][:, None, :], b[ia][:, None, :]
+        r, t = a[None, :, :], b[None, :, :]
+
+        def orient(u, v, w):
+            return np.sign((v[..., 0] - u[..., 0]) * (w[..., 1] - u[..., 1])
+                           - (v[..., 1] - u[..., 1]) * (w[..., 0] - u[..., 0]))
+
+        proper = (orient(p, q, r) * orient(p, q, t) < 0) & (orient(r, t, p) * orient(r, t, q) < 0)
+        jj = np.arange(n)[None, :]
+        ii = ia[:, None]
+        proper &= (jj >= ii + 2) & ~((ii == 0) & (jj == n - 1))
+        hits = np.argwhere(proper)
+        if len(hits):
+            i, j = int(ia[hits[0][0]]), int(hits[0][1])
+            pa_, pb_, pc, pd = ring[i], ring[i + 1], ring[j], ring[j + 1]
+            den = (pb_[0] - pa_[0]) * (pd[1] - pc[1]) - (pb_[1] - pa_[1]) * (pd[0] - pc[0])
+            tt = ((pc[0] - pa_[0]) * (pd[1] - pc[1]) - (pc[1] - pa_[1]) * (pd[0] - pc[0])) / den
+            return i, j, pa_ + tt * (pb_ - pa_)
     return None
 
 

@@ -66,10 +66,12 @@ def candidate_cells(parts: DataFrame, res: str = "res") -> DataFrame:
     ranged = staged.select(*parts.columns, umin.alias("_umin"), umax.alias("_umax"),
                            F.floor(vmin * F.lit(2 / math.sqrt(3))).cast("long").alias("_jmin"),
                            F.ceil(vmax * F.lit(2 / math.sqrt(3))).cast("long").alias("_jmax"))
-    with_j = ranged.withColumn("_cj", F.explode(F.sequence(F.col("_jmin") - 1, F.col("_jmax") + 1)))
+    # the box is already grown by a hexagon's circumradius, so any cell whose hexagon meets
+    # the part has its centre inside the grown box: no further margin is needed
+    with_j = ranged.withColumn("_cj", F.explode(F.sequence(F.col("_jmin"), F.col("_jmax"))))
     with_i = with_j.withColumn("_ci", F.explode(F.sequence(
-        F.floor(F.col("_umin") - F.col("_cj") / 2).cast("long") - 1,
-        F.ceil(F.col("_umax") - F.col("_cj") / 2).cast("long") + 1)))
+        F.floor(F.col("_umin") - F.col("_cj") / 2).cast("long"),
+        F.ceil(F.col("_umax") - F.col("_cj") / 2).cast("long"))))
     return with_i.select(*parts.columns, grid.encode_cell(F.col(res), F.col("_ci"), F.col("_cj")).alias("cell"))
 
 

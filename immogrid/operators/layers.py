@@ -22,7 +22,8 @@ def price_layers(areas: DataFrame, cell_values: DataFrame, level_res: dict | Non
     """
     level_res = level_res or LEVEL_RESOLUTION
     res_col = F.create_map(*[x for k, v in level_res.items() for x in (F.lit(k), F.lit(v))])[F.col("level")]
-    keyed = areas.withColumn("_key", F.concat_ws(":", "level", "id")).withColumn("res", res_col)
+    # the area rows feed both the estimate and the output layer: keep them once
+    keyed = areas.withColumn("_key", F.concat_ws(":", "level", "id")).withColumn("res", res_col).cache()
     planar = keyed.where(F.col("res").isNotNull()).select(
         "_key", "res", reproject(F.col("geom"), 4326, 2154).alias("geom"))
     parts = area_parts(planar, key="_key").cache()

@@ -27,6 +27,9 @@ def build_session(master: str | None = None, app: str = "immogrid",
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            # local mode runs everything in the driver JVM
+            builder = builder.config("spark.driver.memory", "16g")
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions:

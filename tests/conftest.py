@@ -21,6 +21,7 @@ def data_root() -> str:
 def spark():
     builder = SparkSession.builder.master("local[4]").appName("immogrid-tests") \
         .config("spark.sql.shuffle.partitions", "8") \
+        .config("spark.driver.memory", "8g") \
         .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="immogrid-test-"))
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
