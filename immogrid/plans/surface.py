@@ -111,11 +111,26 @@ def cell_values_from(located: DataFrame) -> DataFrame:
     return surface.surface_values(_trimmed(located), AS_OF)
 
 
+TRIM_MAX_RES = max(surface.RESOLUTIONS) - 2
+
+
+def build_surface(store: TableStore, located: DataFrame) -> DataFrame:
+    """Store located sales, the trimming bounds and the cell values; return the cell values.
+
+    Located sales are stored before the sevenfold fan-out, so the fan-out and
+    both of its consumers (bounds, trimming) read a checkpoint, not the joins
+    that produced it.
+    """
+    stored = store.replace(located, "located_sales")
+    indexed = indexed_sales(stored)
+    bounds = store.replace(surface.cell_bounds(indexed, max_res=TRIM_MAX_RES), "cell_bounds")
+    trimmed = surface.trim_outliers(indexed, bounds)
+    return store.replace(surface.surface_values(trimmed, AS_OF), "cell_values")
+
+
 def build_cell_values(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """The stored price surface; located sales are stored first, before the fan-out."""
-    store = store or TableStore(spark)
-    located = store.replace(located_points(spark, tables_dir), "located_sales")
-    return store.replace(cell_values_from(located), "cell_values")
+    return build_surface(store or TableStore(spark), located_points(spark, tables_dir))
 
 
 def _located_with_department(spark: SparkSession, tables_dir: str) -> DataFrame:

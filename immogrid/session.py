@@ -67,8 +67,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 def local_path(path: str) -> str | None:
     """The plain file-system path behind a ``file:`` or bare path, else None."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
+    if path.startswith("file:"):
+        rest = path[len("file:"):]
+        while rest.startswith("//"):
+            rest = rest[1:]
+        return rest
     if "://" in path:
         return None
     return os.path.abspath(path)
