@@ -322,11 +322,13 @@ def repair_parts(parts):
     out = []
     for rings in parts:
         rings = [_clean_ring(r) for r in rings]
-        rings = [r for r in rings if len(r) >= 4 and abs(_signed_area(r)) > 0]
-        if not rings:
+        if not rings or len(rings[0]) < 4:
             continue
+        # split before testing for collapse: a bow tie's signed area is zero
         shells = [s for s in _split_ring(rings[0]) if len(s) >= 4 and abs(_signed_area(s)) > 0]
-        holes = rings[1:]
+        if not shells:
+            continue
+        holes = [h for h in rings[1:] if len(h) >= 4 and abs(_signed_area(h)) > 0]
         if len(shells) == 1:
             out.append([shells[0]] + holes)
         else:
