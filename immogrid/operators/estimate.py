@@ -96,13 +96,18 @@ def clipped_areas(pairs: DataFrame, key: str = "id") -> DataFrame:
     return rows.groupBy(key, "cell").agg(F.sum("_a").alias("area"))
 
 
-def overlap_weights(parts: DataFrame, key: str = "id", res: str = "res") -> DataFrame:
-    """key, res, cell, share of the hexagon covered by the area; shares below 1e-9 or NaN dropped."""
+def overlap_shares(parts: DataFrame, key: str = "id", res: str = "res") -> DataFrame:
+    """key, res, cell, share for every hexagon sharing positive area with the area's parts."""
     cand = candidate_cells(parts, res)
     areas = clipped_areas(cand, key)
     share = F.col("area") / grid.area_col(grid.cell_res(F.col("cell")))
     return (areas.select(key, grid.cell_res(F.col("cell")).alias(res), "cell", share.alias("share"))
-            .where(~F.isnan("share") & (F.col("share") >= MIN_SHARE)))
+            .where(~F.isnan("share") & (F.col("share") > 0)))
+
+
+def overlap_weights(parts: DataFrame, key: str = "id", res: str = "res") -> DataFrame:
+    """key, res, cell, share of the hexagon covered by the area; shares below 1e-9 or NaN dropped."""
+    return overlap_shares(parts, key, res).where(F.col("share") >= MIN_SHARE)
 
 
 def area_cell_values(weights: DataFrame, cell_values: DataFrame, key: str = "id") -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import parcels as parcel_ops
 from ..operators import shapes, surface
+from ..operators.cleaning import clean_sales
 from ..sources import tables
 from ..store import TableStore
 from . import AS_OF
@@ -76,9 +77,12 @@ def located_points(spark: SparkSession, tables_dir: str, transactions: DataFrame
 
     Only parcels that carry a sale are decoded.
     """
-    tx = transactions if transactions is not None else transactions_frame(spark, tables_dir)
+    if transactions is None:
+        # the surface needs no transaction ids: skip the numbering pass
+        transactions = clean_sales(tables.mutations(spark, tables_dir))
+    tx = transactions.select(*SALE_COLUMNS)
     parcels = parcel_ops.parcels_with_sales(parcels_2154(spark, tables_dir), tx)
-    return tx.select(*SALE_COLUMNS).join(parcel_points(parcels), "parcel_id")
+    return tx.join(parcel_points(parcels), "parcel_id")
 
 
 def indexed_sales(located: DataFrame) -> DataFrame:
@@ -90,6 +94,11 @@ def cell_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return surface.cell_bounds(indexed_sales(located_points(spark, tables_dir)))
 
 
+def _located_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Located sales computed once for a job that reads them twice (bounds and trimming)."""
+    return located_points(spark, tables_dir).persist()
+
+
 def approx_cell_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketched 5th and 95th percentile price per m² of every occupied cell."""
     return surface.approx_cell_bounds(indexed_sales(located_points(spark, tables_dir)))
@@ -103,7 +112,7 @@ def _trimmed(located: DataFrame) -> DataFrame:
 
 def trim_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(sale, resolution) rows whose price lies within the bounds two levels up."""
-    kept = _trimmed(located_points(spark, tables_dir))
+    kept = _trimmed(_located_once(spark, tables_dir))
     return kept.select(*SALE_COLUMNS, F.col("res").cast("int").alias("res"), "cell")
 
 

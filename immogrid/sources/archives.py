@@ -14,6 +14,7 @@ import zipfile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..session_ship import ensure_shipped
@@ -80,6 +81,8 @@ def scan_zipped_csv(spark: SparkSession, pattern: str, sep: str = "|", columns:
     paths = glob_files(spark, pattern)
     if not paths:
         raise FileNotFoundError(pattern)
-    listing = spark.createDataFrame([(p,) for p in paths], "path string").repartition(len(paths), "path")
+    # one partition per archive: a range of ids split evenly, each id naming one path
+    listing = spark.range(0, len(paths), 1, numPartitions=len(paths)).select(
+        F.element_at(F.array(*[F.lit(p) for p in paths]), (F.col("id") + 1).cast("int")).alias("path"))
     schema = StructType([StructField(c, StringType()) for c in columns])
     return listing.mapInArrow(_read_archives(columns, sep, file_col), schema)
