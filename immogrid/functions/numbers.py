@@ -26,17 +26,12 @@ def parse_locale_int(text: Column) -> Column:
 
 
 def ratio_half_even(num: Column, den: Column) -> Column:
-    """``num / den`` rounded half to even, exactly, for non-negative integers.
+    """``num / den`` rounded half to even; NULL when either side is NULL or the divisor is 0.
 
-    NULL when either side is NULL or the divisor is 0.
+    Exact for integers below 2^31: the true quotient is either exactly a half
+    (which a correctly rounded double division returns exactly) or at least
+    2^-32 of its magnitude away from one, far above double precision, so the
+    double quotient never lands on a tie it should not. Each input is
+    referenced once, which keeps filters on the result small.
     """
-    n = num.cast("bigint")
-    d = den.cast("bigint")
-    # integer remainder first, so the quotient is an exact multiple
-    r = n % d
-    q = ((n - r) / d).cast("bigint")
-    twice = r * 2
-    bumped = (F.when(twice > d, q + 1)
-              .when((twice == d) & (q % 2 == 1), q + 1)
-              .otherwise(q))
-    return F.when(d.isNull() | n.isNull() | (d == 0), F.lit(None).cast("bigint")).otherwise(bumped)
+    return F.bround(F.try_divide(num.cast("double"), den.cast("double")), 0).cast("bigint")

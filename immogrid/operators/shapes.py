@@ -20,8 +20,8 @@ def decode_geometries(df: DataFrame, col: str = "geometry", out: str = "geom") -
 
     Filter and select before calling: the Arrow step blocks pushdown below it.
     """
-    return df.withColumn(out, decode_wkb(F.col(col))).drop(col) if col != out else \
-        df.withColumn(out, decode_wkb(F.col(col)))
+    decoded = df.withColumn(out, decode_wkb(F.col(col)))
+    return decoded.drop(col) if col != out else decoded
 
 
 def envelopes(df: DataFrame, geom: str = "geom") -> DataFrame:

@@ -66,9 +66,36 @@ def ancestor(cell: Column, steps: Column) -> Column:
     return grid.encode_cell(final["res"], final["i"], final["j"])
 
 
-def with_ancestor(df: DataFrame, cell: str, steps_col, out: str) -> DataFrame:
+def with_ancestor(df: DataFrame, cell: str, steps_col, out: str, max_steps: int = 2) -> DataFrame:
+    """Adds ``out``: the ancestor ``steps_col`` (0 to ``max_steps``) levels above ``cell``.
+
+    The steps are unrolled into one staged projection each, so the work is
+    code-generated arithmetic rather than an interpreted accumulator.
+    """
     steps = steps_col if not isinstance(steps_col, str) else F.col(steps_col)
-    return df.withColumn(out, ancestor(F.col(cell), steps))
+    cur = df.withColumn("_st", steps).withColumn("_ai", grid.cell_i(F.col(cell))) \
+        .withColumn("_aj", grid.cell_j(F.col(cell))).withColumn("_ar", grid.cell_res(F.col(cell)))
+    for k in range(max_steps):
+        pi, pj = grid.parent_ij(F.col("_ai"), F.col("_aj"), F.col("_ar"))
+        go = F.col("_st") > k
+        cur = cur.select(*[c for c in cur.columns if c not in ("_ai", "_aj", "_ar")],
+                         F.when(go, pi).otherwise(F.col("_ai")).alias("_ai"),
+                         F.when(go, pj).otherwise(F.col("_aj")).alias("_aj"),
+                         F.when(go, F.col("_ar") - 1).otherwise(F.col("_ar")).alias("_ar"))
+    # a non-nullable key (-1 never names a cell): otherwise the optimizer infers
+    # isnotnull(key) for the join and pushes it below these projections, inlining
+    # the whole index-and-parent arithmetic into one oversized filter expression
+    anc = F.coalesce(grid.encode_cell(F.col("_ar"), F.col("_ai"), F.col("_aj")), F.lit(-1).cast("bigint"))
+    return cur.withColumn(out, anc).drop("_st", "_ai", "_aj", "_ar")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a small input at least one partition per core before a CPU-heavy fan-out.
+
+    Large inputs already arrive in many file splits and are left as they are.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def ancestor_chain(cell: Column, min_res: int = 2) -> Column:
@@ -145,7 +172,7 @@ def trim_outliers(indexed: DataFrame, bounds: DataFrame, up: int = 2, min_res: i
     the test. A row whose ancestor has no bounds is dropped.
     """
     steps = F.col("res") - F.greatest(F.lit(min_res), F.col("res") - F.lit(up))
-    with_anc = with_ancestor(indexed, "cell", steps, "_anc")
+    with_anc = with_ancestor(indexed, "cell", steps, "_anc", max_steps=up)
     b = bounds.where(F.col("res") <= max(RESOLUTIONS) - up) \
         .select(F.col("cell").alias("_anc"), F.round("p5", decimals).alias("_p5"),
                 F.round("p95", decimals).alias("_p95"))

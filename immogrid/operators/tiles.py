@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.geometry import clip_open_halfplane, close_ring, envelope, ring_signed_area
+from ..functions.geometry import clip_open_halfplane, close_ring, envelope, point_strictly_inside
 from ..functions.polygons import repair, simplify
 from ..functions.projection import MERCATOR_R, map_points, map_ring, reproject
 from .cleaning import assign_row_ids
@@ -207,8 +207,6 @@ def lookup_prices(points: DataFrame, layers: DataFrame, zoom: int, bin_deg: floa
     bin, so the spatial join is an equi-join on the bin followed by the exact
     point-in-polygon test; ties go to the smallest area id.
     """
-    from ..functions.geometry import point_strictly_inside
-
     bands = bands or ZOOM_BANDS
     levels = [lvl for lvl, (lo, hi) in bands.items() if lo <= zoom <= hi]
     areas = layers.where(F.col("level").isin(*levels))

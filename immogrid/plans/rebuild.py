@@ -23,8 +23,8 @@ from ..operators import tiles
 from ..session import shared_dir
 from ..sources import tables
 from ..sources.files import glob_files
-from ..sources.layers import write_layer
-from ..store import TableStore, new_run_id, path_exists
+from ..sources.layers import read_layer, write_layer
+from ..store import TableStore, new_run_id
 from . import AS_OF
 from .areas import areas_frame
 from .cities import _parcel_geoms, top_cities
@@ -66,7 +66,6 @@ def _stages(spark: SparkSession, tables_dir: str, store: TableStore):
         write_layer(priced, folder, partition_by=["level"])
 
     def tile_stage():
-        from ..sources.layers import read_layer
         layer = read_layer(spark, store.latest("price_layers")).drop("xmin", "ymin", "xmax", "ymax")
         store.replace(tiles.tile_pyramid(tiles.zoom_layers(layer)), "tiles", partition_by=["z"])
 

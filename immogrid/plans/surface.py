@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import parcels as parcel_ops
+from ..functions.geometry import representative_point
 from ..operators import shapes, surface
 from ..operators.cleaning import clean_sales
 from ..sources import tables
@@ -48,9 +49,16 @@ def locate_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parcel_points(parcels: DataFrame) -> DataFrame:
-    """(parcel_id, x, y): representative points of parcels that have one."""
-    pts = shapes.representative_points(shapes.decode_geometries(parcels.select("id", "geometry")))
-    return pts.where(F.col("x").isNotNull()).select(F.col("id").alias("parcel_id"), "x", "y")
+    """(parcel_id, x, y): representative points of parcels that have one.
+
+    The point is emitted through a generator over a zero-or-one element array,
+    so rows without a point vanish without a row filter (which the optimizer
+    would push below the projection and so evaluate the point twice).
+    """
+    decoded = shapes.decode_geometries(parcels.select("id", "geometry"))
+    pt = representative_point(F.col("geom"))
+    return decoded.select(F.col("id").alias("parcel_id"),
+                          F.inline(F.filter(F.array(pt), lambda p: p.isNotNull())))
 
 
 def index_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,7 +94,7 @@ def located_points(spark: SparkSession, tables_dir: str, transactions: DataFrame
 
 
 def indexed_sales(located: DataFrame) -> DataFrame:
-    return surface.index_points(located.select(*SALE_COLUMNS, "x", "y")).drop("x", "y")
+    return surface.index_points(surface.spread(located.select(*SALE_COLUMNS, "x", "y"))).drop("x", "y")
 
 
 def cell_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:

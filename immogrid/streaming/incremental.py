@@ -30,7 +30,7 @@ def update_surface(store: TableStore, new_located: DataFrame, up: int = 2, min_r
     bounds = store.replace(store.read("cell_bounds").join(touched, "cell", "left_anti").unionByName(
         fresh_bounds.select(*store.read("cell_bounds").columns)), "cell_bounds")
     steps = F.col("res") - F.greatest(F.lit(min_res), F.col("res") - F.lit(up))
-    with_anc = surface.with_ancestor(indexed, "cell", steps, "_anc")
+    with_anc = surface.with_ancestor(indexed, "cell", steps, "_anc", max_steps=up)
     by_anc = with_anc.join(touched.withColumnRenamed("cell", "_anc"), "_anc", "left_semi").select("cell")
     changed = by_anc.unionByName(new_idx.select("cell")).distinct().cache()
     rows = indexed.join(changed, "cell", "left_semi")
