@@ -21,10 +21,11 @@ def with_bbox(df: DataFrame, geom: str = "geom", prefix: str = "_") -> DataFrame
 def semi_join_intersects(left: DataFrame, mask: DataFrame, geom: str = "geom") -> DataFrame:
     """Rows of ``left`` whose geometry intersects any mask geometry, each once; touching counts.
 
-    Pairs are found with an inclusive bounding-box overlap against the
-    broadcast mask (its size is checked first), the exact test runs in an
-    Arrow batch, and the matches are semi-joined back on a row tag, so repeated
-    left rows stay repeated.
+    Each left row is paired with the mask rows whose bounding box overlaps its
+    own (the mask is broadcast after its size is checked), the exact test runs
+    in an Arrow batch, and the pairs are folded back to one row per left row in
+    the same pass, so repeated left rows stay repeated and the row tag is
+    evaluated only once.
     """
     n_mask = mask.count()
     if n_mask > MAX_MASK_ROWS:
@@ -33,7 +34,8 @@ def semi_join_intersects(left: DataFrame, mask: DataFrame, geom: str = "geom") -
     m = with_bbox(mask.select(F.col(geom).alias("_mgeom")), "_mgeom", "_m")
     cond = ((tagged["_lxmin"] <= m["_mxmax"]) & (tagged["_lxmax"] >= m["_mxmin"])
             & (tagged["_lymin"] <= m["_mymax"]) & (tagged["_lymax"] >= m["_mymin"]))
-    pairs = tagged.join(F.broadcast(m), cond).select("_row", geom, "_mgeom")
-    hits = pairs.where(intersects(F.col(geom), F.col("_mgeom"))).select("_row")
-    kept = tagged.join(hits, "_row", "left_semi")
-    return kept.select(*left.columns)
+    pairs = tagged.join(F.broadcast(m), cond, "left")
+    flagged = pairs.withColumn("_hit", F.coalesce(intersects(F.col(geom), F.col("_mgeom")), F.lit(False)))
+    folded = flagged.groupBy("_row").agg(F.max("_hit").alias("_hit"),
+                                         *[F.first(c, ignorenulls=False).alias(c) for c in left.columns])
+    return folded.where(F.col("_hit")).select(*left.columns)

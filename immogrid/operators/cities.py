@@ -94,7 +94,10 @@ def parcels_within(parcels: DataFrame, cities: DataFrame, metres: float = 5000.0
     x, y = lonlat_to_lambert93(F.col("lon"), F.col("lat"))
     c = F.broadcast(cities.select(F.col("id").alias("city_id"), x.alias("_X"), y.alias("_Y")))
     p = parcels.where(F.size(all_points(F.col(geom))) > 0)
-    p = p.select(F.col("id").alias("parcel_id"), geom, *[v.alias("_" + k) for k, v in envelope(F.col(geom)).items()])
+    # the box comes out of a generator, so the join's inferred null checks cannot be pushed
+    # below it and evaluate the envelope a second time
+    box = F.struct(*[v.alias("_" + k) for k, v in envelope(F.col(geom)).items()])
+    p = p.select(F.col("id").alias("parcel_id"), geom, F.inline(F.array(box)))
     cond = ((F.col("_xmin") >= F.col("_X") - metres) & (F.col("_xmax") <= F.col("_X") + metres)
             & (F.col("_ymin") >= F.col("_Y") - metres) & (F.col("_ymax") <= F.col("_Y") + metres))
     pairs = p.join(c, cond)

@@ -77,8 +77,13 @@ def integer_price(col: Column) -> Column:
 
 
 def feature_properties(layer: DataFrame) -> DataFrame:
-    """Adds ``properties``: JSON with the row number as text id, the name or '', both prices as integers."""
-    ided = assign_row_ids(layer, "_fid")
+    """Adds ``properties``: JSON with the row number as text id, the name or '', both prices as integers.
+
+    The layer is checkpointed first (to the session's checkpoint folder): the
+    numbering reads it twice and needs the same partitions both times, which a
+    plan with shuffles upstream does not promise.
+    """
+    ided = assign_row_ids(layer.checkpoint(), "_fid")
     props = F.struct(F.col("_fid").cast("string").alias("id"), F.coalesce(F.col("name"), F.lit("")).alias("name"),
                      integer_price(F.col("price_estimate")).alias("price_estimate"),
                      integer_price(F.col("price_estimate_appartement")).alias("price_estimate_appartement"))

@@ -23,12 +23,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """At least one partition per core for tables whose rows are costly (geometry).
+
+    A large table arrives in many file splits and is returned as it is; a
+    small one (a single row group is a single split) is spread round-robin, so
+    decoding and clipping do not run in one task. Filters and column pruning
+    still reach the scan below the repartition.
+    """
+    target = spark_parallelism(df)
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def spark_parallelism(df: DataFrame) -> int:
+    return df.sparkSession.sparkContext.defaultParallelism
+
+
 def mutations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "mutations")
 
 
 def cadastre(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "cadastre")
+    return spread(read_table(spark, tables_dir, "cadastre"))
 
 
 def cadastre_kind(spark: SparkSession, tables_dir: str, kind: str, srid: int | None = 2154) -> DataFrame:
@@ -43,7 +59,7 @@ def cadastre_kind(spark: SparkSession, tables_dir: str, kind: str, srid: int | N
 
 
 def boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "boundaries")
+    return spread(read_table(spark, tables_dir, "boundaries"))
 
 
 def places(spark: SparkSession, tables_dir: str) -> DataFrame:
