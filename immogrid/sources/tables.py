@@ -24,7 +24,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """At least one partition per core for tables whose rows are costly (geometry).
+    """At least one partition per core for tables whose rows are costly to parse or decode.
 
     A large table arrives in many file splits and is returned as it is; a
     small one (a single row group is a single split) is spread round-robin, so
@@ -40,7 +40,7 @@ def spark_parallelism(df: DataFrame) -> int:
 
 
 def mutations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "mutations")
+    return spread(read_table(spark, tables_dir, "mutations"))
 
 
 def cadastre(spark: SparkSession, tables_dir: str) -> DataFrame:
