@@ -63,7 +63,8 @@ def candidate_cells(parts: DataFrame, res: str = "res") -> DataFrame:
     umax = F.greatest(*[F.col(f"_u{k}") for k in range(4)])
     vmin = F.least(*[F.col(f"_v{k}") for k in range(4)])
     vmax = F.greatest(*[F.col(f"_v{k}") for k in range(4)])
-    ranged = staged.select(*parts.columns, umin.alias("_umin"), umax.alias("_umax"),
+    box_cols = ["_xmin", "_xmax", "_ymin", "_ymax"]
+    ranged = staged.select(*parts.columns, *box_cols, umin.alias("_umin"), umax.alias("_umax"),
                            F.floor(vmin * F.lit(2 / math.sqrt(3))).cast("long").alias("_jmin"),
                            F.ceil(vmax * F.lit(2 / math.sqrt(3))).cast("long").alias("_jmax"))
     # the box is already grown by a hexagon's circumradius, so any cell whose hexagon meets
@@ -72,7 +73,13 @@ def candidate_cells(parts: DataFrame, res: str = "res") -> DataFrame:
     with_i = with_j.withColumn("_ci", F.explode(F.sequence(
         F.floor(F.col("_umin") - F.col("_cj") / 2).cast("long"),
         F.ceil(F.col("_umax") - F.col("_cj") / 2).cast("long"))))
-    return with_i.select(*parts.columns, grid.encode_cell(F.col(res), F.col("_ci"), F.col("_cj")).alias("cell"))
+    cx, cy = grid.cell_centre(F.col(res), F.col("_ci").cast("double"), F.col("_cj").cast("double"))
+    centred = with_i.withColumn("_ccx", cx).withColumn("_ccy", cy)
+    # exact pre-test: a hexagon meets the box only if its centre is within one circumradius of it
+    gap_x = F.greatest(F.col("_xmin") - F.col("_ccx"), F.lit(0.0), F.col("_ccx") - F.col("_xmax"))
+    gap_y = F.greatest(F.col("_ymin") - F.col("_ccy"), F.lit(0.0), F.col("_ccy") - F.col("_ymax"))
+    near = centred.where(gap_x * gap_x + gap_y * gap_y <= rad * rad)
+    return near.select(*parts.columns, grid.encode_cell(F.col(res), F.col("_ci"), F.col("_cj")).alias("cell"))
 
 
 def clipped_areas(pairs: DataFrame, key: str = "id") -> DataFrame:

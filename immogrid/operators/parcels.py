@@ -21,7 +21,7 @@ def located_sales(transactions: DataFrame, parcels: DataFrame) -> DataFrame:
     """
     p = parcels.select(F.col("id").alias("parcel_id"), *PARCEL_ATTRS,
                        F.col("contenance").alias("land_area_sqm"))
-    return transactions.join(p, "parcel_id")
+    return transactions.join(p, "parcel_id").select(*transactions.columns, *PARCEL_ATTRS, "land_area_sqm")
 
 
 def parcels_with_sales(parcels: DataFrame, transactions: DataFrame) -> DataFrame:
