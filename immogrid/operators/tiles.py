@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.geometry import clip_open_halfplane, close_ring, envelope, point_strictly_inside
 from ..functions.polygons import repair, simplify
 from ..functions.projection import MERCATOR_R, map_points, map_ring, reproject
+from ..session import shared_dir
 from .cleaning import assign_row_ids
 
 #: Zoom band of each level: (first zoom, last zoom).
@@ -83,6 +84,7 @@ def feature_properties(layer: DataFrame) -> DataFrame:
     numbering reads it twice and needs the same partitions both times, which a
     plan with shuffles upstream does not promise.
     """
+    shared_dir(layer.sparkSession)
     ided = assign_row_ids(layer.checkpoint(), "_fid")
     props = F.struct(F.col("_fid").cast("string").alias("id"), F.coalesce(F.col("name"), F.lit("")).alias("name"),
                      integer_price(F.col("price_estimate")).alias("price_estimate"),

@@ -87,3 +87,19 @@ def city_report(spark: SparkSession, tables_dir: str, show: bool = True) -> Data
         log.info("city report\n%s", text)
         print(text)
     return report
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+#: Places whose bbox overlaps the box of every coordinate pair of the country's GeoJSON text.
+PLACES_IN_BOX_SQL = r"""
+WITH c AS (SELECT geometry FROM boundaries
+           WHERE level = 'country' AND json_extract_string(geometry, '$.type') IN ('Polygon', 'MultiPolygon')),
+pairs AS (SELECT unnest(regexp_extract_all(geometry, '\[\s*(-?[0-9.eE+-]+)\s*,\s*(-?[0-9.eE+-]+)\s*\]', 1))::DOUBLE AS x,
+                 unnest(regexp_extract_all(geometry, '\[\s*(-?[0-9.eE+-]+)\s*,\s*(-?[0-9.eE+-]+)\s*\]', 2))::DOUBLE AS y
+          FROM c),
+box AS (SELECT min(x) AS xmin, max(x) AS xmax, min(y) AS ymin, max(y) AS ymax FROM pairs)
+SELECT p.id, p.names.primary AS name, p.population, p.country, p.subtype, p.class
+FROM places p, box b
+WHERE p.bbox.xmin <= b.xmax AND p.bbox.xmax >= b.xmin AND p.bbox.ymin <= b.ymax AND p.bbox.ymax >= b.ymin
+"""

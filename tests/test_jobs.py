@@ -63,3 +63,8 @@ def test_no_cartesian_product_and_no_row_udf(spark, small_dir):
 def test_filters_reach_the_scan(spark, small_dir):
     plan = _plan(surface.parcels_2154(spark, small_dir).select("id"))
     assert "PushedFilters: [IsNotNull(type_objet), IsNotNull(geom_srid), EqualTo(type_objet,parcelles)" in plan
+
+
+def test_places_in_box_match_sql(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        assert_same_rows(cities.places_in_country_bbox(spark, folder), duck(folder, cities.PLACES_IN_BOX_SQL))
