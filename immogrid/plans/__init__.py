@@ -6,5 +6,5 @@ shared folder (``spark.checkpoint.dir``) through ``TableStore``.
 
 import datetime as _dt
 
-#: Reference date of the recency weights and of the one-year window.
+#: As-of date of the recency weights and of the one-year window.
 AS_OF = _dt.date(2026, 1, 1)

@@ -89,7 +89,7 @@ def city_report(spark: SparkSession, tables_dir: str, show: bool = True) -> Data
     return report
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in plain SQL (DuckDB)
 
 #: Places whose bbox overlaps the box of every coordinate pair of the country's GeoJSON text.
 PLACES_IN_BOX_SQL = r"""

@@ -73,7 +73,7 @@ def sale_rejection_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recent_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned sales strictly younger than 365 days at the reference date."""
+    """Cleaned sales strictly younger than 365 days at the as-of date."""
     return cleaning.recent_sales(transactions_frame(spark, tables_dir), AS_OF, 365)
 
 
@@ -89,7 +89,7 @@ def commune_weighted_geomean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weighted_geomean(sales, ["commune", "property_type"], "price_m2", "weight")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in plain SQL (DuckDB)
 # Plain SQL over the raw tables registered as views under their own names; the
 # test suite compares each job above with the statement of the same purpose.
 

@@ -181,7 +181,7 @@ def approx_department_medians(spark: SparkSession, tables_dir: str) -> DataFrame
         F.percentile_approx(F.col("price_m2").cast("double"), 0.5, 10000).alias("approx_median"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in plain SQL (DuckDB)
 
 DEPARTMENT_MEDIANS_SQL = KEPT_SALES_SQL + """
 , loc AS (SELECT k.*, c.departement FROM kept k

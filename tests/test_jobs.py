@@ -1,4 +1,4 @@
-"""Jobs against reference SQL, and plan shapes that matter at scale."""
+"""Jobs against plain SQL of the same result, and plan shapes that matter at scale."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Sale-line typing and cleaning, against worked examples and reference SQL."""
+"""Sale-line typing and cleaning, against worked examples and plain SQL of the same result."""
 
 from __future__ import annotations
 
