@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from immogrid.plans import cities, enrich, estimate, surface
 from immogrid.sources import tables
 
-from conftest import assert_same_rows, duck
+from sqlcheck import assert_same_rows, duck
 
 
 def test_department_medians_match_sql(spark, odd_dir):

@@ -13,7 +13,7 @@ from immogrid.functions.numbers import parse_locale_int, ratio_half_even
 from immogrid.operators import cleaning
 from immogrid.plans import sales
 
-from conftest import assert_same_rows, duck
+from sqlcheck import assert_same_rows, duck
 
 
 def test_locale_numbers_examples(spark):
