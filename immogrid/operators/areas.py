@@ -18,23 +18,42 @@ def with_bbox(df: DataFrame, geom: str = "geom", prefix: str = "_") -> DataFrame
     return df.select("*", *[c.alias(prefix + k) for k, c in env.items()])
 
 
-def semi_join_intersects(left: DataFrame, mask: DataFrame, geom: str = "geom") -> DataFrame:
+def _bins(df: DataFrame, p: str, size: float) -> DataFrame:
+    """Explode a row to every square bin of ``size`` its bounding box touches."""
+    return (df.withColumn("_bx", F.explode(F.sequence(F.floor(F.col(p + "xmin") / size).cast("long"),
+                                                      F.floor(F.col(p + "xmax") / size).cast("long"))))
+            .withColumn("_by", F.explode(F.sequence(F.floor(F.col(p + "ymin") / size).cast("long"),
+                                                    F.floor(F.col(p + "ymax") / size).cast("long")))))
+
+
+def semi_join_intersects(left: DataFrame, mask: DataFrame, geom: str = "geom",
+                         max_broadcast_rows: int = MAX_MASK_ROWS, bin_size: float = 1.0) -> DataFrame:
     """Rows of ``left`` whose geometry intersects any mask geometry, each once; touching counts.
 
     Each left row is paired with the mask rows whose bounding box overlaps its
-    own (the mask is broadcast after its size is checked), the exact test runs
-    in an Arrow batch, and the pairs are folded back to one row per left row in
-    the same pass, so repeated left rows stay repeated and the row tag is
-    evaluated only once.
+    own, the exact test runs in an Arrow batch, and the pairs are folded back
+    to one row per left row in the same pass, so repeated left rows stay
+    repeated and the row tag is evaluated only once. A mask of at most
+    ``max_broadcast_rows`` rows (counted first) is broadcast; a larger one is
+    binned like the left side and joined on the bin, a pair being kept only in
+    the bin that holds the lower-left corner of the two boxes' overlap, so no
+    pair is tested twice.
     """
-    n_mask = mask.count()
-    if n_mask > MAX_MASK_ROWS:
-        raise ValueError(f"mask of {n_mask} rows is too large to broadcast; bin both sides first")
     tagged = with_bbox(left.withColumn("_row", F.monotonically_increasing_id()), geom, "_l")
     m = with_bbox(mask.select(F.col(geom).alias("_mgeom")), "_mgeom", "_m")
     cond = ((tagged["_lxmin"] <= m["_mxmax"]) & (tagged["_lxmax"] >= m["_mxmin"])
             & (tagged["_lymin"] <= m["_mymax"]) & (tagged["_lymax"] >= m["_mymin"]))
-    pairs = tagged.join(F.broadcast(m), cond, "left")
+    if mask.count() <= max_broadcast_rows:
+        pairs = tagged.join(F.broadcast(m), cond, "left")
+    else:
+        lb = _bins(tagged, "_l", bin_size)
+        mb = _bins(m, "_m", bin_size).withColumnRenamed("_bx", "_mbx").withColumnRenamed("_by", "_mby")
+        owner = ((F.floor(F.greatest(F.col("_lxmin"), F.col("_mxmin")) / bin_size) == F.col("_bx"))
+                 & (F.floor(F.greatest(F.col("_lymin"), F.col("_mymin")) / bin_size) == F.col("_by")))
+        same_bin = (F.col("_bx") == F.col("_mbx")) & (F.col("_by") == F.col("_mby"))
+        # a left join keeps every left row (with a NULL mask when nothing qualifies) from one
+        # evaluation of the tagged rows
+        pairs = lb.join(mb, same_bin & cond & owner, "left")
     flagged = pairs.withColumn("_hit", F.coalesce(intersects(F.col(geom), F.col("_mgeom")), F.lit(False)))
     folded = flagged.groupBy("_row").agg(F.max("_hit").alias("_hit"),
                                          *[F.first(c, ignorenulls=False).alias(c) for c in left.columns])

@@ -174,3 +174,17 @@ def test_reproject_structure_unchanged(spark):
     out = geom_df(spark, [("a", g)]).select(reproject(F.col("geom"), 2154, 4326).alias("g")).first().g
     assert len(out) == 1 and len(out[0][0]) == 4
     assert out[0][0][0].x == pytest.approx(3.0) and out[0][0][0].y == pytest.approx(46.5)
+
+
+def test_binned_semi_join_equals_broadcast(spark):
+    mask = geom_df(spark, [("m1", [[ring((0, 0), (10, 0), (10, 10), (0, 10), (0, 0))]]),
+                           ("m2", [[ring((30, 30), (40, 30), (40, 40), (30, 40), (30, 30))]])]).select("geom")
+    rows = [("inside", [[ring((2, 2), (3, 2), (3, 3), (2, 2))]]),
+            ("touch", [[ring((10, 0), (12, 0), (12, 5), (10, 5), (10, 0))]]),
+            ("away", [[ring((20, 20), (22, 20), (22, 22), (20, 20))]]),
+            ("both", [[ring((5, 5), (35, 5), (35, 35), (5, 35), (5, 5))]]),
+            ("inside", [[ring((2, 2), (3, 2), (3, 3), (2, 2))]])]
+    left = geom_df(spark, rows)
+    broadcast = sorted(r.id for r in semi_join_intersects(left, mask).collect())
+    binned = sorted(r.id for r in semi_join_intersects(left, mask, max_broadcast_rows=0, bin_size=7.0).collect())
+    assert broadcast == binned == ["both", "inside", "inside", "touch"]
