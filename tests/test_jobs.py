@@ -63,6 +63,9 @@ def test_no_cartesian_product_and_no_row_udf(spark, small_dir):
 def test_filters_reach_the_scan(spark, small_dir):
     plan = _plan(surface.parcels_2154(spark, small_dir).select("id"))
     assert "PushedFilters: [IsNotNull(type_objet), IsNotNull(geom_srid), EqualTo(type_objet,parcelles)" in plan
+    # a key-only projection must not read the geometry blobs
+    read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
+    assert "geometry" not in read_schema and "id:string" in read_schema
 
 
 def test_places_in_box_match_sql(spark, small_dir, odd_dir):
