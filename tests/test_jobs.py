@@ -71,3 +71,11 @@ def test_filters_reach_the_scan(spark, small_dir):
 def test_places_in_box_match_sql(spark, small_dir, odd_dir):
     for folder in (small_dir, odd_dir):
         assert_same_rows(cities.places_in_country_bbox(spark, folder), duck(folder, cities.PLACES_IN_BOX_SQL))
+
+
+def test_trimming_is_a_semi_join_over_counted_prices(spark, small_dir):
+    plan = _plan(surface.trim_outliers(spark, small_dir))
+    assert "LeftSemi" in plan
+    bounds_plan = _plan(surface.cell_bounds(spark, small_dir))
+    # (res, cell, price) counts are aggregated before the percentile aggregate
+    assert bounds_plan.count("HashAggregate") >= 2 and "percentile" in bounds_plan
