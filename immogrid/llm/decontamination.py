@@ -57,8 +57,9 @@ def _hashes(words: np.ndarray, widths: list[int]) -> Iterator[tuple[int, np.ndar
             for k, sampled in enumerate(steps[w]):
                 total = np.full(len(words), (w * WALKS + walk) * HASHES + k, np.uint64)
                 for step in sampled:
-                    total = total * np.uint64(BASE) + seen[int(step)]
-                yield w, total ^ (total >> np.uint64(29))
+                    total += seen[int(step)]
+                    total *= np.uint64(BASE)
+                yield w, total
 
 
 def _prepare(texts: list[str], min_words: int) -> Items:
@@ -96,13 +97,13 @@ def _search(batches: Iterator[pa.RecordBatch], ids: list[str], texts: list[str],
             schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     items = _prepare(texts, min_words)
     maybe = np.zeros(1 << _FILTER_BITS, bool)
-    maybe[items.hashes & np.uint64(len(maybe) - 1)] = True
+    maybe[items.hashes >> np.uint64(64 - _FILTER_BITS)] = True
     for batch in batches:
         out = []
         for found in hashed_words(batch.column(1)) if items.widths else ():
             near = defaultdict(set)
             for _, hashes in _hashes(found.hashes, items.widths):
-                at = np.flatnonzero(maybe[hashes & np.uint64(len(maybe) - 1)])
+                at = np.flatnonzero(maybe.take((hashes >> np.uint64(64 - _FILTER_BITS)).view(np.int64)))
                 low, high = (np.searchsorted(items.hashes, hashes[at], side) for side in ("left", "right"))
                 hit = high > low
                 docs = np.searchsorted(found.offsets, at[hit], "right") - 1
