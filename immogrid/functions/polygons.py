@@ -198,11 +198,10 @@ def _dp_open(pts: np.ndarray, tol: float) -> np.ndarray:
         p, q = pts[a], pts[b]
         seg = pts[a + 1:b]
         d = q - p
-        norm = float(np.hypot(d[0], d[1]))
-        if norm == 0:
-            dist = np.hypot(seg[:, 0] - p[0], seg[:, 1] - p[1])
-        else:
-            dist = np.abs(d[0] * (seg[:, 1] - p[1]) - d[1] * (seg[:, 0] - p[0])) / norm
+        # to the segment, not to its endless line: a spur that doubles back is far from it
+        along = np.clip((seg - p) @ d / (d @ d), 0, 1) if d.any() else np.zeros(len(seg))
+        off = seg - p - along[:, None] * d
+        dist = np.hypot(off[:, 0], off[:, 1])
         k = int(np.argmax(dist))
         if dist[k] > tol:
             m = a + 1 + k
@@ -302,20 +301,26 @@ def _first_crossing(ring: np.ndarray):
     return None
 
 
-def _split_ring(ring: np.ndarray, depth: int = 0):
-    hit = _first_crossing(ring) if depth < 16 else None
-    if hit is None:
-        return [ring]
-    i, j, x = hit
-    first = np.vstack([ring[:i + 1], x[None, :], ring[j + 1:]])
-    second = np.vstack([x[None, :], ring[i + 1:j + 1], x[None, :]])
-    return _split_ring(first, depth + 1) + _split_ring(second, depth + 1)
+def _split_ring(ring: np.ndarray):
+    """The ring cut at its self-crossings, until no piece has any."""
+    done, waiting = [], [ring]
+    while waiting:
+        ring = waiting.pop()
+        hit = _first_crossing(ring)
+        if hit is None:
+            done.append(ring)
+            continue
+        i, j, x = hit
+        waiting.append(np.vstack([x[None, :], ring[i + 1:j + 1], x[None, :]]))
+        waiting.append(np.vstack([ring[:i + 1], x[None, :], ring[j + 1:]]))
+    return done
 
 
 def repair_parts(parts):
     """Close rings, drop repeated vertices and collapsed rings, split self-crossing shells.
 
-    Returns (parts, valid) where valid flags whether every resulting part is valid.
+    Returns (parts, valid) where valid flags whether every resulting part is valid; a polygon
+    of which nothing is left is not.
     """
     if parts is None:
         return None, False
@@ -329,12 +334,14 @@ def repair_parts(parts):
         if not shells:
             continue
         holes = [h for h in rings[1:] if len(h) >= 4 and abs(_signed_area(h)) > 0]
-        if len(shells) == 1:
-            out.append([shells[0]] + holes)
-        else:
-            for k, s in enumerate(sorted(shells, key=lambda r: -abs(_signed_area(r)))):
-                out.append([s] + (holes if k == 0 else []))
-    valid = all(part_is_valid(p) for p in out)
+        # each hole goes with the smallest piece around it, or the largest if none is
+        shells.sort(key=lambda r: abs(_signed_area(r)))
+        pieces = [[s] for s in shells]
+        for hole in holes:
+            x, y = hole[:-1].mean(axis=0)
+            next((p for p in pieces if _point_in_ring(x, y, p[0])), pieces[-1]).append(hole)
+        out += pieces[::-1]
+    valid = all(part_is_valid(p) for p in out) and (bool(out) or not parts)
     return out, valid
 
 

@@ -149,7 +149,9 @@ def fallback_cell_values(parts: DataFrame, weights: DataFrame, cell_values: Data
     anc_areas = clipped_areas(parts.join(anc_pairs, key), key)
     anc_share = anc_areas.select(key, "cell", (F.col("area") / grid.area_col(grid.cell_res(F.col("cell"))))
                                  .alias("share"))
-    anc_rows = ancestors.join(anc_share, [key, "cell"]).where(~F.isnan("share") & (F.col("share") >= MIN_SHARE))
+    # an ancestor's hexagon may miss the area that its descendant touches: it enters with share 0
+    share = F.coalesce(F.nanvl("share", F.lit(0.0)), F.lit(0.0))
+    anc_rows = ancestors.join(anc_share, [key, "cell"], "left").withColumn("share", share)
     cols = [key, "property_type", "cell", grid.cell_res(F.col("cell")).alias("res"), "price_m2", "tx_count", "share"]
     return direct.select(*cols).unionByName(anc_rows.select(*cols))
 

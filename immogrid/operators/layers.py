@@ -19,11 +19,12 @@ def price_layers(areas: DataFrame, cell_values: DataFrame, level_res: dict | Non
     ``areas`` are in longitude/latitude; they are projected to Lambert-93 for
     the grid. Each level's resolution is a column, so all levels run as one
     exploded join and one aggregation, then one pivot with explicit values.
+    Every area is priced by its own outline, also where areas share a code or have none.
     """
     level_res = level_res or LEVEL_RESOLUTION
     res_col = F.create_map(*[x for k, v in level_res.items() for x in (F.lit(k), F.lit(v))])[F.col("level")]
     # the area rows feed both the estimate and the output layer: keep them once
-    keyed = areas.withColumn("_key", F.concat_ws(":", "level", "id")).withColumn("res", res_col).cache()
+    keyed = areas.withColumn("_key", F.concat_ws(":", "level", "id", F.xxhash64("geom"))).withColumn("res", res_col).cache()
     planar = keyed.where(F.col("res").isNotNull()).select(
         "_key", "res", reproject(F.col("geom"), 4326, 2154).alias("geom"))
     parts = area_parts(planar, key="_key").cache()

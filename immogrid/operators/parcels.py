@@ -26,7 +26,7 @@ def located_sales(transactions: DataFrame, parcels: DataFrame) -> DataFrame:
 
 def parcels_with_sales(parcels: DataFrame, transactions: DataFrame) -> DataFrame:
     """Parcels that carry at least one sale, so geometry work skips the others."""
-    keys = transactions.select(F.col("parcel_id").alias("id")).where(F.col("id").isNotNull())
+    keys = transactions.select(F.col("parcel_id").alias("id")).where(F.col("id").isNotNull()).distinct()
     return parcels.join(keys, "id", "left_semi")
 
 

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from ..functions.wkb import decode_wkb, decode_wkb_point
 from ..operators import cities as city_ops
-from ..operators.cleaning import recent_sales
+from ..operators.cleaning import clean_sales, recent_sales
 from ..sources import tables
 from . import AS_OF
 from .areas import scan_geojson
-from .sales import transactions_frame
 from .surface import parcels_2154
 
 log = logging.getLogger("immogrid")
@@ -78,7 +77,7 @@ def city_report(spark: SparkSession, tables_dir: str, show: bool = True) -> Data
     """Median price per m² of last year's sales within 5 km of each of the ten largest cities."""
     cities = top_cities(spark, tables_dir).cache()
     members = city_ops.parcels_within(_parcel_geoms(spark, tables_dir), cities)
-    tx = recent_sales(transactions_frame(spark, tables_dir), AS_OF, 365)
+    tx = recent_sales(clean_sales(tables.mutations(spark, tables_dir)), AS_OF, 365)
     recent = tx.select("parcel_id", "price_m2", "property_type")
     report = city_ops.city_report(recent, members, cities)
     if show:

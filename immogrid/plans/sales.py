@@ -60,10 +60,10 @@ def transactions_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_transactions(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Clean every sale line and replace the stored ``transactions`` table; logs the kept count."""
+    """Clean every sale line and replace the stored ``transactions`` table; prints the kept count."""
     store = store or TableStore(spark)
     stored = store.replace(transactions_frame(spark, tables_dir), "transactions")
-    log.info("transactions: %d rows kept", stored.count())
+    print(f"transactions: {stored.count()} rows kept")
     return stored
 
 
@@ -84,7 +84,7 @@ def decay_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def commune_weighted_geomean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recency-weighted geometric mean price per m² per commune and property type."""
-    sales = cleaning.decay_weights(transactions_frame(spark, tables_dir), AS_OF)
+    sales = cleaning.decay_weights(cleaning.clean_sales(tables.mutations(spark, tables_dir)), AS_OF)
     sales = sales.where(F.col("parcel_id").isNotNull()).withColumn("commune", F.substring("parcel_id", 1, 5))
     return weighted_geomean(sales, ["commune", "property_type"], "price_m2", "weight")
 

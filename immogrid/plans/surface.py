@@ -151,7 +151,8 @@ def build_cell_values(spark: SparkSession, tables_dir: str, store: TableStore |
 
 
 def _located_with_department(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return locate_sales(spark, tables_dir).select("departement", "property_type", "price_m2")
+    sales = clean_sales(tables.mutations(spark, tables_dir))
+    return parcel_ops.located_sales(sales, parcels_2154(spark, tables_dir)).select("departement", "property_type", "price_m2")
 
 
 def department_medians(spark: SparkSession, tables_dir: str) -> DataFrame:

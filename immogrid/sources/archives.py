@@ -47,10 +47,10 @@ def _member_batches(raw, name: str, columns: list[str], sep: str, file_col: str
         n = batch.num_rows
         arrays = []
         for c in columns:
-            if c in batch.schema.names:
-                arrays.append(batch.column(c).cast(pa.string()))
-            elif c == file_col:
+            if c == file_col:
                 arrays.append(pa.array([name] * n, pa.string()))
+            elif c in batch.schema.names:
+                arrays.append(batch.column(c).cast(pa.string()))
             else:
                 arrays.append(pa.nulls(n, pa.string()))
         yield pa.RecordBatch.from_arrays(arrays, names=columns)
@@ -74,7 +74,7 @@ def scan_zipped_csv(spark: SparkSession, pattern: str, sep: str = "|", columns:
                     file_col: str | None = "source_file") -> DataFrame:
     """Rows of every delimited member of every archive matching ``pattern``, all strings.
 
-    ``file_col`` is filled from the member name when the member lacks it.
+    ``file_col`` is always the member's name.
     """
     ensure_shipped(spark)
     columns = columns or MUTATION_COLUMNS

@@ -21,7 +21,7 @@ def scan_csv_by_name(spark: SparkSession, pattern: str, sep: str = "|",
                      columns: list[str] | None = None, file_col: str | None = "source_file") -> DataFrame:
     """All files matching ``pattern``: columns in ``columns`` order, all strings, empty fields NULL.
 
-    ``file_col`` (if it is not a column of the files) is filled from the file name.
+    ``file_col`` is always the file's name. Quotes are plain text.
     """
     columns = columns or MUTATION_COLUMNS
     files = glob_files(spark, pattern)
@@ -35,8 +35,8 @@ def scan_csv_by_name(spark: SparkSession, pattern: str, sep: str = "|",
     for header, paths in groups.items():
         schema = StructType([StructField(h, StringType()) for h in header])
         df = (spark.read.option("header", "true").option("sep", sep).option("enforceSchema", "true")
-              .option("mode", "PERMISSIVE").schema(schema).csv(paths))
-        if file_col and file_col not in header:
+              .option("mode", "PERMISSIVE").option("quote", "").option("escape", "").schema(schema).csv(paths))
+        if file_col:
             df = df.withColumn(file_col, F.col("_metadata.file_name"))
         parts.append(df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c)
                                  for c in columns]))

@@ -115,6 +115,24 @@ def test_validity_rules():
     assert not polygons.part_is_valid(hole_out)
 
 
+def test_simplify_keeps_a_spur_that_doubles_back():
+    spur = np.array([(0, 0), (10, 0), (40, 0.2), (10, 0.4), (10, 10), (0, 10), (0, 0)], float)
+    kept = polygons.simplify_ring(spur, 1.0)
+    assert (40, 0.2) in {tuple(p) for p in kept.tolist()}
+
+
+def test_repair_splits_every_crossing_and_places_holes():
+    up = [(k, (-1) ** k) for k in range(42)]
+    ring_ = np.array(up + [(x, -y) for x, y in up[::-1]] + up[:1], float)
+    parts, valid = polygons.repair_parts([[ring_]])
+    assert valid and len(parts) == 42  # 41 crossings
+    bow = np.array([(0, 0), (10, 10), (10, 0), (0, 12), (0, 0)], float)
+    hole = np.array([(8, 4), (9, 4), (9, 5), (8, 4)], float)
+    parts, valid = polygons.repair_parts([[bow, hole]])
+    assert valid and [len(p) for p in parts] == [1, 2]
+    assert polygons.repair_parts([[np.array([(0, 0), (5, 0), (0, 0)], float)]]) == ([], False)
+
+
 def test_usable_parts_drop_bow_tie_and_sliver(spark):
     df = geom_df(spark, [
         ("square", [[ring((0, 0), (10, 0), (10, 10), (0, 10), (0, 0))]]),

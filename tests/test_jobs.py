@@ -4,8 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from immogrid.plans import cities, enrich, estimate, surface
+from immogrid.functions.projection import reproject
+from immogrid.functions.types import GEOMETRY
+from immogrid.operators.enrich import building_features, commune_income, link_buildings
+from immogrid.operators.estimate import area_parts, overlap_weights
+from immogrid.operators.layers import price_layers
+from immogrid.plans import cities, estimate, surface
 from immogrid.sources import tables
+from immogrid.sources.delimited import scan_csv_by_name
 
 from sqlcheck import assert_same_rows, duck
 
@@ -14,10 +20,48 @@ def test_department_medians_match_sql(spark, odd_dir):
     assert_same_rows(surface.department_medians(spark, odd_dir), duck(odd_dir, surface.DEPARTMENT_MEDIANS_SQL))
 
 
-def test_income_and_buildings_match_sql(spark, small_dir, odd_dir):
-    for folder in (small_dir, odd_dir):
-        assert_same_rows(enrich.load_income(spark, folder), duck(folder, enrich.COMMUNE_INCOME_SQL))
-        assert_same_rows(enrich.load_buildings(spark, folder), duck(folder, enrich.BUILDING_LINKS_SQL))
+def test_income_keeps_yearly_medians_of_communes(spark):
+    rows = spark.createDataFrame([
+        ("01001", "COM", "2021", "EUR_YR", "_T", 21000.0), ("01001", "COM", "2021", "PC", "_T", 12.0),
+        ("01001", "COM", "2021", "EUR_YR", "Y15T29", 15000.0), ("01002", "COM", "2021", "EUR_YR", "_T", None),
+        ("01", "DEP", "2021", "EUR_YR", "_T", 22000.0), ("75101", "ARM", "2021", "EUR_YR", "_T", 30000.0)],
+        "geo string, geo_object string, time_period string, unit_measure string, age_rf string, obs_value double")
+    assert [tuple(r) for r in commune_income(rows).collect()] == [("01001", 21000.0)]
+
+
+def test_buildings_take_the_area_of_all_their_parcels(spark):
+    buildings = spark.createDataFrame([
+        ("b1", "i1", 80.0, None, 1990, "A", "Résidentiel individuel"), ("b2", None, None, 1950, 1960, None, "Résidentiel collectif"),
+        ("b3", None, None, None, None, "G", None)],
+        "batiment_groupe_id string, code_iris string, s_geom_groupe double, ffo_bat_annee_construction int, "
+        "dpe_mix_arrete_annee_construction_dpe int, dpe_mix_arrete_classe_bilan_dpe string, usage_principal_bdnb_open string")
+    links = spark.createDataFrame([("b1", "p1", "01"), ("b1", "p2", "01"), ("b2", "gone", "01")],
+                                  "batiment_groupe_id string, parcelle_id string, code_departement string")
+    parcels = spark.createDataFrame([("p1", 100), ("p2", 50), ("p3", 7)], "id string, contenance long")
+    out = link_buildings(building_features(buildings), links, parcels)
+    got = {(r.building_id, r.parcel_id): (r.parcel_area, r.construction_year, r.energy_score, r.is_house) for r in out.collect()}
+    assert got == {("b1", "p1"): (150, 1990, 6, 1), ("b1", "p2"): (150, 1990, 6, 1), ("b2", "gone"): (None, 1950, 3, 0)}
+
+
+def test_areas_that_share_a_code_have_their_own_price(spark):
+    def square(x, y):
+        lon, lat = 2.0 + x, 47.0 + y
+        return [[[(lon, lat), (lon + .2, lat), (lon + .2, lat + .2), (lon, lat + .2), (lon, lat)]]]
+    areas = spark.createDataFrame([("postcode", "01000", "a", square(0, 0)), ("postcode", "01000", "b", square(1, 1)),
+                                   ("postcode", None, "c", square(0, 0))], "level string, id string, name string, geom " + GEOMETRY.simpleString())
+    planar = areas.select("name", reproject(F.col("geom"), 4326, 2154).alias("geom"))
+    cells = overlap_weights(area_parts(planar.withColumn("res", F.lit(6)), key="name"), key="name") \
+        .where("name != 'c'").select("cell", F.when(F.col("name") == "a", 1000).otherwise(5000).alias("price_m2")).distinct()
+    values = cells.select("cell", F.explode(F.array(F.lit("Maison"), F.lit("Appartement"))).alias("property_type"), "price_m2",
+                          F.lit(3).alias("tx_count"))
+    got = {r.name: round(r.price_estimate) for r in price_layers(areas, values).collect()}
+    assert got == {"a": 1000, "b": 5000, "c": 1000}
+
+
+def test_quotes_in_sale_files_are_text(spark, tmp_path):
+    (tmp_path / "mutations_2021.txt").write_text('source_file|voie|commune\nwrong|"LE CLOS|x\nwrong|A "B" \\|y\n')
+    got = scan_csv_by_name(spark, f"{tmp_path}/*.txt", columns=["source_file", "commune", "voie"]).collect()
+    assert [tuple(r) for r in got] == [("mutations_2021.txt", "x", '"LE CLOS'), ("mutations_2021.txt", "y", 'A "B" \\')]
 
 
 def test_places_in_box_matches_brute_force(spark, small_dir):
