@@ -3,12 +3,10 @@
 1. Documents with equal shingle sets are one class, and its least id stands for it.
 2. Classes that agree in one band of the signature share a bucket. Every member of a bucket is
    compared with the bucket's least id; links between them join classes into components.
-3. Buckets that still hold several components are compared member by member in blocks, leaving
-   out the pairs that a component already joins. So a bucket of n close copies costs n
-   comparisons, and no link is lost to a cap.
-
-A comparison first estimates the similarity from the signatures and then counts the shingles of
-both whole texts.
+   Signatures rule out most pairs; the shingles of both whole texts decide the rest.
+3. In buckets that still hold several components, the members outside the pivot's component are
+   compared with all others, block by block. So a bucket of n close copies costs n comparisons,
+   and no link is lost to a cap.
 """
 
 from __future__ import annotations
@@ -21,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ..session_ship import ensure_shipped
 from .components import connected_components
@@ -30,7 +29,9 @@ from .words import hashed_words, mix, shingles
 #: 24 bands of 6 minima miss a pair of similarity 0.85 about once in 90,000, one of 0.8 once in 1,500.
 BANDS, ROWS = 24, 6
 #: Members of a bucket that are compared with one another at a time.
-BLOCK = 256
+BLOCK = 512
+#: Shingles that a block's members are compared by at a time.
+COLUMNS = 2048
 
 _random = np.random.default_rng(71)
 _FACTORS = _random.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -63,27 +64,25 @@ def _sign(batches: Iterator[pa.RecordBatch], size: int, schema: pa.Schema) -> It
                 pa.array([x.tobytes() for x in minima], pa.binary())], schema=schema)
 
 
-def _close(left: np.ndarray, right: np.ndarray, least: float) -> np.ndarray:
-    """Pairs of signatures whose estimated similarity is at least ``least``."""
-    return (left == right).mean(axis=-1) >= least
-
-
 def _estimate(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     """Pairs a, b whose signatures agree enough."""
     for batch in batches:
         left, right = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint32).reshape(-1, BANDS * ROWS) for k in (2, 3))
-        yield batch.filter(pa.array(_close(left, right, least))).select([0, 1])
+        yield batch.filter(pa.array((left == right).mean(axis=1) >= least)).select([0, 1])
+
+
+def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """The sorted distinct shingles of each text."""
+    for words in hashed_words(column):
+        runs, offsets = shingles(words.hashes, words.offsets, size)
+        yield from (np.unique(runs[i:j]) for i, j in zip(offsets, offsets[1:]))
 
 
 def _confirm(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs a, b whose full shingle sets have 100 * common >= percent * union."""
-    def sets(column):
-        for words in hashed_words(column):
-            runs, offsets = shingles(words.hashes, words.offsets, size)
-            yield from (np.unique(runs[i:j]) for i, j in zip(offsets, offsets[1:]))
     for batch in batches:
         linked = []
-        for left, right in zip(sets(batch.column(2)), sets(batch.column(3))):
+        for left, right in zip(_sets(batch.column(2), size), _sets(batch.column(3), size)):
             common = len(np.intersect1d(left, right, assume_unique=True))
             linked.append(common > 0 and 100 * common >= percent * (len(left) + len(right) - common))
         yield batch.filter(pa.array(linked, pa.bool_())).select([0, 1])
@@ -106,36 +105,36 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.T
         yield rest
 
 
-def _compare_blocks(batches: Iterator[pa.RecordBatch], least: float, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Pairs of one left and one right row of each group, from two components, that look close."""
+def _common(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many elements each left set shares with each right set."""
+    rows = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = held > 1
+    column, rows = (np.cumsum(shared) - 1)[column[shared[column]]], rows[shared[column]]
+    order = np.argsort(column, kind="stable")
+    column, rows = column[order], rows[order]
+    total = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(shared.sum()), COLUMNS):
+        i, j = np.searchsorted(column, [start, start + COLUMNS])
+        holds = np.zeros((len(sets), COLUMNS), np.float32)
+        holds[rows[i:j], column[i:j] - start] = 1
+        total += holds[left] @ holds[right].T
+    return total
+
+
+def _compare_blocks(batches: Iterator[pa.RecordBatch], size: int, percent: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Links between a left and a right row of each group whose components differ."""
     for group in _groups(batches, ["key", "i", "j"]):
+        ids, text = group.column("id").combine_chunks(), group.column("text").combine_chunks()
+        part = group.column("part").combine_chunks().dictionary_encode().indices.to_numpy()
         left = group.column("left").to_numpy()
-        ids, parts = group.column("id").combine_chunks(), group.column("part").combine_chunks()
-        labels = parts.dictionary_encode().indices.to_numpy()
-        signs = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint32).reshape(len(group), -1)
-        ones, others, found = np.flatnonzero(left), np.flatnonzero(~left), []
-        for i in ones:
-            near = others[labels[others] != labels[i]]
-            near = near[_close(signs[near], signs[i], least)]
-            found += [(i, j) for j in near]
-        if found:
-            a, b = np.array(found).T
-            yield pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b))], schema=schema)
-
-
-def _linked(docs: DataFrame, signed: DataFrame, pairs: DataFrame, estimated: bool, size: int, percent: int,
-            least: float) -> DataFrame:
-    """The pairs a, b that full comparison confirms."""
-    kind = pairs.select("a", "b").schema
-    if not estimated:
-        signs = signed.select("id", "signature")
-        pairs = pairs.join(signs.toDF("a", "sa"), "a").join(signs.toDF("b", "sb"), "b") \
-            .select("a", "b", "sa", "sb").mapInArrow(partial(_estimate, least=least), kind)
-    pairs = stored(pairs, "pairs")
-    ids = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
-    texts = stored(docs.join(ids, "id", "left_semi"), "texts").dropDuplicates(["id"])
-    return stored(pairs.join(texts.toDF("a", "ta"), "a").join(texts.toDF("b", "tb"), "b").select("a", "b", "ta", "tb")
-                  .mapInArrow(partial(_confirm, size=size, percent=percent), kind), "confirmed")
+        left, right = np.flatnonzero(left), np.flatnonzero(~left)
+        sets = list(_sets(text, size))
+        common, sizes = _common(sets, left, right), np.array([len(x) for x in sets])
+        linked = 100 * common >= percent * (sizes[left][:, None] + sizes[right] - common)
+        a, b = np.nonzero(linked & (part[left][:, None] != part[right]))
+        if len(a):
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(left[a])), ids.take(pa.array(right[b]))], schema=schema)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80,
@@ -155,7 +154,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     kind = docs.schema["id"].dataType
     out = T.StructType([T.StructField("id", kind), *(T.StructField(n, T.LongType()) for n in ("n", "s1", "s2")),
                         T.StructField("signature", T.BinaryType())])
-    from pyspark.sql.pandas.types import to_arrow_schema
     signed = stored(docs.mapInArrow(partial(_sign, size=size, schema=to_arrow_schema(out)), out), "signatures")
 
     classes = stored(signed.where("n > 0 AND id IS NOT NULL").groupBy("s1", "s2", "n", "signature")
@@ -166,8 +164,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pivots = stored(buckets.groupBy("key").agg(F.min("id").alias("pivot"), F.count("*").alias("members"))
                     .where("members > 1"), "buckets")
     members = stored(buckets.join(pivots, "key"), "members")
-    pairs = members.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
-    links = _linked(docs, classes, pairs, False, size, percent, least)
+    texts = stored(docs.join(members.select("id").distinct(), "id", "left_semi"), "texts").dropDuplicates(["id"])
+    pair = T.StructType([T.StructField("a", kind), T.StructField("b", kind)])
+    signs = classes.select("id", "signature")
+    pairs = members.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct() \
+        .join(signs.toDF("a", "sa"), "a").join(signs.toDF("b", "sb"), "b").select("a", "b", "sa", "sb") \
+        .mapInArrow(partial(_estimate, least=least), pair)
+    links = stored(pairs.join(texts.toDF("a", "ta"), "a").join(texts.toDF("b", "tb"), "b").select("a", "b", "ta", "tb")
+                   .mapInArrow(partial(_confirm, size=size, percent=percent), pair), "confirmed")
     parts = connected_components(links, "a", "b")
 
     placed = members.where("members > 2").join(parts.toDF("id", "part"), "id", "left") \
@@ -184,12 +188,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     sides = placed.where(away).select("key", own("rows").alias("i"), every("columns").alias("j"), F.lit(True).alias("left"), "id", "part") \
         .union(placed.select("key", every("rows").alias("i"), own("columns").alias("j"), F.lit(False), "id", "part"))
-    pair = T.StructType([T.StructField("a", kind), T.StructField("b", kind)])
-    more = sides.join(classes.select("id", "signature"), "id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j") \
-        .mapInArrow(partial(_compare_blocks, least=least, schema=to_arrow_schema(pair)), pair)
-    more = stored(more.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "more")
+    more = stored(sides.join(texts, "id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(
+        partial(_compare_blocks, size=size, percent=percent, schema=to_arrow_schema(pair)), pair).distinct(), "confirmed")
     if not more.isEmpty():
-        parts = connected_components(links.union(_linked(docs, classes, more, True, size, percent, least)), "a", "b")
+        parts = connected_components(links.union(more), "a", "b")
 
     found = classes.join(parts.toDF("id", "part"), "id", "left").where("copies > 1 OR part IS NOT NULL") \
         .select("s1", "s2", "n", F.coalesce("part", "id").alias("part"))
