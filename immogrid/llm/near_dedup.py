@@ -164,7 +164,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pivots = stored(buckets.groupBy("key").agg(F.min("id").alias("pivot"), F.count("*").alias("members"))
                     .where("members > 1"), "buckets")
     members = stored(buckets.join(pivots, "key"), "members")
-    texts = stored(docs.join(members.select("id").distinct(), "id", "left_semi"), "texts").dropDuplicates(["id"])
+    # joined by shuffle at every size: the ids grow with the corpus and are soon too many to broadcast
+    shared = members.select("id").distinct().hint("merge")
+    texts = stored(docs.join(shared, "id", "left_semi"), "texts").dropDuplicates(["id"])
     pair = T.StructType([T.StructField("a", kind), T.StructField("b", kind)])
     signs = classes.select("id", "signature")
     pairs = members.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct() \
