@@ -2,12 +2,15 @@
 
 They run on Arrow batches inside Spark tasks (``arrow_udf``). Coordinates are
 moved between Arrow and NumPy through offset arrays; the loops are over rings
-and segments of one polygon, never over rows of a table, and all-pairs segment
-tests are chunked so memory stays bounded for many-vertex outlines.
+and segments of one polygon, never over rows of a table. Only segments whose
+boxes meet are tested against each other, in blocks of bounded size, so an
+outline of hundreds of thousands of vertices takes seconds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -17,7 +20,8 @@ from ..session_ship import ensure_shipped
 from . import types as T
 from .wkb import geometries_to_arrow
 
-PART_TYPE = "array<array<struct<x:double,y:double>>>"
+#: Pairs of segments that are tested at a time.
+PAIRS = 2_000_000
 
 
 # ----------------------------------------------------------------- arrow <-> numpy
@@ -98,43 +102,64 @@ def _segments(rings):
     return np.concatenate(segs) if segs else np.zeros((0, 4))
 
 
-def _bad_pairs(a: np.ndarray, b: np.ndarray, mask: np.ndarray) -> bool:
-    """True if a masked pair has a proper crossing or a positive-length collinear overlap."""
-    ax, ay, bx, by = (a[:, k][:, None] for k in range(4))
-    cx, cy, dx, dy = (b[:, k][None, :] for k in range(4))
-
-    def orient(px, py, qx, qy, rx, ry):
-        return np.sign((qx - px) * (ry - py) - (qy - py) * (rx - px))
-
-    o1 = orient(ax, ay, bx, by, cx, cy)
-    o2 = orient(ax, ay, bx, by, dx, dy)
-    o3 = orient(cx, cy, dx, dy, ax, ay)
-    o4 = orient(cx, cy, dx, dy, bx, by)
-    if (mask & (o1 * o2 < 0) & (o3 * o4 < 0)).any():
-        return True
-    col = mask & (o1 == 0) & (o2 == 0)
-    if col.any():
-        # project on the dominant axis of the first segment and look for a positive-length overlap
-        use_x = np.abs(bx - ax) >= np.abs(by - ay)
-        a0 = np.where(use_x, np.minimum(ax, bx), np.minimum(ay, by))
-        a1 = np.where(use_x, np.maximum(ax, bx), np.maximum(ay, by))
-        c0 = np.where(use_x, np.minimum(cx, dx), np.minimum(cy, dy))
-        c1 = np.where(use_x, np.maximum(cx, dx), np.maximum(cy, dy))
-        if (col & ((np.minimum(a1, c1) - np.maximum(a0, c0)) > 0)).any():
-            return True
-    return False
+def _near_pairs(segs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Blocks of index pairs i < j of segments whose boxes meet; a pair may come more than once.
+
+    Segments are dealt to horizontal strips, as many as leave two or three copies of each on
+    average, and sorted by their left end there, so each meets only those that begin before it ends.
+    """
+    known = np.flatnonzero(np.isfinite(segs).all(axis=1))
+    n, segs = len(known), segs[known]
+    if n < 2:
+        return
+    left, right = np.minimum(segs[:, 0], segs[:, 2]), np.maximum(segs[:, 0], segs[:, 2])
+    low, high = np.minimum(segs[:, 1], segs[:, 3]), np.maximum(segs[:, 1], segs[:, 3])
+    base, extent = low.min(), high.max() - low.min()
+    strips = max(1, int(n * extent / max((high - low).sum(), extent))) if extent > 0 else 1
+    strip_of = lambda y: np.minimum((y - base) / (extent or 1) * strips, strips - 1).astype(np.int64)
+    first = strip_of(low)
+    copies = strip_of(high) - first + 1
+    own = np.repeat(np.arange(n), copies)
+    strip = first[own] + np.arange(len(own)) - np.repeat(np.cumsum(copies) - copies, copies)
+    ends = np.sort(left)
+    key = strip * (n + 1) + np.searchsorted(ends, left)[own]
+    order = np.argsort(key, kind="stable")
+    key, own, strip = key[order], own[order], strip[order]
+    later = np.searchsorted(key, strip * (n + 1) + np.searchsorted(ends, right, "right")[own]) - np.arange(len(own)) - 1
+    total, begin = np.cumsum(later), 0
+    while begin < len(own):
+        end = max(begin + 1, int(np.searchsorted(total, PAIRS + (total[begin - 1] if begin else 0), "right")))
+        many = later[begin:end]
+        i = np.repeat(np.arange(begin, end), many)
+        j = own[i + 1 + np.arange(len(i)) - np.repeat(np.cumsum(many) - many, many)]
+        i = own[i]
+        meet = (low[i] <= high[j]) & (low[j] <= high[i])
+        i, j = known[i[meet]], known[j[meet]]
+        yield np.minimum(i, j), np.maximum(i, j)
+        begin = end
+
+
+def _sides(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...]:
+    """On which side of segment a the ends of b lie, and on which side of b those of a, pair by pair."""
+    def side(s, x, y):
+        return np.sign((s[:, 2] - s[:, 0]) * (y - s[:, 1]) - (s[:, 3] - s[:, 1]) * (x - s[:, 0]))
+    return side(a, b[:, 0], b[:, 1]), side(a, b[:, 2], b[:, 3]), side(b, a[:, 0], a[:, 1]), side(b, a[:, 2], a[:, 3])
 
 
 def _self_overlap(segs: np.ndarray) -> bool:
-    """All-pairs test in row blocks of bounded size (about four million pairs each)."""
-    n = len(segs)
-    chunk = max(1, 4_000_000 // max(n, 1))
-    cols = np.arange(n)
-    for s in range(0, n, chunk):
-        blk = segs[s:s + chunk]
-        rows = np.arange(s, s + len(blk))
-        mask = rows[:, None] < cols[None, s:]
-        if _bad_pairs(blk, segs[s:], mask):
+    """Whether two segments cross properly or share a stretch of positive length."""
+    for i, j in _near_pairs(segs):
+        a, b = segs[i], segs[j]
+        o1, o2, o3, o4 = _sides(a, b)
+        if ((o1 * o2 < 0) & (o3 * o4 < 0)).any():
+            return True
+        line = (o1 == 0) & (o2 == 0)
+        a, b = a[line], b[line]
+        # on one line, the stretch is measured along the axis that the first segment follows most
+        axis = (np.abs(a[:, 2] - a[:, 0]) < np.abs(a[:, 3] - a[:, 1])).astype(int)
+        rows = np.arange(len(a))
+        (a0, a1), (b0, b1) = ((np.minimum(s[rows, axis], s[rows, axis + 2]), np.maximum(s[rows, axis], s[rows, axis + 2])) for s in (a, b))
+        if (np.minimum(a1, b1) > np.maximum(a0, b0)).any():
             return True
     return False
 
@@ -164,8 +189,7 @@ def part_is_valid(rings) -> bool:
         return False
     shell = rings[0]
     for hole in rings[1:]:
-        inside = [_point_in_ring(float(p[0]), float(p[1]), shell) for p in hole[:-1]]
-        if not any(inside):
+        if not any(_point_in_ring(float(p[0]), float(p[1]), shell) for p in hole[:-1]):
             return False
     return True
 
@@ -268,37 +292,25 @@ def _clean_ring(ring: np.ndarray) -> np.ndarray:
 
 
 def _first_crossing(ring: np.ndarray):
-    """First pair of non-adjacent edges (i < j) that cross properly, with the crossing point.
-
-    Vectorised over blocks of edges, so long outlines cost NumPy work, not a
-    Python loop per pair.
-    """
+    """First pair of edges (i < j) that cross properly, with the crossing point."""
     n = len(ring) - 1
     if n < 4:
         return None
-    a, b = ring[:-1], ring[1:]
-    chunk = max(1, 2_000_000 // n)
-    for s in range(0, n, chunk):
-        ia = np.arange(s, min(n, s + chunk))
-        p, q = a[ia][:, None, :], b[ia][:, None, :]
-        r, t = a[None, :, :], b[None, :, :]
-
-        def orient(u, v, w):
-            return np.sign((v[..., 0] - u[..., 0]) * (w[..., 1] - u[..., 1])
-                           - (v[..., 1] - u[..., 1]) * (w[..., 0] - u[..., 0]))
-
-        proper = (orient(p, q, r) * orient(p, q, t) < 0) & (orient(r, t, p) * orient(r, t, q) < 0)
-        jj = np.arange(n)[None, :]
-        ii = ia[:, None]
-        proper &= (jj >= ii + 2) & ~((ii == 0) & (jj == n - 1))
-        hits = np.argwhere(proper)
-        if len(hits):
-            i, j = int(ia[hits[0][0]]), int(hits[0][1])
-            pa_, pb_, pc, pd = ring[i], ring[i + 1], ring[j], ring[j + 1]
-            den = (pb_[0] - pa_[0]) * (pd[1] - pc[1]) - (pb_[1] - pa_[1]) * (pd[0] - pc[0])
-            tt = ((pc[0] - pa_[0]) * (pd[1] - pc[1]) - (pc[1] - pa_[1]) * (pd[0] - pc[0])) / den
-            return i, j, pa_ + tt * (pb_ - pa_)
-    return None
+    segs, first = np.concatenate([ring[:-1], ring[1:]], axis=1), None
+    for i, j in _near_pairs(segs):
+        o1, o2, o3, o4 = _sides(segs[i], segs[j])
+        # edges that follow one another only share an end, whatever rounding says
+        proper = (o1 * o2 < 0) & (o3 * o4 < 0) & (j - i > 1) & (j - i < n - 1)
+        if proper.any():
+            found = int((i[proper] * n + j[proper]).min())
+            first = found if first is None else min(first, found)
+    if first is None:
+        return None
+    i, j = divmod(first, n)
+    p, q, r, t = ring[i], ring[i + 1], ring[j], ring[j + 1]
+    d, e = q - p, t - r
+    along = ((r[0] - p[0]) * e[1] - (r[1] - p[1]) * e[0]) / (d[0] * e[1] - d[1] * e[0])
+    return i, j, p + along * d
 
 
 def _split_ring(ring: np.ndarray):
@@ -364,27 +376,24 @@ def repair(geom: Column) -> Column:
 # ----------------------------------------------------------------- intersection test
 
 def _closed_segments_meet(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether any segment of ``a`` meets any of ``b`` (touching counts), in bounded blocks."""
-    if len(a) == 0 or len(b) == 0:
+    """Whether any segment of ``a`` meets any of ``b`` (touching counts)."""
+    def within(segs, box):
+        """The segments whose boxes reach into the box around ``box``."""
+        (x0, y0), (x1, y1) = box.reshape(-1, 2).min(axis=0), box.reshape(-1, 2).max(axis=0)
+        return segs[(np.maximum(segs[:, 0], segs[:, 2]) >= x0) & (np.minimum(segs[:, 0], segs[:, 2]) <= x1)
+                    & (np.maximum(segs[:, 1], segs[:, 3]) >= y0) & (np.minimum(segs[:, 1], segs[:, 3]) <= y1)]
+    if len(a) and len(b):
+        a = within(a, b)
+    if len(a) and len(b):
+        b = within(b, a)
+    if not len(a) or not len(b):
         return False
-    chunk = max(1, 4_000_000 // len(b))
-    cx, cy, dx, dy = (b[:, k][None, :] for k in range(4))
-    for s in range(0, len(a), chunk):
-        blk = a[s:s + chunk]
-        ax, ay, bx, by = (blk[:, k][:, None] for k in range(4))
-
-        def orient(px, py, qx, qy, rx, ry):
-            return np.sign((qx - px) * (ry - py) - (qy - py) * (rx - px))
-
-        o1 = orient(ax, ay, bx, by, cx, cy)
-        o2 = orient(ax, ay, bx, by, dx, dy)
-        o3 = orient(cx, cy, dx, dy, ax, ay)
-        o4 = orient(cx, cy, dx, dy, bx, by)
-        general = (o1 * o2 <= 0) & (o3 * o4 <= 0)
-        col = (o1 == 0) & (o2 == 0)
-        boxes = ((np.minimum(ax, bx) <= np.maximum(cx, dx)) & (np.minimum(cx, dx) <= np.maximum(ax, bx))
-                 & (np.minimum(ay, by) <= np.maximum(cy, dy)) & (np.minimum(cy, dy) <= np.maximum(ay, by)))
-        if (general & (~col | boxes)).any():
+    segs = np.concatenate([a, b])
+    for i, j in _near_pairs(segs):
+        mixed = (i < len(a)) & (j >= len(a))
+        o1, o2, o3, o4 = _sides(segs[i[mixed]], segs[j[mixed]])
+        # boxes meet already, which decides for segments on one line
+        if ((o1 * o2 <= 0) & (o3 * o4 <= 0)).any():
             return True
     return False
 

@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from ..functions.geometry import envelope
 from ..functions.polygons import intersects
 
-#: Largest mask table (rows) that is broadcast to the semi-join; masks are
-#: boundary tables of fixed size (one country, about a hundred departments).
-MAX_MASK_ROWS = 100_000
-
 
 def with_bbox(df: DataFrame, geom: str = "geom", prefix: str = "_") -> DataFrame:
     env = envelope(F.col(geom))
@@ -26,35 +22,19 @@ def _bins(df: DataFrame, p: str, size: float) -> DataFrame:
                                                     F.floor(F.col(p + "ymax") / size).cast("long")))))
 
 
-def semi_join_intersects(left: DataFrame, mask: DataFrame, geom: str = "geom",
-                         max_broadcast_rows: int = MAX_MASK_ROWS, bin_size: float = 1.0) -> DataFrame:
+def semi_join_intersects(left: DataFrame, mask: DataFrame, geom: str = "geom", bin_size: float = 1.0) -> DataFrame:
     """Rows of ``left`` whose geometry intersects any mask geometry, each once; touching counts.
 
-    Each left row is paired with the mask rows whose bounding box overlaps its
-    own, the exact test runs in an Arrow batch, and the pairs are folded back
-    to one row per left row in the same pass, so repeated left rows stay
-    repeated and the row tag is evaluated only once. A mask of at most
-    ``max_broadcast_rows`` rows (counted first) is broadcast; a larger one is
-    binned like the left side and joined on the bin, a pair being kept only in
-    the bin that holds the lower-left corner of the two boxes' overlap, so no
-    pair is tested twice.
+    Both sides are dealt to the square bins that their bounding boxes touch and joined on the bin,
+    by whatever join their sizes call for. A pair is tested only in the bin that holds the
+    lower-left corner of the two boxes' overlap. Left rows are numbered, so repeated ones stay.
     """
-    tagged = with_bbox(left.withColumn("_row", F.monotonically_increasing_id()), geom, "_l")
-    m = with_bbox(mask.select(F.col(geom).alias("_mgeom")), "_mgeom", "_m")
-    cond = ((tagged["_lxmin"] <= m["_mxmax"]) & (tagged["_lxmax"] >= m["_mxmin"])
-            & (tagged["_lymin"] <= m["_mymax"]) & (tagged["_lymax"] >= m["_mymin"]))
-    if mask.count() <= max_broadcast_rows:
-        pairs = tagged.join(F.broadcast(m), cond, "left")
-    else:
-        lb = _bins(tagged, "_l", bin_size)
-        mb = _bins(m, "_m", bin_size).withColumnRenamed("_bx", "_mbx").withColumnRenamed("_by", "_mby")
-        owner = ((F.floor(F.greatest(F.col("_lxmin"), F.col("_mxmin")) / bin_size) == F.col("_bx"))
-                 & (F.floor(F.greatest(F.col("_lymin"), F.col("_mymin")) / bin_size) == F.col("_by")))
-        same_bin = (F.col("_bx") == F.col("_mbx")) & (F.col("_by") == F.col("_mby"))
-        # a left join keeps every left row (with a NULL mask when nothing qualifies) from one
-        # evaluation of the tagged rows
-        pairs = lb.join(mb, same_bin & cond & owner, "left")
-    flagged = pairs.withColumn("_hit", F.coalesce(intersects(F.col(geom), F.col("_mgeom")), F.lit(False)))
-    folded = flagged.groupBy("_row").agg(F.max("_hit").alias("_hit"),
-                                         *[F.first(c, ignorenulls=False).alias(c) for c in left.columns])
-    return folded.where(F.col("_hit")).select(*left.columns)
+    tagged = _bins(with_bbox(left.withColumn("_row", F.monotonically_increasing_id()), geom, "_l"), "_l", bin_size)
+    m = _bins(with_bbox(mask.select(F.col(geom).alias("_mgeom")), "_mgeom", "_m"), "_m", bin_size)
+    pairs = tagged.join(m, ["_bx", "_by"]).where(
+        (F.col("_lxmin") <= F.col("_mxmax")) & (F.col("_lxmax") >= F.col("_mxmin"))
+        & (F.col("_lymin") <= F.col("_mymax")) & (F.col("_lymax") >= F.col("_mymin"))
+        & (F.floor(F.greatest("_lxmin", "_mxmin") / bin_size) == F.col("_bx"))
+        & (F.floor(F.greatest("_lymin", "_mymin") / bin_size) == F.col("_by")))
+    hits = pairs.where(intersects(F.col(geom), F.col("_mgeom")))
+    return hits.groupBy("_row").agg(*[F.first(c, ignorenulls=False).alias(c) for c in left.columns]).select(*left.columns)

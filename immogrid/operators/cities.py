@@ -43,13 +43,17 @@ def places_in_box(places: DataFrame, box: DataFrame) -> DataFrame:
 
 
 def places_inside(places_with_point: DataFrame, country: DataFrame, geom: str = "geom") -> DataFrame:
-    """Places whose point (columns lon, lat) lies strictly inside some country row."""
-    c = F.broadcast(with_box(country.select(F.col(geom).alias("_cgeom")), "_cgeom"))
+    """Places whose point (columns lon, lat) lies strictly inside some country row.
+
+    The outlines become one row, so each place is tested where it lies and no join follows;
+    filters on the places are applied before the test.
+    """
+    outline = country.agg(F.flatten(F.collect_list(geom)).alias("_cgeom"))
+    c = F.broadcast(with_box(outline, "_cgeom"))
     cond = ((F.col("lon") >= F.col("_xmin")) & (F.col("lon") <= F.col("_xmax"))
             & (F.col("lat") >= F.col("_ymin")) & (F.col("lat") <= F.col("_ymax")))
-    pairs = places_with_point.join(c, cond)
-    inside = pairs.where(point_strictly_inside(F.col("_cgeom"), F.col("lon"), F.col("lat")))
-    return places_with_point.join(inside.select("id").distinct(), "id", "left_semi")
+    return places_with_point.join(c, cond).where(point_strictly_inside(F.col("_cgeom"), F.col("lon"), F.col("lat"))) \
+        .select(*places_with_point.columns)
 
 
 def with_box(df: DataFrame, geom: str) -> DataFrame:

@@ -9,7 +9,7 @@ whole-stage code and pushes the NULL checks into the Parquet reader.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,7 +36,6 @@ class CleaningRules:
     main_rooms: tuple[int, int] = (1, 10)
     date_format: str = "dd/MM/yyyy"
     pad_section: bool = False
-    extra: dict = field(default_factory=dict)
 
 
 def type_sales(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
@@ -84,10 +83,10 @@ def passes_all(rules: CleaningRules = CleaningRules()) -> Column:
     return cond
 
 
-def clean_sales(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """Kept sale lines with their typed columns (no ids yet). Repeated lines stay."""
+def clean_sales(raw: DataFrame, rules: CleaningRules = CleaningRules(), keep: tuple[str, ...] = ()) -> DataFrame:
+    """Kept sale lines with their typed columns (no ids yet) and the raw ones in ``keep``. Repeated lines stay."""
     typed = type_sales(raw, rules)
-    return typed.where(passes_all(rules)).select(*TRANSACTION_COLUMNS[1:])
+    return typed.where(passes_all(rules)).select(*TRANSACTION_COLUMNS[1:], *keep)
 
 
 def assign_row_ids(df: DataFrame, id_col: str = "transaction_id", start: int = 1) -> DataFrame:

@@ -12,9 +12,18 @@ DEFAULT_ENERGY_SCORE = 3
 
 def commune_income(stats: DataFrame) -> DataFrame:
     """Commune-level median yearly income for all ages: commune, median_income."""
+    return _income_rows(stats).select(F.col("geo").alias("commune"), F.col("obs_value").alias("median_income"))
+
+
+def latest_income(stats: DataFrame) -> DataFrame:
+    """One row per commune with a known income, that of its latest period: commune, median_income."""
+    latest = F.max(F.struct("time_period", "obs_value"))["obs_value"]
+    return _income_rows(stats).groupBy(F.col("geo").alias("commune")).agg(latest.alias("median_income"))
+
+
+def _income_rows(stats: DataFrame) -> DataFrame:
     return stats.where((F.col("unit_measure") == "EUR_YR") & (F.col("geo_object") == "COM")
-                       & F.col("obs_value").isNotNull() & (F.col("age_rf") == "_T")) \
-        .select(F.col("geo").alias("commune"), F.col("obs_value").alias("median_income"))
+                       & F.col("obs_value").isNotNull() & (F.col("age_rf") == "_T"))
 
 
 def building_features(buildings: DataFrame) -> DataFrame:

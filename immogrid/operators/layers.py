@@ -21,6 +21,15 @@ def price_layers(areas: DataFrame, cell_values: DataFrame, level_res: dict | Non
     exploded join and one aggregation, then one pivot with explicit values.
     Every area is priced by its own outline, also where areas share a code or have none.
     """
+    return _priced(areas, cell_values, level_res, {"": fallback})
+
+
+def price_layers_both_ways(areas: DataFrame, cell_values: DataFrame, level_res: dict | None = None) -> DataFrame:
+    """As ``price_layers``, with two more prices, ending in _fallback, where empty cells take their nearest ancestor's."""
+    return _priced(areas, cell_values, level_res, {"": False, "_fallback": True})
+
+
+def _priced(areas: DataFrame, cell_values: DataFrame, level_res: dict | None, variants: dict[str, bool]) -> DataFrame:
     level_res = level_res or LEVEL_RESOLUTION
     res_col = F.create_map(*[x for k, v in level_res.items() for x in (F.lit(k), F.lit(v))])[F.col("level")]
     # the area rows feed both the estimate and the output layer: keep them once
@@ -28,14 +37,13 @@ def price_layers(areas: DataFrame, cell_values: DataFrame, level_res: dict | Non
     planar = keyed.where(F.col("res").isNotNull()).select(
         "_key", "res", reproject(F.col("geom"), 4326, 2154).alias("geom"))
     parts = area_parts(planar, key="_key").cache()
-    weights = overlap_weights(parts, key="_key")
-    if fallback:
-        rows = fallback_cell_values(parts, weights, cell_values, key="_key")
-    else:
-        rows = weights.join(cell_values, "cell")
-    est = estimate_areas(planar.select("_key"), rows, key="_key")
-    wide = (est.groupBy("_key").pivot("property_type", list(PROPERTY_TYPES)).agg(F.first("price_estimate"))
-            .select("_key", F.col("Maison").alias("price_estimate"),
-                    F.col("Appartement").alias("price_estimate_appartement")))
-    return keyed.join(wide, "_key", "left").select(
-        "level", "id", "name", "price_estimate", "price_estimate_appartement", "geom")
+    weights = overlap_weights(parts, key="_key").cache()
+    out, prices = keyed, []
+    for suffix, fallback in variants.items():
+        rows = fallback_cell_values(parts, weights, cell_values, key="_key") if fallback else weights.join(cell_values, "cell")
+        est = estimate_areas(planar.select("_key"), rows, key="_key")
+        names = {"Maison": f"price_estimate{suffix}", "Appartement": f"price_estimate_appartement{suffix}"}
+        wide = est.groupBy("_key").pivot("property_type", list(PROPERTY_TYPES)).agg(F.first("price_estimate"))
+        out = out.join(wide.withColumnsRenamed(names), "_key", "left")
+        prices += names.values()
+    return out.select("level", "id", "name", *prices, "geom")

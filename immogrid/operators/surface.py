@@ -12,8 +12,8 @@ integers in a bounded range, so the state of the hottest cell is bounded by the
 number of distinct prices, not by its row count, and the counting itself is a
 map-side combined aggregate. The bounds needed for trimming are those of
 resolutions 2 to 6 only; their row count is bounded by the extent of the data
-divided by a resolution-6 cell (36 km²), and the join broadcasts them only
-after that count is checked.
+divided by a resolution-6 cell (36 km²); Spark broadcasts them or not by their
+size in bytes.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from ..functions import grid
 from .cleaning import as_of_date
 
 RESOLUTIONS = tuple(range(2, 9))
-BROADCAST_BOUNDS_ROWS = 2_000_000
 
 
 def index_points(points: DataFrame, resolutions=RESOLUTIONS, x: str = "x", y: str = "y") -> DataFrame:
@@ -52,20 +51,6 @@ def _steps(n: Column) -> Column:
     return F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
 
 
-def ancestor(cell: Column, steps: Column) -> Column:
-    """The cell ``steps`` levels above ``cell`` (``steps`` = 0 gives the cell itself).
-
-    The parent steps run in an ``aggregate`` accumulator, so each is evaluated
-    once per row and the expression does not grow with the number of steps.
-    """
-    def step(acc, _k):
-        pi, pj, pres = _parent_state(acc)
-        return F.struct(pi.alias("i"), pj.alias("j"), pres.alias("res"))
-
-    final = F.aggregate(_steps(steps), _start_state(cell), step)
-    return grid.encode_cell(final["res"], final["i"], final["j"])
-
-
 def with_ancestor(df: DataFrame, cell: str, steps_col, out: str, max_steps: int = 2) -> DataFrame:
     """Adds ``out``: the ancestor ``steps_col`` (0 to ``max_steps``) levels above ``cell``.
 
@@ -89,15 +74,6 @@ def with_ancestor(df: DataFrame, cell: str, steps_col, out: str, max_steps: int
     return cur.withColumn(out, anc).drop("_st", "_ai", "_aj", "_ar")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a small input at least one partition per core before a CPU-heavy fan-out.
-
-    Large inputs already arrive in many file splits and are left as they are.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def ancestor_chain(cell: Column, min_res: int = 2) -> Column:
     """All ancestors of ``cell`` down to ``min_res``: array<struct<parent_res, parent>>."""
     chain_type = "array<struct<parent_res:int,parent:bigint>>"
@@ -157,14 +133,8 @@ def approx_cell_bounds(indexed: DataFrame, lo: float = 0.05, hi: float = 0.95,
                     F.col("_q")[0].alias("p5"), F.col("_q")[1].alias("p95")))
 
 
-def _broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint only after counting ``df`` (which should be cached or stored)."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def trim_outliers(indexed: DataFrame, bounds: DataFrame, up: int = 2, min_res: int = 2,
-                  value: str = "price_m2", decimals: int = 6,
-                  broadcast_rows: int = BROADCAST_BOUNDS_ROWS) -> DataFrame:
+                  value: str = "price_m2", decimals: int = 6) -> DataFrame:
     """Keep (sale, res) rows whose price lies within the bounds of the ancestor ``up`` levels above.
 
     The ancestor is at ``max(min_res, res - up)``. Bounds are rounded to
@@ -176,7 +146,6 @@ def trim_outliers(indexed: DataFrame, bounds: DataFrame, up: int = 2, min_res: i
     b = bounds.where(F.col("res") <= max(RESOLUTIONS) - up) \
         .select(F.col("cell").alias("_anc"), F.round("p5", decimals).alias("_p5"),
                 F.round("p95", decimals).alias("_p95"))
-    b = _broadcast_if_small(b, broadcast_rows)
     kept = with_anc.join(b, (with_anc["_anc"] == b["_anc"])
                          & F.col(value).between(b["_p5"], b["_p95"]), "left_semi")
     return kept.drop("_anc")

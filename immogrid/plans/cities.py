@@ -64,8 +64,8 @@ def parcels_in_city_buffers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return city_ops.parcels_within(_parcel_geoms(spark, tables_dir), cities)
 
 
-def format_report(rows) -> str:
-    header = "| name | population | price_all | price_maison | price_appartement |\n|---|---:|---:|---:|---:|"
+def format_report(rows, columns) -> str:
+    header = "| " + " | ".join(columns) + " |\n|---|" + "---:|" * (len(columns) - 1)
 
     def f(v):
         return "" if v is None else (f"{v:.1f}" if isinstance(v, float) else str(v))
@@ -79,10 +79,10 @@ def city_report(spark: SparkSession, tables_dir: str, show: bool = True) -> Data
     members = city_ops.parcels_within(_parcel_geoms(spark, tables_dir), cities)
     tx = recent_sales(clean_sales(tables.mutations(spark, tables_dir)), AS_OF, 365)
     recent = tx.select("parcel_id", "price_m2", "property_type")
-    report = city_ops.city_report(recent, members, cities)
+    report = city_ops.city_report(recent, members, cities).cache()
     if show:
         # at most ten rows by construction
-        text = format_report([tuple(r) for r in report.collect()])
+        text = format_report([tuple(r) for r in report.collect()], report.columns)
         log.info("city report\n%s", text)
         print(text)
     return report

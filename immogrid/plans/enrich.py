@@ -17,8 +17,12 @@ def load_income(spark: SparkSession, tables_dir: str, store: TableStore | None =
 
 def load_buildings(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Replace the stored building table: features of each building per linked parcel."""
-    store = store or TableStore(spark)
-    feats = enrich.building_features(tables.buildings(spark, tables_dir))
+    return store_buildings(spark, tables_dir, tables.buildings(spark, tables_dir), tables.building_parcels(spark, tables_dir), store)
+
+
+def store_buildings(spark: SparkSession, tables_dir: str, buildings: DataFrame, links: DataFrame,
+                    store: TableStore | None = None) -> DataFrame:
+    """Replace the stored building table with what the given building records and parcel links say."""
     parcels = tables.cadastre_kind(spark, tables_dir, "parcelles", srid=None).select("id", "contenance")
-    rows = enrich.link_buildings(feats, tables.building_parcels(spark, tables_dir), parcels)
-    return store.replace(rows, "buildings")
+    rows = enrich.link_buildings(enrich.building_features(buildings), links, parcels)
+    return (store or TableStore(spark)).replace(rows, "buildings")

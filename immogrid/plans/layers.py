@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.layers import price_layers
+from ..operators.layers import price_layers, price_layers_both_ways
 from ..sources.layers import write_layer
 from ..store import TableStore, new_run_id
 from .areas import areas_frame
@@ -32,3 +32,14 @@ def export_price_layers(spark: SparkSession, tables_dir: str, store: TableStore
     folder = f"{store.table_dir('price_layers')}/run-{new_run_id()}"
     write_layer(price_layers_frame(spark, tables_dir), folder, partition_by=["level"])
     return spark.read.option("basePath", folder).parquet(folder).drop("geometry")
+
+
+def price_layer_fallback(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Write one layer per level with prices without and with the ancestor fallback, and return the prices."""
+    store = store or TableStore(spark)
+    folder = f"{store.table_dir('price_layers_both_ways')}/run-{new_run_id()}"
+    cells = cell_values_from(located_points(spark, tables_dir).cache()).cache()
+    write_layer(price_layers_both_ways(areas_frame(spark, tables_dir), cells), folder, partition_by=["level"])
+    return spark.read.option("basePath", folder).parquet(folder).select(
+        "level", "id", "name", "price_estimate", "price_estimate_appartement", "price_estimate_fallback",
+        "price_estimate_appartement_fallback")

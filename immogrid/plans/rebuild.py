@@ -15,6 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cities as city_ops
+from ..operators.cleaning import CleaningRules
 from ..operators.cleaning import load_transactions as clean_and_number
 from ..operators.cleaning import recent_sales
 from ..operators.layers import price_layers
@@ -28,17 +29,17 @@ from ..store import TableStore, new_run_id
 from . import AS_OF
 from .areas import areas_frame
 from .cities import _parcel_geoms, top_cities
-from .surface import build_surface, located_points, parcels_2154
+from .surface import located_points, parcels_2154, store_bounds, store_cell_values
 
 OUTPUTS = ["transactions", "parcels", "areas", "cell_values", "price_layers", "tiles", "city_report"]
 INPUTS = ["mutations", "cadastre", "boundaries", "places"]
 
 
 def input_fingerprint(spark: SparkSession, tables_dir: str) -> str:
-    """Hash of the input file paths, sizes and modification times."""
+    """Hash of the as-of date, the cleaning rules and the input files' paths, sizes and modification times."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    h = hashlib.sha256()
+    h = hashlib.sha256(repr((AS_OF, CleaningRules())).encode())
     for name in INPUTS:
         for f in glob_files(spark, f"{tables_dir.rstrip('/')}/{name}.parquet"):
             p = jvm.org.apache.hadoop.fs.Path(f)
@@ -57,8 +58,8 @@ def _stages(spark: SparkSession, tables_dir: str, store: TableStore):
     def areas():
         store.replace(areas_frame(spark, tables_dir), "areas", partition_by=["level"])
 
-    def cell_values():
-        build_surface(store, located_points(spark, tables_dir, store.read("transactions")))
+    def located_sales():
+        store.replace(located_points(spark, tables_dir, store.read("transactions")), "located_sales")
 
     def layers():
         priced = price_layers(store.read("areas"), store.read("cell_values"))
@@ -75,8 +76,9 @@ def _stages(spark: SparkSession, tables_dir: str, store: TableStore):
         recent = recent_sales(store.read("transactions"), AS_OF, 365).select("parcel_id", "price_m2", "property_type")
         store.replace(city_ops.city_report(recent, members, cities), "city_report")
 
-    return [("transactions", transactions), ("parcels", parcels), ("areas", areas), ("cell_values", cell_values),
-            ("price_layers", layers), ("tiles", tile_stage), ("city_report", report)]
+    return [("transactions", transactions), ("parcels", parcels), ("areas", areas),
+            ("located_sales", located_sales), ("cell_bounds", lambda: store_bounds(store)),
+            ("cell_values", lambda: store_cell_values(store)), ("price_layers", layers), ("tiles", tile_stage), ("city_report", report)]
 
 
 def run_build(spark: SparkSession, tables_dir: str, root: str | None = None,
@@ -103,5 +105,3 @@ def rebuild_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build (or resume) everything and return the stored row count of each output."""
     store, _ran = run_build(spark, tables_dir)
     return output_counts(spark, store)
-
-

@@ -13,6 +13,7 @@ from ..functions.numbers import parse_locale_int, ratio_half_even
 from ..operators import cleaning
 from ..operators.surface import weighted_geomean
 from ..sources import tables
+from ..sources.archives import scan_zipped_csv
 from ..store import TableStore
 from . import AS_OF
 
@@ -61,8 +62,17 @@ def transactions_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_transactions(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Clean every sale line and replace the stored ``transactions`` table; prints the kept count."""
-    store = store or TableStore(spark)
-    stored = store.replace(transactions_frame(spark, tables_dir), "transactions")
+    return _store_transactions(transactions_frame(spark, tables_dir), store)
+
+
+def load_archives(spark: SparkSession, pattern: str, store: TableStore | None = None) -> DataFrame:
+    """The same from the yearly ZIP archives that match ``pattern``, each sale with its ``source_file``."""
+    kept = cleaning.clean_sales(scan_zipped_csv(spark, pattern), keep=("source_file",))
+    return _store_transactions(cleaning.assign_row_ids(kept), store)
+
+
+def _store_transactions(sales: DataFrame, store: TableStore | None) -> DataFrame:
+    stored = (store or TableStore(sales.sparkSession)).replace(sales, "transactions")
     print(f"transactions: {stored.count()} rows kept")
     return stored
 

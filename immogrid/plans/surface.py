@@ -94,7 +94,7 @@ def located_points(spark: SparkSession, tables_dir: str, transactions: DataFrame
 
 
 def indexed_sales(located: DataFrame) -> DataFrame:
-    return surface.index_points(surface.spread(located.select(*SALE_COLUMNS, "x", "y"))).drop("x", "y")
+    return surface.index_points(tables.spread(located.select(*SALE_COLUMNS, "x", "y"))).drop("x", "y")
 
 
 def cell_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,6 +131,18 @@ def cell_values_from(located: DataFrame) -> DataFrame:
 TRIM_MAX_RES = max(surface.RESOLUTIONS) - 2
 
 
+def store_bounds(store: TableStore) -> DataFrame:
+    """Store the trimming bounds of the stored located sales."""
+    located = indexed_sales(store.read("located_sales"))
+    return store.replace(surface.cell_bounds(located, max_res=TRIM_MAX_RES), "cell_bounds")
+
+
+def store_cell_values(store: TableStore) -> DataFrame:
+    """Store the cell values of the stored located sales within the stored bounds."""
+    trimmed = surface.trim_outliers(indexed_sales(store.read("located_sales")), store.read("cell_bounds"))
+    return store.replace(surface.surface_values(trimmed, AS_OF), "cell_values")
+
+
 def build_surface(store: TableStore, located: DataFrame) -> DataFrame:
     """Store located sales, the trimming bounds and the cell values; return the cell values.
 
@@ -138,11 +150,9 @@ def build_surface(store: TableStore, located: DataFrame) -> DataFrame:
     both of its consumers (bounds, trimming) read a checkpoint, not the joins
     that produced it.
     """
-    stored = store.replace(located, "located_sales")
-    indexed = indexed_sales(stored)
-    bounds = store.replace(surface.cell_bounds(indexed, max_res=TRIM_MAX_RES), "cell_bounds")
-    trimmed = surface.trim_outliers(indexed, bounds)
-    return store.replace(surface.surface_values(trimmed, AS_OF), "cell_values")
+    store.replace(located, "located_sales")
+    store_bounds(store)
+    return store_cell_values(store)
 
 
 def build_cell_values(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:

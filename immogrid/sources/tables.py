@@ -23,22 +23,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+#: Splits that a table has at least before its rows are parsed or decoded.
+LEAST_SPLITS = 32
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """At least one partition per core for tables whose rows are costly to parse or decode.
+    """``df`` in some splits at least, so that costly parsing doesn't run in one task.
 
-    A large table arrives in many file splits and is returned as it is; a
-    small one (a single row group is a single split) is spread round-robin, so
-    decoding and clipping do not run in one task. Filters and column pruning
-    still reach the scan below the repartition.
+    Only a table of a few file splits is dealt anew, on a cluster of any size; filters and
+    column pruning still reach the scan below.
     """
-    target = spark_parallelism(df)
+    target = min(df.sparkSession.sparkContext.defaultParallelism, LEAST_SPLITS)
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
-def spark_parallelism(df: DataFrame) -> int:
-    return df.sparkSession.sparkContext.defaultParallelism
-
-
 def mutations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "mutations"))
 

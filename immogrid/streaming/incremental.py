@@ -6,6 +6,9 @@ to 6) that hold them. Bounds are recomputed only for those touched cells,
 from the stored located sales restricted to them. Cell values are recomputed
 only for cells that gained rows or that hold a row whose trimming ancestor is
 a touched cell; every other stored value is kept as it is.
+
+The located sales are stored last. Until then a stopped update can run again, as
+it starts from the same sales, and from then on the same batch is not added again.
 """
 
 from __future__ import annotations
@@ -19,22 +22,29 @@ from ..plans.surface import SALE_COLUMNS, TRIM_MAX_RES, indexed_sales
 from ..store import TableStore
 
 
-def update_surface(store: TableStore, new_located: DataFrame, up: int = 2, min_res: int = 2) -> DataFrame:
-    """Add located sales (with x, y) to the stored surface; returns the new stored cell values."""
-    old_located = store.read("located_sales")
-    located = store.replace(old_located.unionByName(new_located.select(*old_located.columns)), "located_sales")
+def update_surface(store: TableStore, new_located: DataFrame, batch: str, up: int = 2, min_res: int = 2) -> DataFrame:
+    """Add located sales (with x, y) to the stored surface; returns the new stored cell values.
+
+    ``batch`` names the sales, such as by their file; a batch that was added before changes nothing.
+    """
+    old_located, old_values = store.read("located_sales"), store.read("cell_values")
+    if "batch" in old_located.columns and not old_located.where(F.col("batch") == batch).isEmpty():
+        return old_values
+    located = old_located.unionByName(new_located.select(*SALE_COLUMNS, "x", "y", F.lit(batch).alias("batch")), allowMissingColumns=True)
     indexed = indexed_sales(located)
-    new_idx = indexed_sales(new_located.select(*SALE_COLUMNS, "x", "y"))
+    new_idx = indexed_sales(new_located)
     touched = new_idx.where(F.col("res") <= TRIM_MAX_RES).select("cell").distinct().cache()
     fresh_bounds = surface.cell_bounds(indexed.join(touched, "cell", "left_semi"), max_res=TRIM_MAX_RES)
-    bounds = store.replace(store.read("cell_bounds").join(touched, "cell", "left_anti").unionByName(
-        fresh_bounds.select(*store.read("cell_bounds").columns)), "cell_bounds")
+    old_bounds = store.read("cell_bounds")
+    bounds = store.replace(old_bounds.join(touched, "cell", "left_anti").unionByName(
+        fresh_bounds.select(*old_bounds.columns)), "cell_bounds")
     steps = F.col("res") - F.greatest(F.lit(min_res), F.col("res") - F.lit(up))
     with_anc = surface.with_ancestor(indexed, "cell", steps, "_anc", max_steps=up)
     by_anc = with_anc.join(touched.withColumnRenamed("cell", "_anc"), "_anc", "left_semi").select("cell")
     changed = by_anc.unionByName(new_idx.select("cell")).distinct().cache()
     rows = indexed.join(changed, "cell", "left_semi")
     recomputed = surface.surface_values(surface.trim_outliers(rows, bounds), AS_OF)
-    old_values = store.read("cell_values")
     kept = old_values.join(changed, "cell", "left_anti")
-    return store.replace(kept.unionByName(recomputed.select(*old_values.columns)), "cell_values")
+    values = store.replace(kept.unionByName(recomputed.select(*old_values.columns)), "cell_values")
+    store.replace(located, "located_sales")
+    return values

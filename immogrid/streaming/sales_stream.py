@@ -63,7 +63,3 @@ def read_appended(spark: SparkSession, table_dir: str) -> DataFrame:
                   "built_area_m2 int, land_area_m2 int, main_rooms int, property_type string")
         return spark.createDataFrame([], schema)
     return spark.read.parquet(*runs).select(*TRANSACTION_COLUMNS)
-
-
-def kept_count(df: DataFrame) -> int:
-    return df.select(F.count(F.lit(1))).first()[0]

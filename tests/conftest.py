@@ -34,11 +34,6 @@ def small_dir() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def mid_dir() -> str:
-    return os.path.join(data_root(), "sf0.01")
-
-
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 import struct
 
 import numpy as np
@@ -194,15 +195,37 @@ def test_reproject_structure_unchanged(spark):
     assert out[0][0][0].x == pytest.approx(3.0) and out[0][0][0].y == pytest.approx(46.5)
 
 
-def test_binned_semi_join_equals_broadcast(spark):
+def test_semi_join_finds_each_row_once_whatever_the_bins(spark):
     mask = geom_df(spark, [("m1", [[ring((0, 0), (10, 0), (10, 10), (0, 10), (0, 0))]]),
                            ("m2", [[ring((30, 30), (40, 30), (40, 40), (30, 40), (30, 30))]])]).select("geom")
     rows = [("inside", [[ring((2, 2), (3, 2), (3, 3), (2, 2))]]),
             ("touch", [[ring((10, 0), (12, 0), (12, 5), (10, 5), (10, 0))]]),
             ("away", [[ring((20, 20), (22, 20), (22, 22), (20, 20))]]),
             ("both", [[ring((5, 5), (35, 5), (35, 35), (5, 35), (5, 5))]]),
-            ("inside", [[ring((2, 2), (3, 2), (3, 3), (2, 2))]])]
+            ("inside", [[ring((2, 2), (3, 2), (3, 3), (2, 2))]]), ("none", None), ("empty", [])]
     left = geom_df(spark, rows)
-    broadcast = sorted(r.id for r in semi_join_intersects(left, mask).collect())
-    binned = sorted(r.id for r in semi_join_intersects(left, mask, max_broadcast_rows=0, bin_size=7.0).collect())
-    assert broadcast == binned == ["both", "inside", "inside", "touch"]
+    for size in (1.0, 7.0, 100.0):
+        got = sorted(r.id for r in semi_join_intersects(left, mask, bin_size=size).collect())
+        assert got == ["both", "inside", "inside", "touch"]
+
+
+def test_near_segments_are_all_pairs_whose_boxes_meet():
+    rng = np.random.default_rng(5)
+    for n, span, size in ((2, 5, 5), (60, 20, 3), (200, 50, 40), (100, 6, 0), (150, 1, 30)):
+        start = rng.integers(0, [span, 20], (n, 2))
+        segs = np.concatenate([start, start + rng.integers(-size, size + 1, (n, 2))], axis=1).astype(float)
+        low, high = np.minimum(segs[:, :2], segs[:, 2:]), np.maximum(segs[:, :2], segs[:, 2:])
+        want = {(i, j) for i in range(n) for j in range(i + 1, n) if (low[i] <= high[j]).all() and (low[j] <= high[i]).all()}
+        got = {pair for i, j in polygons._near_pairs(segs) for pair in zip(i.tolist(), j.tolist())}
+        assert got == want
+
+
+def test_long_outlines_are_checked_in_seconds():
+    t = np.linspace(0, 2 * np.pi, 200_001)
+    outline = np.column_stack([np.cos(t), np.sin(t)]) * (1 + 0.01 * np.sin(5000 * t))[:, None]
+    outline[-1] = outline[0]
+    began = time.monotonic()
+    assert polygons.part_is_valid([outline])
+    outline[[70_000, 150_000]] = outline[[150_000, 70_000]]
+    assert not polygons.part_is_valid([outline])
+    assert time.monotonic() - began < 30
