@@ -9,12 +9,12 @@ from ..operators.layers import price_layers, price_layers_both_ways
 from ..sources.layers import write_layer
 from ..store import TableStore, new_run_id
 from .areas import areas_frame
+from .rebuild import stored_cell_values
 from .surface import cell_values_from, located_points
 
 
 def price_layers_frame(spark: SparkSession, tables_dir: str, fallback: bool = False) -> DataFrame:
-    cells = cell_values_from(located_points(spark, tables_dir).cache()).cache()
-    return price_layers(areas_frame(spark, tables_dir), cells, fallback=fallback)
+    return price_layers(areas_frame(spark, tables_dir), stored_cell_values(spark, tables_dir), fallback=fallback)
 
 
 def department_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def price_layer_fallback(spark: SparkSession, tables_dir: str, store: TableStore
     """Write one layer per level with prices without and with the ancestor fallback, and return the prices."""
     store = store or TableStore(spark)
     folder = f"{store.table_dir('price_layers_both_ways')}/run-{new_run_id()}"
-    cells = cell_values_from(located_points(spark, tables_dir).cache()).cache()
+    cells = stored_cell_values(spark, tables_dir)
     write_layer(price_layers_both_ways(areas_frame(spark, tables_dir), cells), folder, partition_by=["level"])
     return spark.read.option("basePath", folder).parquet(folder).select(
         "level", "id", "name", "price_estimate", "price_estimate_appartement", "price_estimate_fallback",

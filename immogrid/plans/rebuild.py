@@ -31,6 +31,8 @@ from .areas import areas_frame
 from .cities import _parcel_geoms, top_cities
 from .surface import located_points, parcels_2154, store_bounds, store_cell_values
 
+#: The stages that priced layers need. Sales are cleaned on the way where no transactions are stored.
+LAYER_STAGES = ["areas", "located_sales", "cell_bounds", "cell_values", "price_layers"]
 OUTPUTS = ["transactions", "parcels", "areas", "cell_values", "price_layers", "tiles", "city_report"]
 INPUTS = ["mutations", "cadastre", "boundaries", "places"]
 
@@ -48,6 +50,10 @@ def input_fingerprint(spark: SparkSession, tables_dir: str) -> str:
     return h.hexdigest()[:16]
 
 
+def _layers_in(store: TableStore) -> DataFrame:
+    return read_layer(store.spark, store.latest("price_layers")).drop("xmin", "ymin", "xmax", "ymax")
+
+
 def _stages(spark: SparkSession, tables_dir: str, store: TableStore):
     def transactions():
         store.replace(clean_and_number(tables.mutations(spark, tables_dir)), "transactions")
@@ -59,7 +65,8 @@ def _stages(spark: SparkSession, tables_dir: str, store: TableStore):
         store.replace(areas_frame(spark, tables_dir), "areas", partition_by=["level"])
 
     def located_sales():
-        store.replace(located_points(spark, tables_dir, store.read("transactions")), "located_sales")
+        cleaned = store.read("transactions") if store.has("transactions") else None
+        store.replace(located_points(spark, tables_dir, cleaned), "located_sales")
 
     def layers():
         priced = price_layers(store.read("areas"), store.read("cell_values"))
@@ -67,8 +74,7 @@ def _stages(spark: SparkSession, tables_dir: str, store: TableStore):
         write_layer(priced, folder, partition_by=["level"])
 
     def tile_stage():
-        layer = read_layer(spark, store.latest("price_layers")).drop("xmin", "ymin", "xmax", "ymax")
-        store.replace(tiles.tile_pyramid(tiles.zoom_layers(layer)), "tiles", partition_by=["z"])
+        store.replace(tiles.tile_pyramid(tiles.zoom_layers(_layers_in(store))), "tiles", partition_by=["z"])
 
     def report():
         cities = top_cities(spark, tables_dir).cache()
@@ -82,19 +88,31 @@ def _stages(spark: SparkSession, tables_dir: str, store: TableStore):
 
 
 def run_build(spark: SparkSession, tables_dir: str, root: str | None = None,
-              build_id: str | None = None) -> tuple[TableStore, list[str]]:
-    """Run (or resume) the build; returns the store and the stages that ran now."""
+              build_id: str | None = None, only: list[str] | None = None) -> tuple[TableStore, list[str]]:
+    """Run (or resume) the build, or the stages named in ``only``; returns the store and the stages that ran now."""
     build_id = build_id or input_fingerprint(spark, tables_dir)
     store = TableStore(spark, f"{(root or shared_dir(spark) + '/builds').rstrip('/')}/{build_id}")
     ran = []
     for name, stage in _stages(spark, tables_dir, store):
-        if store.has(name):
+        if store.has(name) or (only is not None and name not in only):
             continue
         stage()
         ran.append(name)
     return store, ran
 
 
+def stored_price_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The priced layers of the stored build of these tables; what the build still lacks for them is built first."""
+    store, _ran = run_build(spark, tables_dir, only=LAYER_STAGES)
+    return _layers_in(store)
+
+
+def stored_cell_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price surface of the stored build of these tables, built first where it is missing."""
+    store, _ran = run_build(spark, tables_dir, only=["located_sales", "cell_bounds", "cell_values"])
+    return store.read("cell_values")
+
+
 def output_counts(spark: SparkSession, store: TableStore) -> DataFrame:
     """(output, rows): the row count of every stored output, read from its Parquet files."""
     counts = [(name, store.read(name).count()) for name in OUTPUTS]

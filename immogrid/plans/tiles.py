@@ -1,4 +1,4 @@
-"""Tiling and presentation jobs over the priced layers."""
+"""Tiling and presentation jobs over the stored priced layers."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from ..operators import tiles
 from ..store import TableStore
 from .areas import areas_frame
 from .cities import _places_with_points
-from .layers import price_layers_frame
+from .rebuild import stored_price_layers
 from .surface import parcel_points, parcels_2154
 
 
@@ -27,7 +27,7 @@ def tile_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prepare_zoom_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Priced areas per zoom in Web Mercator, simplified and repaired, with tile properties."""
-    return tiles.zoom_layers(price_layers_frame(spark, tables_dir))
+    return tiles.zoom_layers(stored_price_layers(spark, tables_dir))
 
 
 def feature_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,21 +45,21 @@ def build_tile_pyramid(spark: SparkSession, tables_dir: str, store: TableStore |
 
 def choropleth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fill colour and opacity of every priced area at every zoom it is drawn at."""
-    zoomed = tiles.assign_zooms(price_layers_frame(spark, tables_dir))
+    zoomed = tiles.assign_zooms(stored_price_layers(spark, tables_dir))
     out = tiles.choropleth(zoomed)
     return out.select("level", "id", "z", "price_estimate", "red", "green", "blue", "alpha", "fill_opacity")
 
 
 def price_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hover labels of every priced area: French-formatted rounded prices, 'N/A' when missing."""
-    layer = price_layers_frame(spark, tables_dir)
+    layer = stored_price_layers(spark, tables_dir)
     return layer.select("level", "id", "name", tiles.price_label(F.col("price_estimate")).alias("label_maison"),
                         tiles.price_label(F.col("price_estimate_appartement")).alias("label_appartement"))
 
 
 def lookup_prices(spark: SparkSession, tables_dir: str, zoom: int = 13) -> DataFrame:
     """Prices under every place and every parcel's inside point, at one zoom."""
-    layer = price_layers_frame(spark, tables_dir).cache()
+    layer = stored_price_layers(spark, tables_dir)
     places = _places_with_points(spark, tables_dir).select(
         F.concat(F.lit("place:"), F.col("id")).alias("point_id"), "lon", "lat")
     pts = parcel_points(parcels_2154(spark, tables_dir))
