@@ -115,10 +115,14 @@ def cell_bounds(indexed: DataFrame, lo: float = 0.05, hi: float = 0.95,
     distinct prices; ``percentile`` with a frequency is exact (not sketched).
     """
     src = indexed if max_res is None else indexed.where(F.col("res") <= max_res)
-    counts = src.groupBy("res", "cell", value).agg(F.count(F.lit(1)).alias("_c"))
+    return bounds_of_counts(src.groupBy("res", "cell", value).agg(F.count(F.lit(1)).alias("sales")), lo, hi, value)
+
+
+def bounds_of_counts(counts: DataFrame, lo: float = 0.05, hi: float = 0.95, value: str = "price_m2") -> DataFrame:
+    """As ``cell_bounds``, from rows that stand for ``sales`` sales each."""
     return (counts.groupBy("res", "cell")
-            .agg(F.sum("_c").cast("bigint").alias("n"),
-                 F.percentile(F.col(value).cast("double"), [lo, hi], F.col("_c")).alias("_q"))
+            .agg(F.sum("sales").cast("bigint").alias("n"),
+                 F.percentile(F.col(value).cast("double"), [lo, hi], F.col("sales")).alias("_q"))
             .select(F.col("res").cast("int").alias("res"), "cell", "n",
                     F.col("_q")[0].alias("p5"), F.col("_q")[1].alias("p95")))
 
@@ -165,3 +169,20 @@ def surface_values(trimmed: DataFrame, as_of: str | _dt.date, rate: float = 0.00
     """cell, property_type, price_m2 (weighted geometric mean), tx_count."""
     w = F.exp(F.lit(-rate) * F.datediff(as_of_date(as_of), F.col(date_col)))
     return weighted_geomean(trimmed.withColumn("_w", w), ["cell", "property_type"], value, "_w")
+
+
+#: Day that stored weights count from. A mean's weights may share any factor, so it need not be the as-of date.
+WEIGHT_DAY = _dt.date(2020, 1, 1)
+
+
+def sale_counts(indexed: DataFrame, rate: float = 0.00095, value: str = "price_m2", date_col: str = "transaction_date") -> DataFrame:
+    """res, cell, property_type, price, sales and their summed weight: all that bounds and values need."""
+    w = F.exp(F.lit(-rate) * F.datediff(as_of_date(WEIGHT_DAY), F.col(date_col)))
+    return indexed.groupBy("res", "cell", "property_type", value).agg(F.count(F.lit(1)).alias("sales"), F.sum(w).alias("weight"))
+
+
+def values_of_counts(counts: DataFrame, value: str = "price_m2") -> DataFrame:
+    """As ``surface_values``, from the rows of ``sale_counts``."""
+    return counts.groupBy("cell", "property_type").agg(
+        F.exp(F.try_divide(F.sum(F.col("weight") * F.log(value)), F.sum("weight"))).alias("price_m2"),
+        F.sum("sales").cast("bigint").alias("tx_count"))

@@ -76,9 +76,9 @@ def test_sales_added_twice_or_after_a_stop_count_once(spark, tmp_path):
         return sorted((r.cell, r.property_type, round(r.price_m2, 6), r.tx_count) for r in df.collect())
 
     class Stopping(TableStore):
-        """A store that fails when the located sales are to be written."""
+        """A store that fails when the counts of the new sales are to be written."""
         def write(self, df, name, partition_by=None):
-            if name == "located_sales":
+            if "/batch-" in name:
                 raise RuntimeError("stopped")
             return super().write(df, name, partition_by)
 
