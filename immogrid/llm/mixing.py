@@ -1,10 +1,12 @@
 """Interleaving of sources by target weight, with less than one block of deviation.
 
 Each source is cut into blocks of equal text length. A round holds as many blocks of each source
-as its weight asks for. Block i of the m blocks that a source has in a round of M slots may start
-at slot ``floor(i M / m)`` and must be placed before ``ceil((i + 1) M / m)``; taking the earliest
-deadline among the released blocks keeps every source within one block of its share at each slot
-(a proportionally fair, or Pfair, schedule). Rounds are independent, so they run in parallel.
+as its weight asks for, or those it has left. In an ideal mix all sources flow at once, each as
+fast as its weight, and when one runs out the others share its part by weight. If the ideal mix
+gives block i of a source between the times s and e, counted in blocks of all sources, the block
+may start at slot ``floor(s)`` and must be placed before ``ceil(e)``; taking the earliest deadline
+among the released blocks keeps every source within one block of the ideal mix at each slot (a
+proportionally fair, or Pfair, schedule). Rounds are independent, so they run in parallel.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import heapq
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,11 +26,28 @@ from .tables import documents_of
 SHARD_DOCUMENTS = 50_000
 
 
+def _windows(blocks: pd.DataFrame) -> tuple[list[int], list[int]]:
+    """First slot and deadline of each block of one round, from the ideal mix."""
+    sources = blocks.drop_duplicates("source")
+    ends = (sources["own"] / sources["weight"]).to_numpy()
+    order = np.argsort(ends, kind="stable")
+    ends, own, weights = ends[order], sources["own"].to_numpy()[order], sources["weight"].to_numpy()[order]
+    used_up = np.concatenate([[0], np.cumsum(own)])
+    flowing = weights.sum() - np.concatenate([[0], np.cumsum(weights)])
+    nth, weight = blocks["nth"].to_numpy(), blocks["weight"].to_numpy()
+
+    def given(n: np.ndarray) -> np.ndarray:
+        """``weight`` times the blocks of all sources given when a source has given ``n``."""
+        over = np.searchsorted(ends, n / weight)
+        return used_up[over] * weight + flowing[over] * n
+
+    return (given(nth) // weight).tolist(), (-(-given(nth + 1) // weight)).tolist()
+
+
 def _earliest_deadline_first(blocks: pd.DataFrame) -> pd.DataFrame:
     """Give each block of one round its slot."""
     size, waiting, slots = len(blocks), [], [0] * len(blocks)
-    release = (blocks["nth"] * size // blocks["own"]).tolist()
-    deadline = (-(-(blocks["nth"] + 1) * size // blocks["own"])).tolist()
+    release, deadline = _windows(blocks)
     source = blocks["source"].tolist()
     coming = sorted(range(size), key=lambda k: release[k], reverse=True)
     for slot in range(size):
@@ -48,12 +68,16 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     ``n ** temperature``. Every row is placed once: when a source has run out, the others share
     its slots by weight. Null is a source of its own, named the empty text. A text counts at
     least one character, and one longer than a block takes the time of the blocks it fills.
+    Blocks have ``block_chars`` characters, or fewer if the text would not fill ``slots`` of them,
+    so that weights also hold in a small corpus.
     """
     ensure_shipped(docs.sparkSession)
-    shards = math.ceil(docs.count() / SHARD_DOCUMENTS) or 1
+    size = F.greatest(F.length(F.coalesce(docs[text_col], F.lit(""))), F.lit(1)).cast("long")
+    count, chars = docs.agg(F.count("*"), F.sum(size)).first()
+    shards = math.ceil(count / SHARD_DOCUMENTS) or 1
+    block_chars = max(1, min(block_chars, (chars or 0) // slots))
     rows = docs.withColumn("_source", F.coalesce(docs[source_col].cast("string"), F.lit("")))
-    rows = rows.select(docs[id_col].alias("id"), F.col("_source").alias("source"),
-                       F.greatest(F.length(F.coalesce(docs[text_col], F.lit(""))), F.lit(1)).cast("long").alias("size")) \
+    rows = rows.select(docs[id_col].alias("id"), F.col("_source").alias("source"), size.alias("size")) \
         .withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
     sizes = rows.groupBy("source", "shard").agg(F.sum("size").alias("size"))
     before = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
@@ -76,6 +100,6 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
         .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")) \
         .withColumns({"round": F.expr("block div weight"), "nth": F.expr("block % weight")}) \
         .withColumn("own", F.least("weight", F.expr("blocks - round * weight")))
-    schedule = blocks.select("source", "block", "round", "nth", "own").groupBy("round") \
+    schedule = blocks.select("source", "block", "round", "nth", "own", "weight").groupBy("round") \
         .applyInPandas(_earliest_deadline_first, "source string, block long, round long, slot long")
     return placed.join(schedule, ["source", "block"]).select(F.col("id").alias(id_col), "source", "round", "slot", "at")

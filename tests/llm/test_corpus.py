@@ -76,6 +76,26 @@ def test_mix_keeps_to_weights(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_small_mix_keeps_to_weights(spark):
+    docs = spark.createDataFrame([(k, "abc"[k % 3], "x" * 500) for k in range(6000)], "doc_id long, source string, text string")
+    weights = {"a": 0.8, "b": 0.15, "c": 0.05}
+    placed = mix_sources(docs, weights=weights).orderBy("round", "slot", "at").collect()
+    assert sorted(r["doc_id"] for r in placed) == list(range(6000))
+    want, held = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0)
+    for r in placed:  # each has 2000 documents; those not used up share every place by weight
+        room = 1.0
+        while room > 1e-9:
+            left = {s: w for s, w in weights.items() if want[s] < 2000 - 1e-6}
+            if not left:
+                break
+            step = min(room, *((2000 - want[s]) * sum(left.values()) / w for s, w in left.items()))
+            for s, w in left.items():
+                want[s] += step * w / sum(left.values())
+            room -= step
+        held[r["source"]] += 1
+        assert all(abs(held[s] - want[s]) <= 12 for s in weights)  # a block has 6 documents
+
+
 def test_languages(spark):
     r = random.Random(1)
     known = {"en": ["the", "and", "with", "this", "that", "house"], "fr": ["les", "des", "être", "avec", "maison", "où"]}
