@@ -10,7 +10,7 @@ from immogrid.llm.line_dedup import drop_common_lines
 from immogrid.llm.mixing import mix_sources
 from immogrid.llm.near_dedup import near_duplicates
 from immogrid.llm.queries import TOXIC_FROM, toxicity_model
-from immogrid.llm.tables import read, stored
+from immogrid.llm.tables import numbered, read, stored
 from immogrid.llm.toxicity import toxicity
 
 
@@ -28,20 +28,28 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the least id, of each group of near copies (80 % of shingles in common)."""
-    return docs.join(near_duplicates(docs).where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document, that with the least id, of each group of near copies (80 % of shingles in common).
+
+    A document without an id is kept only if its whole group has none.
+    """
+    rows = numbered(docs)
+    groups = near_duplicates(rows, "_row").select("_row", "component_id").join(rows.select("_row", "doc_id"), "_row")
+    kept = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    return rows.join(kept.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def remove_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark in ``sf_dir``."""
-    leaks = find_leaks(docs, read(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    leaks = find_leaks(rows, read(spark, sf_dir, "benchmark"), "_row")
+    return rows.join(leaks.select("_row").distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents with their place in the mix of sources (round, slot, at), in that order."""
-    places = mix_sources(docs).select("doc_id", "round", "slot", "at")
-    return docs.join(places, "doc_id").orderBy("round", "slot", "at")
+    rows = numbered(docs)
+    places = mix_sources(rows, "_row").select("_row", "round", "slot", "at")
+    return rows.join(places, "_row").select(*docs.columns, "round", "slot", "at").orderBy("round", "slot", "at")
 
 
 STAGES = [

@@ -26,6 +26,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a number of each row's own, stored so that every read finds the same numbers.
+
+    Ids can be null or repeated, so a row that is looked up again needs a key that can't.
+    """
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def ascii_lower(text: Column) -> Column:
     """``A-Z`` in lower case, every other character as it is."""
     return F.translate(text, UPPER, LOWER)
