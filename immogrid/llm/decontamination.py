@@ -4,7 +4,7 @@ The CGK embedding walks over a window's words: each step writes the current word
 or moves on, as a random bit of that word says. Windows a few edits apart fall into step again,
 so their edit distance becomes a Hamming distance between walks. Hashes of a few sampled steps
 (bit-sampling LSH) then find windows of a document that look like a window of an item, and the
-edit distance between the whole item and that place decides.
+edit distance between the whole item and that place decides. Short items are found word for word.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..session_ship import ensure_shipped
 from .tables import documents_of
-from .words import BASE, hashed_words, mix
+from .words import BASE, Words, hashed_words, mix
 
 #: Independent walks, hashes taken from each, and steps sampled for a hash. These find at least 95 %
 #: of the items of which a fifth of the words differ, and 99 % of those with a tenth.
@@ -38,6 +38,7 @@ class Items(NamedTuple):
     widths: list[int]
     hashes: np.ndarray  # sorted, of all windows
     places: np.ndarray  # item and window start of each hash
+    short: dict[int, dict[int, list[int]]]  # by number of words and hash of them all, items too short for windows
 
 
 def _hashes(words: np.ndarray, widths: list[int]) -> Iterator[tuple[int, np.ndarray]]:
@@ -62,6 +63,15 @@ def _hashes(words: np.ndarray, widths: list[int]) -> Iterator[tuple[int, np.ndar
                 yield w, total
 
 
+def _runs(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` words that begin at each word, as long as there are so many."""
+    total = np.zeros(max(0, len(words) - size + 1), np.uint64)
+    for k in range(size):
+        total *= np.uint64(BASE)
+        total += words[k: k + len(total)]
+    return total
+
+
 def _prepare(texts: list[str], min_words: int) -> Items:
     """Cover each item with windows of its width, the last one ending with it."""
     words: list[np.ndarray] = []
@@ -77,7 +87,26 @@ def _prepare(texts: list[str], min_words: int) -> Items:
                 places.append(np.stack([np.full(len(starts), item), starts], axis=1))
     hashes, places = np.concatenate(hashes), np.concatenate(places)
     order = np.argsort(hashes, kind="stable")
-    return Items(words, sorted({w for w in width if w}), hashes[order], places[order])
+    short = defaultdict(lambda: defaultdict(list))
+    for item, (own, w) in enumerate(zip(words, width)):
+        if len(own) and not w:
+            short[len(own)][int(_runs(own, len(own))[0])].append(item)
+    return Items(words, sorted({w for w in width if w}), hashes[order], places[order], short)
+
+
+def _word_for_word(found: Words, short: dict[int, dict[int, list[int]]]) -> Iterator[tuple[int, int, int]]:
+    """Document, item and end of the first place of each short item in each document."""
+    for size, items in short.items():
+        known, runs = np.array(sorted(items), np.uint64), _runs(found.hashes, size)
+        which = np.minimum(np.searchsorted(known, runs), len(known) - 1)
+        starts = np.flatnonzero(known[which] == runs)
+        docs = np.searchsorted(found.offsets, starts, "right") - 1
+        inside = starts + size <= found.offsets[docs + 1]
+        starts, docs = starts[inside], docs[inside]
+        _, first = np.unique(docs * len(known) + which[starts], return_index=True)
+        for start, doc in zip(starts[first].tolist(), docs[first].tolist()):
+            for item in items[int(runs[start])]:
+                yield doc, item, start + size - int(found.offsets[doc])
 
 
 def edits_within(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -100,9 +129,10 @@ def _search(batches: Iterator[pa.RecordBatch], ids: list[str], texts: list[str],
     maybe[items.hashes >> np.uint64(64 - _FILTER_BITS)] = True
     for batch in batches:
         out = []
-        for found in hashed_words(batch.column(1)) if items.widths else ():
+        for found in hashed_words(batch.column(1)) if items.widths or items.short else ():
+            out += [(found.first + doc, ids[item], len(items.words[item]), 0, end) for doc, item, end in _word_for_word(found, items.short)]
             near = defaultdict(set)
-            for _, hashes in _hashes(found.hashes, items.widths):
+            for _, hashes in _hashes(found.hashes, items.widths) if items.widths else ():
                 at = np.flatnonzero(maybe.take((hashes >> np.uint64(64 - _FILTER_BITS)).view(np.int64)))
                 low, high = (np.searchsorted(items.hashes, hashes[at], side) for side in ("left", "right"))
                 hit = high > low
@@ -134,9 +164,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """One row per document and item it holds: id, item, n_words, edits, end (word at which the place ends).
 
     A place counts if at most ``max_edits`` of the item's words must be inserted, removed or
-    replaced, with ``A-Z`` lower-cased. Items under ``min_words`` words, null and empty ones are
-    found in any prose and are left out. A benchmark of over BLOCK_BYTES is searched for in
-    several passes, so what is sent to the tasks stays bounded.
+    replaced, with ``A-Z`` lower-cased. Items under ``min_words`` words count only word for word,
+    since close matches of them are found in any prose; a single common word is an item too. Null
+    and empty items are left out. A benchmark of over BLOCK_BYTES is searched for in several
+    passes, so what is sent to the tasks stays bounded.
     """
     ensure_shipped(docs.sparkSession)
     from pyspark.sql import types as T

@@ -111,6 +111,24 @@ def test_leaks(spark, edits, least):
     benchmark = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(items)] + [(90, None), (91, ""), (92, "clean")],
                                       "item_id long, text string")
     found = find_leaks(table(spark, texts), benchmark).collect()
+    assert [tuple(r) for r in found if r["item_id"] == 92] == [(2, 92, 1, 0, 1)]
+    found = [r for r in found if r["item_id"] != 92]
     assert all(r["doc_id"] == r["item_id"] + 3 and r["edits"] == edits for r in found)
     assert len(found) >= least
     assert find_leaks(table(spark, texts), benchmark.limit(0)).count() == 0
+
+
+def test_short_leaks(spark):
+    items = {1: "Who wrote it", 2: "who wrote it", 3: "it", 4: "what is the tallest hill here", 5: "one two three four five six seven", 6: " "}
+    texts = ["so who  WROTE\nit and who wrote it", "who wrote", "it is", "what is the tallest hill there", None,
+             "zero one two three four five six seven eight", "what is the tallest hill here"]
+    want = set()
+    for k, text in enumerate(texts):
+        own = lower(text).split()
+        for item, asked in items.items():
+            asked = lower(asked).split()
+            ends = [i + len(asked) for i in range(len(own)) if asked and own[i:i + len(asked)] == asked]
+            want |= {(k, item, len(asked), 0, end) for end in ends[:1]}
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = [tuple(r) for r in find_leaks(table(spark, texts).coalesce(1), benchmark).collect()]
+    assert len(found) == len(want) and set(found) == want
