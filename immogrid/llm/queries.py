@@ -15,6 +15,7 @@ from .language_id import identify_language, learn_profiles
 from .line_dedup import drop_common_lines
 from .mixing import mix_sources
 from .near_dedup import near_duplicates
+from .secrets import KINDS, find_secrets, learn_formats
 from .tables import read
 from .toxicity import Model, fit_toxicity, toxicity
 from .url_filter import Rule, judge_urls
@@ -105,3 +106,13 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     return chats.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
                         F.length("trained").cast("long").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"),
                         F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds secrets: those of the patterns, counted and as a digest, and all with those that look like them."""
+    docs = read(spark, folder, "documents")
+    found = find_secrets(docs, learn_formats(docs))
+    matched = F.filter("spans", lambda s: s["matched"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter(matched, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, KINDS), F.sha2(listed(matched), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
