@@ -49,14 +49,17 @@ def _turns(layout: dict[str, str | None]) -> Column:
         names = F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair])
         return F.transform(column, lambda t: F.struct(
             F.coalesce(F.try_element_at(names, F.lower(_text(t[role]))), _text(t[role])).alias("role"), _text(t[text]).alias("text")))
-    return F.array(*[F.struct(F.lit(role).alias("role"), _text(F.col(path)).alias("text")) for path, role in layout.items()])
+    said = F.array(*[F.struct(F.lit(role).alias("role"), _text(F.col(path)).alias("text")) for path, role in layout.items()])
+    return said if "input" not in layout else F.when(_text(F.col("input")) != "", said).otherwise(
+        _turns({path: role for path, role in layout.items() if path != "input"}))
 
 
 def canonical_turns(rows: DataFrame) -> Column:
     """``array<struct<role, text>>`` for each of ``rows``, chosen by the fingerprint of its filled fields.
 
     Rows of several layouts may share a table. Fields that no layout names are ignored. A row
-    that fits no layout gives null; a null text in a list of turns is the empty text.
+    that fits no layout gives null; a null text in a list of turns is the empty text. An instruction
+    with an empty input has no turn for it.
     """
     known = {path for layout in LAYOUTS for path in layout}
     here = sorted(known.intersection(_paths(rows.schema)))

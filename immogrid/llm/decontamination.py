@@ -4,7 +4,8 @@ The CGK embedding walks over a window's words: each step writes the current word
 or moves on, as a random bit of that word says. Windows a few edits apart fall into step again,
 so their edit distance becomes a Hamming distance between walks. Hashes of a few sampled steps
 (bit-sampling LSH) then find windows of a document that look like a window of an item, and the
-edit distance between the whole item and that place decides. Short items are found word for word.
+edit distance between the whole item and that place decides. Items too short for windows are cut
+into one piece more than they may have edits, so that one piece is always found word for word.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ class Items(NamedTuple):
     widths: list[int]
     hashes: np.ndarray  # sorted, of all windows
     places: np.ndarray  # item and window start of each hash
-    short: dict[int, dict[int, list[int]]]  # by number of words and hash of them all, items too short for windows
+    short: dict[int, dict[int, list[tuple[int, int]]]]  # by number of words and hash of a piece, short items and where in them it begins
 
 
 def _hashes(words: np.ndarray, widths: list[int]) -> Iterator[tuple[int, np.ndarray]]:
@@ -72,7 +73,7 @@ def _runs(words: np.ndarray, size: int) -> np.ndarray:
     return total
 
 
-def _prepare(texts: list[str], min_words: int) -> Items:
+def _prepare(texts: list[str], min_words: int, max_edits: float) -> Items:
     """Cover each item with windows of its width, the last one ending with it."""
     words: list[np.ndarray] = []
     for found in hashed_words(pa.array(texts, pa.large_string())):
@@ -90,23 +91,23 @@ def _prepare(texts: list[str], min_words: int) -> Items:
     short = defaultdict(lambda: defaultdict(list))
     for item, (own, w) in enumerate(zip(words, width)):
         if len(own) and not w:
-            short[len(own)][int(_runs(own, len(own))[0])].append(item)
+            cuts = np.linspace(0, len(own), int(max_edits * len(own)) + 2).astype(int).tolist()
+            for start, end in zip(cuts, cuts[1:]):
+                short[end - start][int(_runs(own[start:end], end - start)[0])].append((item, start))
     return Items(words, sorted({w for w in width if w}), hashes[order], places[order], short)
 
 
-def _word_for_word(found: Words, short: dict[int, dict[int, list[int]]]) -> Iterator[tuple[int, int, int]]:
-    """Document, item and end of the first place of each short item in each document."""
-    for size, items in short.items():
-        known, runs = np.array(sorted(items), np.uint64), _runs(found.hashes, size)
+def _word_for_word(found: Words, short: dict[int, dict[int, list[tuple[int, int]]]]) -> Iterator[tuple[int, int, int]]:
+    """Document, item, and where the item would begin, for each place that holds a piece of a short item."""
+    for size, pieces in short.items():
+        known, runs = np.array(sorted(pieces), np.uint64), _runs(found.hashes, size)
         which = np.minimum(np.searchsorted(known, runs), len(known) - 1)
         starts = np.flatnonzero(known[which] == runs)
         docs = np.searchsorted(found.offsets, starts, "right") - 1
         inside = starts + size <= found.offsets[docs + 1]
-        starts, docs = starts[inside], docs[inside]
-        _, first = np.unique(docs * len(known) + which[starts], return_index=True)
-        for start, doc in zip(starts[first].tolist(), docs[first].tolist()):
-            for item in items[int(runs[start])]:
-                yield doc, item, start + size - int(found.offsets[doc])
+        for start, doc in zip(starts[inside].tolist(), docs[inside].tolist()):
+            for item, before in pieces[int(runs[start])]:
+                yield doc, item, start - before
 
 
 def edits_within(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -124,14 +125,15 @@ def edits_within(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 
 def _search(batches: Iterator[pa.RecordBatch], ids: list[str], texts: list[str], max_edits: float, min_words: int,
             schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    items = _prepare(texts, min_words)
+    items = _prepare(texts, min_words, max_edits)
     maybe = np.zeros(1 << _FILTER_BITS, bool)
     maybe[items.hashes >> np.uint64(64 - _FILTER_BITS)] = True
     for batch in batches:
         out = []
         for found in hashed_words(batch.column(1)) if items.widths or items.short else ():
-            out += [(found.first + doc, ids[item], len(items.words[item]), 0, end) for doc, item, end in _word_for_word(found, items.short)]
             near = defaultdict(set)
+            for doc, item, start in _word_for_word(found, items.short):
+                near[doc, item].add(start)
             for _, hashes in _hashes(found.hashes, items.widths) if items.widths else ():
                 at = np.flatnonzero(maybe.take((hashes >> np.uint64(64 - _FILTER_BITS)).view(np.int64)))
                 low, high = (np.searchsorted(items.hashes, hashes[at], side) for side in ("left", "right"))
@@ -151,6 +153,8 @@ def _search(batches: Iterator[pa.RecordBatch], ids: list[str], texts: list[str],
                     edits, end = edits_within(own, text)
                     if edits <= allowed and (best is None or edits < best[0]):
                         best = edits, begin + end - int(found.offsets[doc])
+                    if best and not best[0]:
+                        break
                 if best:
                     out.append((found.first + doc, ids[item], len(own), *best))
         if out:
@@ -164,8 +168,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """One row per document and item it holds: id, item, n_words, edits, end (word at which the place ends).
 
     A place counts if at most ``max_edits`` of the item's words must be inserted, removed or
-    replaced, with ``A-Z`` lower-cased. Items under ``min_words`` words count only word for word,
-    since close matches of them are found in any prose; a single common word is an item too. Null
+    replaced, with ``A-Z`` lower-cased; with the usual fifth, an item of under five words counts only
+    word for word. A single common word is an item too. Items from ``min_words`` words on are found
+    by windows, shorter ones by their pieces. Null
     and empty items are left out. A benchmark of over BLOCK_BYTES is searched for in several
     passes, so what is sent to the tasks stays bounded.
     """

@@ -7,7 +7,7 @@ the first row met. Only DataFrame functions run here.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .tables import ascii_lower, documents_of, stored
@@ -34,8 +34,8 @@ def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         .select("id", "check", "at", line_key(F.col("line")).alias("key")).where(F.length("key") >= min_chars)
     lines = stored(lines.select("id", "check", "at", F.xxhash64("key").alias("h1"),
                                 F.xxhash64(F.lit(1), "key").alias("h2")), "lines")
-    firsts = lines.repartitionByRange("h1", "h2", "id", "check").sortWithinPartitions("h1", "h2", "id", "check", "at") \
-        .groupBy("h1", "h2", "id", "check").agg(F.first("at").alias("at"))
+    in_document = Window.partitionBy("h1", "h2", "id", "check").orderBy("at")
+    firsts = lines.repartitionByRange("h1", "h2", "id", "check").withColumn("nth", F.row_number().over(in_document)).where("nth = 1")
     common = firsts.groupBy("h1", "h2").count().where(F.col("count") >= min_documents)
     dropped = lines.join(common, ["h1", "h2"], "left_semi")
     words = dropped.groupBy("id", "check", F.expr("at div 64").cast("int").alias("word")) \

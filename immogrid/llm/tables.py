@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
@@ -27,11 +28,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_row``, a number of each row's own, stored so that every read finds the same numbers.
+    """``docs`` with ``_row``, a number of each row's own that every read finds again.
 
-    Ids can be null or repeated, so a row that is looked up again needs a key that can't.
+    Ids can be null or repeated, so a row that is looked up again needs a key that can't. Rows of
+    a stored table are numbered by their file and their place in it. The list of files is
+    broadcast; the driver holds it for any read anyway. Other rows are stored first.
     """
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    try:
+        rows = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    except AnalysisException:  # not as read from files
+        return numbered(stored(docs, "rows"))
+    files = rows.select("_file").distinct().select("_file", (F.row_number().over(Window.orderBy("_file")) - 1).cast("long").alias("_number"))
+    return rows.join(F.broadcast(files), "_file") \
+        .select(*docs.columns, F.shiftleft("_number", 36).bitwiseOR(F.col("_place")).alias("_row"))
 
 
 def ascii_lower(text: Column) -> Column:

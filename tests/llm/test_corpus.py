@@ -7,12 +7,13 @@ import hashlib
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from immogrid.llm import warc
 from immogrid.llm.chat import canonical_turns, format_chat, read_chat, trained_text
 from immogrid.llm.language_id import identify_language, learn_profiles
-from immogrid.llm.mixing import mix_sources
+from immogrid.llm.mixing import earliest_deadline_first, mix_sources
 from immogrid.llm.toxicity import fit_toxicity, toxicity
 from immogrid.llm.url_filter import Rule, judge_urls
 
@@ -52,11 +53,11 @@ def test_chats_read_back(spark):
 def test_chat_layouts(spark):
     rows = spark.createDataFrame([
         (None, "q", "a", None, None, None), (None, None, None, "do", "this", "done"), (None, None, None, "do", None, "done"),
-        ([("human", "hi"), ("gpt", None)], None, None, None, None, None), (None, "q", None, None, None, None)],
+        ([("human", "hi"), ("gpt", None)], None, None, None, None, None), (None, "q", None, None, None, None), (None, None, None, "do", "", "done")],
         "conversations array<struct<from:string,value:string>>, prompt string, response string, instruction string, input string, output string")
     got = [r[0] and [tuple(t) for t in r[0]] for r in rows.select(canonical_turns(rows)).collect()]
     assert got == [[("user", "q"), ("assistant", "a")], [("user", "do"), ("user", "this"), ("assistant", "done")],
-                   [("user", "do"), ("assistant", "done")], [("user", "hi"), ("assistant", "")], None]
+                   [("user", "do"), ("assistant", "done")], [("user", "hi"), ("assistant", "")], None, [("user", "do"), ("assistant", "done")]]
 
 
 def test_mix_keeps_to_weights(spark):
@@ -65,21 +66,29 @@ def test_mix_keeps_to_weights(spark):
     weights = {"a": 0.5, "b": 0.3, "c": 0.2}
     placed = mix_sources(docs, weights=weights, slots=10, block_chars=500).collect()
     assert sorted(r["doc_id"] for r in placed) == list(range(3002))
-    slots = {}
-    for r in placed:
-        slots[r["round"], r["slot"]] = r["source"]
-    full = [s for (_, _), s in sorted(x for x in slots.items() if 1 <= x[0][0] <= 20)]
-    assert len(full) == 200
+    slots = {r["slot"]: r["source"] for r in placed}
+    full = [slots[k] for k in range(200)]
     for n in range(1, len(full) + 1):
         for source, weight in weights.items():
             assert abs(full[:n].count(source) - weight * n) < 1
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("weights", [[0.6663, 0.3337], [0.66, 0.3398, 0.0002], [1.0]])
+def test_long_mix_stays_within_a_block(weights):
+    blocks, held = [int(50_000 * w) for w in weights], [0] * len(weights)
+    for slot, (source, block) in enumerate(earliest_deadline_first(blocks, weights), 1):
+        assert block == held[source]
+        held[source] += 1
+        if slot < 0.999 * sum(blocks):
+            assert all(abs(n - slot * w) < 1 + 1e-6 for n, w in zip(held, weights))
+    assert held == blocks
+
+
 def test_small_mix_keeps_to_weights(spark):
     docs = spark.createDataFrame([(k, "abc"[k % 3], "x" * 500) for k in range(6000)], "doc_id long, source string, text string")
     weights = {"a": 0.8, "b": 0.15, "c": 0.05}
-    placed = mix_sources(docs, weights=weights).orderBy("round", "slot", "at").collect()
+    placed = mix_sources(docs, weights=weights).orderBy("slot", "at").collect()
     assert sorted(r["doc_id"] for r in placed) == list(range(6000))
     want, held = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0)
     for r in placed:  # each has 2000 documents; those not used up share every place by weight

@@ -122,13 +122,27 @@ def test_short_leaks(spark):
     items = {1: "Who wrote it", 2: "who wrote it", 3: "it", 4: "what is the tallest hill here", 5: "one two three four five six seven", 6: " "}
     texts = ["so who  WROTE\nit and who wrote it", "who wrote", "it is", "what is the tallest hill there", None,
              "zero one two three four five six seven eight", "what is the tallest hill here"]
+    texts += ["one two odd three four five six seven", "one two four five six seven", "one two three four 5 six seven", "one two 3 four 5 six seven",
+              "what is the tallest hill\nhere"]
+
+    def edits(asked, own):
+        """Least edits between ``asked`` and any part of ``own``."""
+        row = [0] * (len(own) + 1)
+        for n, word in enumerate(asked, 1):
+            new = [n]
+            for k, other in enumerate(own):
+                new.append(min(row[k] + (word != other), row[k + 1] + 1, new[k] + 1))
+            row = new
+        return min(row)
+
     want = set()
     for k, text in enumerate(texts):
-        own = lower(text).split()
         for item, asked in items.items():
             asked = lower(asked).split()
-            ends = [i + len(asked) for i in range(len(own)) if asked and own[i:i + len(asked)] == asked]
-            want |= {(k, item, len(asked), 0, end) for end in ends[:1]}
+            least = edits(asked, lower(text).split())
+            if asked and least <= len(asked) // 5:
+                want.add((k, item, len(asked), least))
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
-    found = [tuple(r) for r in find_leaks(table(spark, texts).coalesce(1), benchmark).collect()]
+    found = [tuple(r)[:4] for r in find_leaks(table(spark, texts).coalesce(1), benchmark).collect()]
     assert len(found) == len(want) and set(found) == want
+    assert (3, 4, 6, 1) in want

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -66,4 +67,25 @@ def test_mix_of_rows(spark, folder):
     rows = [(None, prose(4001)), (None, prose(4002)), (7, prose(4003)), (7, prose(4003)), (7, prose(4004)), (8, None)]
     mixed = corpus_pipeline.mix(spark, table(spark, rows), folder)
     assert held(mixed) == Counter(rows)
-    assert mixed.select("round", "slot", "at").distinct().count() == len(rows)
+    assert mixed.select("slot", "at").distinct().count() == len(rows)
+
+
+@pytest.mark.parametrize("stage", [s for _, s in corpus_pipeline.STAGES])
+def test_stages_of_no_rows(spark, folder, stage):
+    assert stage(spark, table(spark, []), folder).count() == 0
+
+
+def test_whole_pipeline(spark, folder, tmp_path):
+    clean = [(k, prose(5000 + k) + f"\nline {k}") for k in range(40)]
+    copies = [(100 + k, t + " more") for k, t in clean[:10]]
+    bad = [(200, prose(6000) + " zonk zonk"), (201, prose(6001) + " " + prose(7000, 20))]
+    table(spark, [(k, t + "\nshared line") for k, t in clean + copies + bad]).repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    for name in ("labels", "benchmark"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    known = spark.read.parquet(f"{folder}/documents.parquet").withColumns({"doc_id": F.col("doc_id") + 1000})
+    known.write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").withColumns({"doc_id": F.col("doc_id") + 1000})
+    labels.write.mode("overwrite").parquet(f"{tmp_path}/labels.parquet")
+    got = corpus_pipeline.run(spark, str(tmp_path))
+    assert held(got.where("doc_id < 1000")) == Counter(clean)
+    assert got.where("doc_id >= 1000").count() == 480
