@@ -46,10 +46,10 @@ def remove_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with their place in the mix of sources (round, slot, at), in that order."""
+    """All documents with their place in the mix of sources (slot, at), in that order."""
     rows = numbered(docs)
-    places = mix_sources(rows, "_row").select("_row", "round", "slot", "at")
-    return rows.join(places, "_row").select(*docs.columns, "round", "slot", "at").orderBy("round", "slot", "at")
+    places = mix_sources(rows, "_row").select("_row", "slot", "at")
+    return rows.join(places, "_row").select(*docs.columns, "slot", "at").orderBy("slot", "at")
 
 
 STAGES = [
