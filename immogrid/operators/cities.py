@@ -1,7 +1,7 @@
 """Places, the largest cities and the prices around them.
 
-The country is one row and the top-city list is ten rows by definition, so
-both are broadcast; every large table (places, parcels, sales) is streamed
+The country's box is one row and the top-city list is ten rows by definition,
+so both are broadcast; every large table (places, parcels, sales) is streamed
 past them. The bounding-box tests are written as plain comparisons so they
 reach the Parquet scan when the box is a literal.
 """
@@ -13,12 +13,15 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.cutting import bin_of, cut_to_bins
 from ..functions.geometry import all_points, envelope, point_strictly_inside
 from ..functions.projection import lambert93_to_lonlat, lonlat_to_lambert93, point_struct
 
 PLACE_COLUMNS = ["id", "name", "population", "country", "subtype", "class"]
 #: The top list is bounded by construction, so broadcasting it is safe.
 TOP_K = 10
+#: Side of the squares by which places meet the country's outline.
+BIN_DEGREES = 0.5
 
 
 def country_box(country: DataFrame, geom: str = "geom") -> DataFrame:
@@ -45,20 +48,13 @@ def places_in_box(places: DataFrame, box: DataFrame) -> DataFrame:
 def places_inside(places_with_point: DataFrame, country: DataFrame, geom: str = "geom") -> DataFrame:
     """Places whose point (columns lon, lat) lies strictly inside some country row.
 
-    The outlines become one row, so each place is tested where it lies and no join follows;
-    filters on the places are applied before the test.
+    The outlines are cut along square bins, so a place is tested only against the edges near it.
     """
-    outline = country.agg(F.flatten(F.collect_list(geom)).alias("_cgeom"))
-    c = F.broadcast(with_box(outline, "_cgeom"))
-    cond = ((F.col("lon") >= F.col("_xmin")) & (F.col("lon") <= F.col("_xmax"))
-            & (F.col("lat") >= F.col("_ymin")) & (F.col("lat") <= F.col("_ymax")))
-    return places_with_point.join(c, cond).where(point_strictly_inside(F.col("_cgeom"), F.col("lon"), F.col("lat"))) \
-        .select(*places_with_point.columns)
-
-
-def with_box(df: DataFrame, geom: str) -> DataFrame:
-    env = envelope(F.col(geom))
-    return df.select("*", *[c.alias("_" + k) for k, c in env.items()])
+    bins = cut_to_bins(country.select(geom), geom, BIN_DEGREES)
+    places = places_with_point.select("*", *bin_of("lon", "lat", BIN_DEGREES)).alias("p")
+    inside = point_strictly_inside(F.array("rings"), F.col("lon"), F.col("lat"))
+    same = (F.col("p.column") == F.col("b.column")) & (F.col("p.row") == F.col("b.row"))
+    return places.join(bins.alias("b"), same & inside, "left_semi").select(*places_with_point.columns)
 
 
 def top_cities(candidates: DataFrame, k: int = TOP_K, country_code: str = "FR") -> DataFrame:

@@ -12,11 +12,10 @@ levels are exploded to (area, cell) rows at once, joined once with the
 surface and reduced once. The resolution is a column, so levels with
 different resolutions share one plan.
 
-Scale note: a candidate row carries its ring. An outline with many vertices
-covering many cells copies those vertices once per candidate cell; the
-candidate list is the bounding box's lattice range, so this is proportional to
-(cells in the box) x (vertices), which stays small for the resolutions used
-per level (about 10 to 100 cells per area).
+Parts are first cut into square blocks a few hexagons wide. A candidate row
+carries only the piece of the outline that lies in its block, and a hexagon on
+the border of blocks adds up its shares of each, so an outline of any length
+costs each of its cells a few vertices.
 """
 
 from __future__ import annotations
@@ -27,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import grid
+from ..functions.cutting import cut_to_squares
 from ..functions.geometry import clip_open_halfplane, close_ring, envelope, ring_signed_area
 from ..functions.projection import map_ring
 from ..operators.shapes import usable_parts
@@ -34,6 +34,8 @@ from .surface import ancestor_chain
 
 PROPERTY_TYPES = ("Maison", "Appartement")
 MIN_SHARE = 1e-9
+#: Width of the blocks that outlines are cut into, in hexagons.
+BLOCK_CELLS = 4
 
 
 def area_parts(areas: DataFrame, key: str = "id", geom: str = "geom", res: str = "res",
@@ -43,6 +45,11 @@ def area_parts(areas: DataFrame, key: str = "id", geom: str = "geom", res: str =
     return parts.join(areas.select(key, res).distinct(), key).select(key, res, "part", "rings")
 
 
+def block_pieces(parts: DataFrame, res: str = "res") -> DataFrame:
+    """``parts`` cut into square blocks: the same columns, with the rings of each block's piece."""
+    return cut_to_squares(parts, "rings", grid.spacing_col(F.col(res)) * BLOCK_CELLS).select(parts.columns)
+
+
 def candidate_cells(parts: DataFrame, res: str = "res") -> DataFrame:
     """Adds ``cell``: every cell whose hexagon can meet the part's bounding box."""
     env = envelope(F.array(F.col("rings")))
@@ -82,6 +89,16 @@ def candidate_cells(parts: DataFrame, res: str = "res") -> DataFrame:
     return near.select(*parts.columns, grid.encode_cell(F.col(res), F.col("_ci"), F.col("_cj")).alias("cell"))
 
 
+def _near(pairs: DataFrame) -> DataFrame:
+    """Only the pairs of a piece and a cell that can overlap, by the piece's box."""
+    res = grid.cell_res(F.col("cell"))
+    x, y = grid.cell_centre(res, grid.cell_i(F.col("cell")).cast("double"), grid.cell_j(F.col("cell")).cast("double"))
+    box = F.struct(*[v.alias("_" + k) for k, v in envelope(F.array("rings")).items()], x.alias("_x"), y.alias("_y"),
+                   (grid.spacing_col(res) / math.sqrt(3)).alias("_radius"))
+    boxed = pairs.select("*", F.inline(F.array(box)))
+    return boxed.where("_xmin <= _x + _radius AND _xmax >= _x - _radius AND _ymin <= _y + _radius AND _ymax >= _y - _radius").select(pairs.columns)
+
+
 def clipped_areas(pairs: DataFrame, key: str = "id") -> DataFrame:
     """(key, cell, area): planar area of the part rings ∩ the cell's hexagon, summed over parts.
 
@@ -105,8 +122,7 @@ def clipped_areas(pairs: DataFrame, key: str = "id") -> DataFrame:
 
 def overlap_shares(parts: DataFrame, key: str = "id", res: str = "res") -> DataFrame:
     """key, res, cell, share for every hexagon sharing positive area with the area's parts."""
-    cand = candidate_cells(parts, res)
-    areas = clipped_areas(cand, key)
+    areas = clipped_areas(candidate_cells(block_pieces(parts, res), res), key)
     share = F.col("area") / grid.area_col(grid.cell_res(F.col("cell")))
     return (areas.select(key, grid.cell_res(F.col("cell")).alias(res), "cell", share.alias("share"))
             .where(~F.isnan("share") & (F.col("share") > 0)))
@@ -146,7 +162,7 @@ def fallback_cell_values(parts: DataFrame, weights: DataFrame, cell_values: Data
                                F.col("_n.price_m2").alias("price_m2"),
                                F.col("_n.tx_count").alias("tx_count")).distinct()
     anc_pairs = ancestors.select(key, "cell").distinct()
-    anc_areas = clipped_areas(parts.join(anc_pairs, key), key)
+    anc_areas = clipped_areas(_near(block_pieces(parts).join(anc_pairs, key)), key)
     anc_share = anc_areas.select(key, "cell", (F.col("area") / grid.area_col(grid.cell_res(F.col("cell"))))
                                  .alias("share"))
     # an ancestor's hexagon may miss the area that its descendant touches: it enters with share 0

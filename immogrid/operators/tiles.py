@@ -1,8 +1,7 @@
 """Map tiles and presentation: zoom bands, tile keys, clipped tile contents, colours, labels.
 
-Areas are drawn in one band of zooms per level. A feature is assigned to the
-Web Mercator tiles its bounding box touches, clipped to each tile (the same
-half-plane clipping as the hexagon overlaps), quantised to the tile extent and
+Areas are drawn in one band of zooms per level. A feature is cut along the Web
+Mercator tiles of each zoom by halving, quantised to the tile extent and
 grouped per (z, x, y). Features per tile are bounded by the zoom bands: the
 coarse levels that cover the map at low zooms have few, large areas, and the
 fine levels only appear at zooms whose tiles are a few kilometres wide.
@@ -15,9 +14,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.geometry import clip_open_halfplane, close_ring, envelope, point_strictly_inside
+from ..functions.cutting import bin_of, cut_to_bins, cut_to_squares
+from ..functions.geometry import envelope, point_strictly_inside
 from ..functions.polygons import repair, simplify
-from ..functions.projection import MERCATOR_R, map_points, map_ring, reproject
+from ..functions.projection import MERCATOR_R, reproject
 from ..session import shared_dir
 from .cleaning import assign_row_ids
 
@@ -109,68 +109,38 @@ def zoom_layers(layers: DataFrame, zmax: int = MAX_ZOOM, factor: float = 2.0) ->
                         "price_estimate", "price_estimate_appartement", "z", "geom", "valid", "properties")
 
 
-def _tile_bounds(z: Column, x: Column, y: Column):
-    size = F.lit(2 * WORLD) / F.pow(F.lit(2.0), z.cast("double"))
-    xmin = F.lit(-WORLD) + x * size
-    ymax = F.lit(WORLD) - y * size
-    return xmin, ymax, size
-
-
 def clip_to_tiles(features: DataFrame, extent: int = EXTENT) -> DataFrame:
-    """One row per (feature, tile) with the feature's rings clipped to the tile and quantised.
+    """One row per part of a feature and tile, with the part's rings clipped to the tile and quantised.
 
-    ``features`` are Web Mercator rows with lon/lat tile keys (x, y) already
-    attached. Rings are clipped against the tile's four edges relative to its
-    centre, then scaled to ``extent`` units with y pointing down.
+    ``features`` are in Web Mercator. The tiles of a zoom are a grid of squares along which each
+    part is cut by halving, so a tile is cut from its parent's piece and never from the whole
+    outline. Coordinates are then scaled to ``extent`` units with y pointing down.
     """
-    rows = features.select("*", F.posexplode("geom").alias("_part_no", "_part")) \
-        .select("*", F.posexplode("_part").alias("_ring_no", "_ring"))
-    xmin, ymax, size = _tile_bounds(F.col("z"), F.col("x"), F.col("y"))
-    rows = rows.withColumn("_tx", xmin).withColumn("_ty", ymax).withColumn("_ts", size)
-    rows = rows.withColumn("_r", map_ring(F.col("_ring"), lambda px, py: (px - F.col("_tx") - F.col("_ts") / 2,
-                                                                           py - F.col("_ty") + F.col("_ts") / 2)))
-    half = F.col("_ts") / 2
-    for nx, ny in ((1.0, 0.0), (-1.0, 0.0), (0.0, 1.0), (0.0, -1.0)):
-        rows = rows.withColumn("_r", close_ring(clip_open_halfplane(F.col("_r"), nx, ny, half)))
-    # empty rings are dropped after the first aggregation: a row filter here would be pushed
-    # below the clipping projections and inline them into one another
-    scale = F.lit(float(extent)) / F.col("_ts")
-    quant = F.transform(F.col("_r"), lambda p: F.struct(
-        F.floor((p["x"] + half) * scale + 0.5).cast("int").alias("x"),
-        F.floor((half - p["y"]) * scale + 0.5).cast("int").alias("y")))
-    return rows.select("z", "x", "y", "layer_index", "properties", "_part_no", "_ring_no", quant.alias("ring"))
+    tiles = F.pow(F.lit(2.0), F.col("z").cast("double"))
+    parts = features.select("z", "layer_index", "properties", (F.lit(2 * WORLD) / tiles).alias("_size"), F.posexplode("geom").alias("_part_no", "_part"))
+    cut = cut_to_squares(parts, "_part", F.col("_size"), -WORLD, -WORLD) \
+        .where((F.least("column", "row") >= 0) & (F.greatest("column", "row") < F.pow(F.lit(2.0), F.col("z").cast("double"))))
+    left, top, scale = F.lit(-WORLD) + F.col("column") * F.col("_size"), F.lit(-WORLD) + (F.col("row") + 1) * F.col("_size"), F.lit(float(extent)) / F.col("_size")
+    quantised = F.transform("rings", lambda ring: F.transform(ring, lambda p: F.struct(
+        F.floor((p["x"] - left) * scale + 0.5).cast("int").alias("x"), F.floor((top - p["y"]) * scale + 0.5).cast("int").alias("y"))))
+    return cut.select("z", F.col("column").cast("int").alias("x"), (tiles - 1 - F.col("row")).cast("int").alias("y"), "layer_index", "properties",
+                      "_part_no", quantised.alias("rings"))
 
 
 def tile_pyramid(zoom_layer: DataFrame, extent: int = EXTENT) -> DataFrame:
     """z, x, y, n_features, features: the clipped, quantised features of each tile.
 
-    Rings are regrouped into features (one aggregation by feature and tile),
-    then features into tiles; both are hash aggregations on their keys.
+    Parts are regrouped into features, then features into tiles; both are hash aggregations on
+    their keys.
     """
-    keyed = tile_index(zoom_layer.withColumn("_llgeom", _mercator_to_lonlat(F.col("geom"))), "_llgeom")
-    clipped = clip_to_tiles(keyed.drop("_llgeom"), extent)
-    feats = (clipped.groupBy("z", "x", "y", "layer_index", "properties", "_part_no")
-             .agg(F.array_sort(F.collect_list(F.struct("_ring_no", "ring"))).alias("_rings"))
-             .withColumn("_rings", F.filter("_rings", lambda r: F.size(r["ring"]) >= 4))
-             .where(F.size("_rings") > 0)
-             .where(F.get(F.col("_rings"), 0)["_ring_no"] == 0)
-             .withColumn("rings", F.transform("_rings", lambda r: r["ring"]))
-             .groupBy("z", "x", "y", "layer_index", "properties")
-             .agg(F.array_sort(F.collect_list(F.struct("_part_no", "rings"))).alias("_parts")))
-    feats = feats.withColumn("geometry", F.transform("_parts", lambda p: p["rings"]))
+    feats = (clip_to_tiles(zoom_layer, extent).groupBy("z", "x", "y", "layer_index", "properties")
+             .agg(F.array_sort(F.collect_list(F.struct("_part_no", "rings"))).alias("_parts"))
+             .withColumn("geometry", F.transform("_parts", lambda p: p["rings"])))
     return (feats.groupBy("z", "x", "y")
             .agg(F.count(F.lit(1)).alias("n_features"),
                  F.collect_list(F.struct("layer_index", "properties", "geometry")).alias("features")))
 
 
-def _mercator_to_lonlat(geom: Column) -> Column:
-    def inv(x, y):
-        lon = F.degrees(x / F.lit(MERCATOR_R))
-        lat = F.degrees(2 * F.atan(F.exp(y / F.lit(MERCATOR_R))) - F.lit(math.pi / 2))
-        return lon, lat
-    return map_points(geom, inv)
-
-
 def _ramp(price: Column, channel: int) -> Column:
     p = F.coalesce(price, F.lit(0.0))
     expr = F.lit(float(RAMP[-1][1][channel]))
@@ -209,27 +179,16 @@ def lookup_prices(points: DataFrame, layers: DataFrame, zoom: int, bin_deg: floa
                   bands: dict | None = None) -> DataFrame:
     """For each point (point_id, lon, lat), the priced area drawn at ``zoom`` that holds it.
 
-    Areas of the level drawn at that zoom are exploded to square bins of
-    ``bin_deg`` degrees over their bounding box and points fall in exactly one
-    bin, so the spatial join is an equi-join on the bin followed by the exact
-    point-in-polygon test; ties go to the smallest area id.
+    Areas of the level drawn at that zoom are cut along square bins of ``bin_deg`` degrees, and
+    points fall in exactly one bin, so the spatial join is an equi-join on the bin followed by the
+    exact point-in-polygon test against the edges in that bin; ties go to the smallest area id.
     """
     bands = bands or ZOOM_BANDS
     levels = [lvl for lvl, (lo, hi) in bands.items() if lo <= zoom <= hi]
-    areas = layers.where(F.col("level").isin(*levels))
-    env = envelope(F.col("geom"))
-    binned = areas.select("level", "id", "name", "price_estimate", "price_estimate_appartement", "geom",
-                          F.floor(env["xmin"] / bin_deg).cast("long").alias("_bx0"),
-                          F.floor(env["xmax"] / bin_deg).cast("long").alias("_bx1"),
-                          F.floor(env["ymin"] / bin_deg).cast("long").alias("_by0"),
-                          F.floor(env["ymax"] / bin_deg).cast("long").alias("_by1"))
-    binned = binned.where(F.col("_bx0").isNotNull()) \
-        .withColumn("_bx", F.explode(F.sequence("_bx0", "_bx1"))) \
-        .withColumn("_by", F.explode(F.sequence("_by0", "_by1")))
-    pts = points.select("point_id", "lon", "lat", F.floor(F.col("lon") / bin_deg).cast("long").alias("_bx"),
-                        F.floor(F.col("lat") / bin_deg).cast("long").alias("_by"))
-    pairs = pts.join(binned, ["_bx", "_by"])
-    hits = pairs.where(point_strictly_inside(F.col("geom"), F.col("lon"), F.col("lat")))
+    binned = cut_to_bins(layers.where(F.col("level").isin(*levels))
+                         .select("level", "id", "name", "price_estimate", "price_estimate_appartement", "geom"), "geom", bin_deg)
+    pairs = points.select("point_id", "lon", "lat", *bin_of("lon", "lat", bin_deg)).join(binned, ["column", "row"])
+    hits = pairs.where(point_strictly_inside(F.array("rings"), F.col("lon"), F.col("lat")))
     best = hits.groupBy("point_id", "lon", "lat").agg(
         F.min_by(F.struct("level", "id", "name", "price_estimate", "price_estimate_appartement"), F.col("id"))
         .alias("_a"))

@@ -10,7 +10,8 @@ from ..functions.wkb import decode_wkb
 from ..operators import areas as area_ops
 from ..operators import shapes
 from ..sources import tables
-from ..sources.geojson import scan_geojson_column
+from ..sources.geojson import read_geojson_features, scan_geojson_column
+from ..sources.geopackage import read_geopackage
 from ..store import TableStore
 
 AREA_LEVELS = ("country", "region", "department", "commune", "postcode", "section")
@@ -27,9 +28,25 @@ def measure_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shapes.measure_lonlat_areas(scan_geojson(spark, tables_dir)).select("level", "code", "area_m2")
 
 
-def areas_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The six-level area table in longitude/latitude: level, id, name, geom (not stored)."""
-    bounds = scan_geojson(spark, tables_dir)
+def read_boundary_files(spark: SparkSession, country: str, regions: str, departments: str, postcodes: str,
+                        postcode_layer: str = "postcodes") -> DataFrame:
+    """Boundaries as published: three GeoJSON files and a GeoPackage of postcodes. Columns level, code, nom, geom."""
+    files = {"country": country, "region": regions, "department": departments}
+    layer = read_geopackage(spark, postcodes, postcode_layer)
+    out = layer.select(F.lit("postcode").alias("level"), F.col("code_postal").alias("code"), F.col("nom_de_la_commune").alias("nom"),
+                       F.col("geometry").alias("geom")).where(F.col("geom").isNotNull())
+    for level, path in files.items():
+        out = out.unionByName(read_geojson_features(spark, path, "code:string,nom:string")
+                              .select(F.lit(level).alias("level"), "code", "nom", "geom"))
+    return out
+
+
+def areas_frame(spark: SparkSession, tables_dir: str, boundaries: DataFrame | None = None) -> DataFrame:
+    """The six-level area table in longitude/latitude: level, id, name, geom (not stored).
+
+    ``boundaries`` (level, code, nom, geom) stand in for the boundary table, if given.
+    """
+    bounds = scan_geojson(spark, tables_dir) if boundaries is None else boundaries
     country = bounds.where(F.col("level") == "country").select(
         F.lit("country").alias("level"), F.lit("1").alias("id"), F.lit("France").alias("name"), "geom").cache()
     regions = area_ops.semi_join_intersects(
@@ -47,8 +64,8 @@ def areas_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return country.unionByName(regions).unionByName(postcodes).unionByName(cad)
 
 
-def load_areas(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+def load_areas(spark: SparkSession, tables_dir: str, store: TableStore | None = None, boundaries: DataFrame | None = None) -> DataFrame:
     """Store the area table, one folder per level, and return it."""
     store = store or TableStore(spark)
-    return store.replace(areas_frame(spark, tables_dir), "areas", partition_by=["level"]) \
+    return store.replace(areas_frame(spark, tables_dir, boundaries), "areas", partition_by=["level"]) \
         .select("level", "id", "name", "geom")

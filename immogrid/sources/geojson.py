@@ -39,9 +39,13 @@ def scan_geojson_column(df: DataFrame, col: str = "geometry") -> DataFrame:
     return parsed.where(F.col("geom").isNotNull() & F.col("kind").isin("Polygon", "MultiPolygon"))
 
 
-def read_geojson_features(spark: SparkSession, path: str) -> DataFrame:
-    """A GeoJSON FeatureCollection file: one row per feature, properties as columns, plus geom."""
-    raw = spark.read.option("multiLine", "true").json(path)
-    feats = raw.select(F.explode("features").alias("f"))
-    props = feats.select("f.properties.*", F.to_json("f.geometry").alias("_geometry_text"))
-    return scan_geojson_column(props, "_geometry_text").drop("_geometry_text")
+def read_geojson_features(spark: SparkSession, path: str, properties: str) -> DataFrame:
+    """The features of GeoJSON FeatureCollection files: the named properties (a DDL list), kind and geom.
+
+    Types are declared, never inferred: a file may mix Polygons and MultiPolygons, and codes keep
+    their leading zeros. Features without a readable polygon are left out, repeated ones stay.
+    Each file is read by one task.
+    """
+    schema = f"features array<struct<properties:struct<{properties}>,geometry:string>>"
+    features = spark.read.schema(schema).option("multiLine", "true").json(path).select(F.inline("features"))
+    return scan_geojson_column(features.select("properties.*", "geometry")).drop("geometry")
