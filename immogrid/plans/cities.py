@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,11 +74,11 @@ def format_report(rows, columns) -> str:
     return header + ("\n" + body if body else "")
 
 
-def city_report(spark: SparkSession, tables_dir: str, show: bool = True) -> DataFrame:
-    """Median price per m² of last year's sales within 5 km of each of the ten largest cities."""
+def city_report(spark: SparkSession, tables_dir: str, show: bool = True, as_of: dt.date = AS_OF) -> DataFrame:
+    """Median price per m² of the sales in the year before ``as_of`` within 5 km of each of the ten largest cities."""
     cities = top_cities(spark, tables_dir).cache()
     members = city_ops.parcels_within(_parcel_geoms(spark, tables_dir), cities)
-    tx = recent_sales(clean_sales(tables.mutations(spark, tables_dir)), AS_OF, 365)
+    tx = recent_sales(clean_sales(tables.mutations(spark, tables_dir)), as_of, 365)
     recent = tx.select("parcel_id", "price_m2", "property_type")
     report = city_ops.city_report(recent, members, cities).cache()
     if show:

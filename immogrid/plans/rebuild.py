@@ -10,17 +10,17 @@ replaced whole through ``TableStore``.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cities as city_ops
-from ..operators.cleaning import CleaningRules
-from ..operators.cleaning import load_transactions as clean_and_number
-from ..operators.cleaning import recent_sales
-from ..operators.layers import price_layers
-from ..operators.parcels import prepare_parcels
 from ..operators import tiles
+from ..operators.cleaning import CleaningRules, clean_sales, recent_sales
+from ..operators.layers import LEVEL_RESOLUTION, price_layers
+from ..operators.parcels import prepare_parcels
+from ..operators.surface import RESOLUTIONS
 from ..session import shared_dir
 from ..sources import tables
 from ..sources.files import glob_files
@@ -29,6 +29,7 @@ from ..store import TableStore, new_run_id
 from . import AS_OF
 from .areas import areas_frame
 from .cities import _parcel_geoms, top_cities
+from .sales import store_transactions
 from .surface import located_points, parcels_2154, store_bounds, store_cell_values
 
 #: The stages that priced layers need. Sales are cleaned on the way where no transactions are stored.
@@ -37,11 +38,11 @@ OUTPUTS = ["transactions", "parcels", "areas", "cell_values", "price_layers", "t
 INPUTS = ["mutations", "cadastre", "boundaries", "places"]
 
 
-def input_fingerprint(spark: SparkSession, tables_dir: str) -> str:
-    """Hash of the as-of date, the cleaning rules and the input files' paths, sizes and modification times."""
+def input_fingerprint(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> str:
+    """Hash of the as-of date, the rules and levels of the build, and the input files' paths, sizes and modification times."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    h = hashlib.sha256(repr((AS_OF, CleaningRules())).encode())
+    h = hashlib.sha256(repr((as_of, CleaningRules(), RESOLUTIONS, LEVEL_RESOLUTION, tiles.ZOOM_BANDS)).encode())
     for name in INPUTS:
         for f in glob_files(spark, f"{tables_dir.rstrip('/')}/{name}.parquet"):
             p = jvm.org.apache.hadoop.fs.Path(f)
@@ -54,9 +55,9 @@ def _layers_in(store: TableStore) -> DataFrame:
     return read_layer(store.spark, store.latest("price_layers")).drop("xmin", "ymin", "xmax", "ymax")
 
 
-def _stages(spark: SparkSession, tables_dir: str, store: TableStore):
+def _stages(spark: SparkSession, tables_dir: str, store: TableStore, as_of: dt.date):
     def transactions():
-        store.replace(clean_and_number(tables.mutations(spark, tables_dir)), "transactions")
+        store_transactions(clean_sales(tables.mutations(spark, tables_dir)), store)
 
     def parcels():
         store.replace(prepare_parcels(parcels_2154(spark, tables_dir)), "parcels")
@@ -79,21 +80,21 @@ def _stages(spark: SparkSession, tables_dir: str, store: TableStore):
     def report():
         cities = top_cities(spark, tables_dir).cache()
         members = city_ops.parcels_within(_parcel_geoms(spark, tables_dir), cities)
-        recent = recent_sales(store.read("transactions"), AS_OF, 365).select("parcel_id", "price_m2", "property_type")
+        recent = recent_sales(store.read("transactions"), as_of, 365).select("parcel_id", "price_m2", "property_type")
         store.replace(city_ops.city_report(recent, members, cities), "city_report")
 
     return [("transactions", transactions), ("parcels", parcels), ("areas", areas),
             ("located_sales", located_sales), ("cell_bounds", lambda: store_bounds(store)),
-            ("cell_values", lambda: store_cell_values(store)), ("price_layers", layers), ("tiles", tile_stage), ("city_report", report)]
+            ("cell_values", lambda: store_cell_values(store, as_of)), ("price_layers", layers), ("tiles", tile_stage), ("city_report", report)]
 
 
 def run_build(spark: SparkSession, tables_dir: str, root: str | None = None,
-              build_id: str | None = None, only: list[str] | None = None) -> tuple[TableStore, list[str]]:
-    """Run (or resume) the build, or the stages named in ``only``; returns the store and the stages that ran now."""
-    build_id = build_id or input_fingerprint(spark, tables_dir)
+              build_id: str | None = None, only: list[str] | None = None, as_of: dt.date = AS_OF) -> tuple[TableStore, list[str]]:
+    """Run (or resume) the build for the date ``as_of``, or the stages named in ``only``; returns the store and the stages that ran now."""
+    build_id = build_id or input_fingerprint(spark, tables_dir, as_of)
     store = TableStore(spark, f"{(root or shared_dir(spark) + '/builds').rstrip('/')}/{build_id}")
     ran = []
-    for name, stage in _stages(spark, tables_dir, store):
+    for name, stage in _stages(spark, tables_dir, store, as_of):
         if store.has(name) or (only is not None and name not in only):
             continue
         stage()
@@ -119,7 +120,7 @@ def output_counts(spark: SparkSession, store: TableStore) -> DataFrame:
     return spark.createDataFrame(counts, "output string, rows bigint")
 
 
-def rebuild_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build (or resume) everything and return the stored row count of each output."""
-    store, _ran = run_build(spark, tables_dir)
+def rebuild_all(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Build (or resume) everything for the date ``as_of`` and return the stored row count of each output."""
+    store, _ran = run_build(spark, tables_dir, as_of=as_of)
     return output_counts(spark, store)

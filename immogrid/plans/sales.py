@@ -14,7 +14,7 @@ from ..operators import cleaning
 from ..operators.surface import weighted_geomean
 from ..sources import tables
 from ..sources.archives import scan_zipped_csv
-from ..store import TableStore
+from ..store import TableStore, number_stored_rows
 from . import AS_OF
 
 log = logging.getLogger("immogrid")
@@ -62,17 +62,19 @@ def transactions_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_transactions(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Clean every sale line and replace the stored ``transactions`` table; prints the kept count."""
-    return _store_transactions(transactions_frame(spark, tables_dir), store)
+    return store_transactions(cleaning.clean_sales(tables.mutations(spark, tables_dir)), store)
 
 
 def load_archives(spark: SparkSession, pattern: str, store: TableStore | None = None) -> DataFrame:
     """The same from the yearly ZIP archives that match ``pattern``, each sale with its ``source_file``."""
     kept = cleaning.clean_sales(scan_zipped_csv(spark, pattern), keep=("source_file",))
-    return _store_transactions(cleaning.assign_row_ids(kept), store)
+    return store_transactions(kept, store)
 
 
-def _store_transactions(sales: DataFrame, store: TableStore | None) -> DataFrame:
-    stored = (store or TableStore(sales.sparkSession)).replace(sales, "transactions")
+def store_transactions(cleaned: DataFrame, store: TableStore | None = None) -> DataFrame:
+    """Replace the stored transactions by cleaned sales, which are stored first and then numbered, so each is parsed once."""
+    store = store or TableStore(cleaned.sparkSession)
+    stored = store.replace(number_stored_rows(store.replace(cleaned, "cleaned_sales"), "transaction_id"), "transactions")
     print(f"transactions: {stored.count()} rows kept")
     return stored
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,10 +138,10 @@ def store_bounds(store: TableStore) -> DataFrame:
     return store.replace(surface.cell_bounds(located, max_res=TRIM_MAX_RES), "cell_bounds")
 
 
-def store_cell_values(store: TableStore) -> DataFrame:
-    """Store the cell values of the stored located sales within the stored bounds."""
+def store_cell_values(store: TableStore, as_of: dt.date = AS_OF) -> DataFrame:
+    """Store the cell values at ``as_of`` of the stored located sales within the stored bounds."""
     trimmed = surface.trim_outliers(indexed_sales(store.read("located_sales")), store.read("cell_bounds"))
-    return store.replace(surface.surface_values(trimmed, AS_OF), "cell_values")
+    return store.replace(surface.surface_values(trimmed, as_of), "cell_values")
 
 
 def build_surface(store: TableStore, located: DataFrame) -> DataFrame:

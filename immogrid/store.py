@@ -14,7 +14,8 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from .session import shared_dir
 
@@ -43,6 +44,19 @@ def new_run_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def number_stored_rows(stored: DataFrame, id_col: str) -> DataFrame:
+    """Rows as read from Parquet files with dense ids from 1, by file and place in it.
+
+    Only the files' row counts are read for it. There is a count for each file, whose list the
+    driver holds for any read, so they are broadcast. Every later read finds the same ids.
+    """
+    file, place = F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place")
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = stored.select(file).groupBy("_file").count().select("_file", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    return stored.select("*", file, place).join(F.broadcast(files), "_file") \
+        .select((F.col("_before") + F.col("_place") + 1).alias(id_col), *stored.columns)
+
+
 class TableStore:
     """Versioned Parquet tables under one root folder."""
 
