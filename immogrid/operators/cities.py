@@ -8,6 +8,7 @@ reach the Parquet scan when the box is a literal.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import DataFrame, Window
@@ -105,14 +106,30 @@ def parcels_within(parcels: DataFrame, cities: DataFrame, metres: float = 5000.0
     return pairs.where(far <= metres).select("city_id", "parcel_id")
 
 
-def medians_by(sales: DataFrame, keys: list[str], value: str = "price_m2") -> DataFrame:
-    """Exact median overall and per property type, from (keys, type, value) counts."""
+def medians_by(sales: DataFrame, keys: list[str], value: str = "price_m2", n_sales: bool = False) -> DataFrame:
+    """Exact median overall and per property type, from (keys, type, value) counts; with ``n_sales`` if asked."""
     counts = sales.groupBy(*keys, "property_type", value).agg(F.count(F.lit(1)).alias("_c"))
     v = F.col(value).cast("double")
     return counts.groupBy(*keys).agg(
         F.percentile(v, 0.5, F.col("_c")).alias("price_all"),
         F.percentile(F.when(F.col("property_type") == "Maison", v), 0.5, F.col("_c")).alias("price_maison"),
-        F.percentile(F.when(F.col("property_type") == "Appartement", v), 0.5, F.col("_c")).alias("price_appartement"))
+        F.percentile(F.when(F.col("property_type") == "Appartement", v), 0.5, F.col("_c")).alias("price_appartement"),
+        *([F.sum("_c").alias("n_sales")] if n_sales else []))
+
+
+def price_history(sales: DataFrame, memberships: DataFrame, dates: list[dt.date], days: int = 365) -> DataFrame:
+    """Medians of each city at each of ``dates``, from the sales of the ``days`` before that were known then.
+
+    Columns as_of, city_id, n_sales, the three medians, and ratio_all: the overall median against
+    that of twelve months earlier, NULL if ``dates`` or the sales don't reach back to it.
+    """
+    day = F.col("transaction_date")
+    known = F.filter(F.array(*[F.lit(d) for d in sorted(set(dates))]), lambda d: (d >= day) & (d < F.date_add(day, days)))
+    dated = sales.select("parcel_id", "price_m2", "property_type", F.explode(known).alias("as_of")).join(memberships, "parcel_id")
+    # at most a row per date and city
+    medians = medians_by(dated, ["as_of", "city_id"], n_sales=True).cache()
+    before = medians.select(F.add_months("as_of", 12).alias("as_of"), "city_id", F.col("price_all").alias("_before"))
+    return medians.join(before, ["as_of", "city_id"], "left").withColumn("ratio_all", F.col("price_all") / F.col("_before")).drop("_before")
 
 
 def city_report(recent_located: DataFrame, memberships: DataFrame, cities: DataFrame) -> DataFrame:

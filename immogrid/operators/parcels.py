@@ -24,6 +24,24 @@ def located_sales(transactions: DataFrame, parcels: DataFrame) -> DataFrame:
     return transactions.join(p, "parcel_id").select(*transactions.columns, *PARCEL_ATTRS, "land_area_sqm")
 
 
+def missing_parcels(sales: DataFrame, parcels: DataFrame) -> DataFrame:
+    """Per commune, sales that have a parcel, that would have one with a padded section code, and that have none.
+
+    Sale files print one-letter sections without the zero that parcel ids (``id``) begin them with.
+    Columns commune (NULL for sales without a parcel key), n_sales, n_located, n_recoverable, n_lost.
+    """
+    key = F.col("parcel_id")
+    section = F.expr("substring(parcel_id, 9, length(parcel_id) - 12)")
+    padded = F.when(F.length(section) < 2, F.concat(F.left(key, F.lit(8)), F.lpad(section, 2, "0"), F.right(key, F.lit(4))))
+    counts = sales.groupBy("parcel_id").count().withColumn("_padded", padded)
+    known = lambda name: parcels.select(F.col("id").alias(name)).where(F.col(name).isNotNull()).distinct().withColumn(f"{name}_known", F.lit(True))
+    found = counts.join(known("parcel_id"), "parcel_id", "left").join(known("_padded"), "_padded", "left")
+    located, recoverable = F.col("parcel_id_known").isNotNull(), F.col("parcel_id_known").isNull() & F.col("_padded_known").isNotNull()
+    total = lambda which, name: F.sum(F.when(which, F.col("count")).otherwise(0)).alias(name)
+    return found.groupBy(F.left(key, F.lit(5)).alias("commune")).agg(
+        F.sum("count").alias("n_sales"), total(located, "n_located"), total(recoverable, "n_recoverable"), total(~located & ~recoverable, "n_lost"))
+
+
 def parcels_with_sales(parcels: DataFrame, transactions: DataFrame) -> DataFrame:
     """Parcels that carry at least one sale, so geometry work skips the others."""
     keys = transactions.select(F.col("parcel_id").alias("id")).where(F.col("id").isNotNull()).distinct()

@@ -89,6 +89,19 @@ def city_report(spark: SparkSession, tables_dir: str, show: bool = True, as_of:
     return report
 
 
+#: The first day of each month from the first full year of sales on.
+MONTHS = [dt.date(y, m, 1) for y in range(2022, AS_OF.year + 1) for m in range(1, 13) if dt.date(y, m, 1) <= AS_OF]
+
+
+def city_price_history(spark: SparkSession, tables_dir: str, dates: list[dt.date] = MONTHS) -> DataFrame:
+    """The city report as it would have read at each of ``dates``."""
+    cities = top_cities(spark, tables_dir).cache()
+    members = city_ops.parcels_within(_parcel_geoms(spark, tables_dir), cities)
+    history = city_ops.price_history(clean_sales(tables.mutations(spark, tables_dir)), members, dates)
+    return history.join(F.broadcast(cities.select(F.col("id").alias("city_id"), "name", "population")), "city_id").select(
+        "as_of", "city_id", "name", "population", "n_sales", "price_all", "price_maison", "price_appartement", "ratio_all")
+
+
 # ---------------------------------------------------------------- the same results in plain SQL (DuckDB)
 
 #: Places whose bbox overlaps the box of every coordinate pair of the country's GeoJSON text.

@@ -11,6 +11,7 @@ from ..functions.dates import parse_day_first_date
 from ..functions.keys import parcel_key
 from ..functions.numbers import parse_locale_int, ratio_half_even
 from ..operators import cleaning
+from ..operators.parcels import missing_parcels
 from ..operators.surface import weighted_geomean
 from ..sources import tables
 from ..sources.archives import scan_zipped_csv
@@ -84,6 +85,12 @@ def sale_rejection_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.rejection_counts(tables.mutations(spark, tables_dir))
 
 
+def sales_without_parcel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per commune, how many cleaned sales find no parcel, and how many of these a padded section code would win back."""
+    parcels = tables.cadastre(spark, tables_dir).where((F.col("type_objet") == "parcelles") & (F.col("geom_srid") == 2154))
+    return missing_parcels(cleaning.clean_sales(tables.mutations(spark, tables_dir)), parcels)
+
+
 def recent_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned sales strictly younger than 365 days at the as-of date."""
     return cleaning.recent_sales(transactions_frame(spark, tables_dir), AS_OF, 365)
