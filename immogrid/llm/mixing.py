@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session_ship import ensure_shipped
-from .tables import documents_of
 
 #: Documents of a source that are put in order together.
 SHARD_DOCUMENTS = 50_000
