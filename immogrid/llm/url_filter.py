@@ -46,11 +46,34 @@ def address_parts(url: Column, host: Column, path: Column) -> Column:
                                      marked(F.transform(query, lambda q: F.substring_index(q, "=", 1)), "query:")))
 
 
+def inseparable_parts(labelled: DataFrame, min_support: float) -> DataFrame:
+    """part, stands_for: each frequent part and the least of those that occur in exactly the same rows.
+
+    Rows are compared by their number and by sums of two hashes of them. A row has a bounded number
+    of frequent parts on average, so there are at most that many / ``min_support`` of them at any size.
+    """
+    digest = lambda seed: F.xxhash64(F.lit(seed), F.array_sort("parts")).cast("decimal(38,0)")
+    rows = labelled.select(F.explode("parts").alias("part"), digest(0).alias("a"), digest(1).alias("b"))
+    least = labelled.count() * min_support
+    seen = rows.groupBy("part").agg(F.count("*").alias("n"), F.sum("a").alias("a"), F.sum("b").alias("b")).where(F.col("n") >= least)
+    together = seen.groupBy("n", "a", "b").agg(F.min("part").alias("stands_for"), F.collect_list("part").alias("part"))
+    return together.select(F.explode("part").alias("part"), "stands_for")
+
+
+def merge_parts(parts: Column, stands_for: dict[str, str]) -> Column:
+    """The parts that ``stands_for`` knows, each replaced by the one that stands for it, sorted and distinct."""
+    if not stands_for:
+        return F.array().cast("array<string>")
+    known = F.map_from_arrays(F.array(*map(F.lit, stands_for)), F.array(*map(F.lit, stands_for.values())))
+    return F.array_sort(F.array_distinct(F.filter(F.transform(parts, lambda p: F.try_element_at(known, p)), lambda p: p.isNotNull())))
+
+
 def mine_rules(labelled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.8) -> DataFrame:
     """parts, verdict, confidence of the part combinations that go with a verdict.
 
     ``labelled`` has columns parts and verdict. ``min_support`` is the share of its rows that
-    hold the combination and the verdict.
+    hold the combination and the verdict. The combinations double with every part that rows have
+    in common, so parts that never occur apart should be merged before.
     """
     marked = labelled.select(F.concat("parts", F.array(F.concat(F.lit("="), "verdict"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(marked)
@@ -71,11 +94,12 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url
     rule, verdict = fitting_rule(rules, F.col("host"), F.col("path"))
     rows = rows.withColumns({"rule": rule, "listed": verdict, "parts": address_parts(F.col("url"), F.col("host"), F.col("path"))})
     labelled = rows.where("listed IS NOT NULL").select("parts", F.col("listed").alias("verdict"))
-    mined = mine_rules(labelled, min_support, min_confidence).withColumn("rule", F.monotonically_increasing_id()).persist()
-    # at most (parts of an address) / min_support parts are frequent, so this list is short at any size
-    frequent = [r[0] for r in mined.select(F.explode("parts")).distinct().collect()]
-    known = F.array_sort(F.array_intersect("parts", F.array(*map(F.lit, frequent)) if frequent else F.array().cast("array<string>")))
-    rows = rows.withColumn("known", known)
+    # any of several parts that never occur apart would make the same rules, so one stands for all and no rule is lost
+    stands_for = {r["part"]: r["stands_for"] for r in inseparable_parts(labelled, min_support).collect()}
+    merged = labelled.withColumn("parts", merge_parts(F.col("parts"), stands_for))
+    mined = mine_rules(merged, min_support, min_confidence).withColumn("rule", F.monotonically_increasing_id()).persist()
+    ruling = {r[0] for r in mined.select(F.explode("parts")).distinct().collect()}
+    rows = rows.withColumn("known", merge_parts(F.col("parts"), {part: chief for part, chief in stands_for.items() if chief in ruling}))
     kinds = rows.where("listed IS NULL AND size(known) > 0").select("known").distinct()
     index = mined.select("rule", "verdict", "confidence", F.size("parts").alias("parts"), F.explode("parts").alias("part"))
     fits = kinds.select("known", F.explode("known").alias("part")).join(index, "part") \

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import random
 from collections import defaultdict
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -133,6 +134,41 @@ def test_addresses(spark):
     assert judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_mined_address_rules(spark):
+    """Verdicts as by every combination of parts with enough support and confidence, tried one by one."""
+    r = random.Random(8)
+    rules = [Rule("allow", "good.org", "/"), Rule("block", "bad.org", "/")]
+    # thirty names that never occur apart, as a form would send them
+    form = [f"f{k}" for k in range(30)]
+    def address(listed):
+        host = r.choice(["good.org", "bad.org"]) if listed else "other.net"
+        odds = 0.8 if host == "bad.org" else 0.3
+        names = [n for n in "abcd" if r.random() < odds] + (form if r.random() < odds / 2 else [])
+        return f"http://{host}/?" + "&".join(f"{n}={r.random()}" for n in names)
+    urls = [address(k % 3 > 0) for k in range(600)] + ["http://other.net/?f7=1&a", "http://other.net/?f1&f2&x"] * 2
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {x["page_id"]: x["verdict"] for x in judge_urls(pages, rules, min_support=0.05, min_confidence=0.7).collect()}
+
+    def parts(url):
+        host, query = url[7:].split("/?")
+        names = {n.split("=")[0] for n in query.split("&")} - {""}
+        # any one name of the form stands for the form
+        return frozenset({f"host:{h}" for h in host.split(".")} | {"form" if n in form else n for n in names})
+
+    labelled = [(parts(u), "allow" if "good.org" in u else "block") for u in urls if "other.net" not in u]
+    every = sorted({p for own, _ in labelled for p in own})
+    found = []
+    for size in range(1, len(every) + 1):
+        for combination in map(frozenset, combinations(every, size)):
+            verdicts = [v for own, v in labelled if combination <= own]
+            found += [(verdicts.count(v) / len(verdicts), v, combination) for v in set(verdicts)
+                      if verdicts.count(v) >= 0.05 * len(labelled) and verdicts.count(v) >= 0.7 * len(verdicts)]
+    for k, url in enumerate(urls):
+        if "other.net" in url:
+            assert got[k] == max(((c, v) for c, v, own in found if own <= parts(url)), default=(0, "allow"))[1], url
+    assert {got[k] for k, u in enumerate(urls) if "other.net" in u} == {"allow", "block"}
+
+
 def test_toxicity(spark):
     r = random.Random(2)
     plain = ["".join(r.choices("abcdefg", k=5)) for _ in range(300)]
