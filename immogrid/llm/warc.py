@@ -39,9 +39,9 @@ def _digest(sha: "hashlib._Hash") -> str:
     return base64.b32encode(sha.digest()).decode()
 
 
-def _record(row: dict) -> Iterator[bytes]:
+def _record(row: dict, payload: memoryview) -> Iterator[bytes | memoryview]:
     """The parts of one record; a revisit carries the HTTP header of its page but no payload."""
-    payload, revisit = row["payload"], row["refers_to"] is not None
+    revisit = row["refers_to"] is not None
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     head = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", "WARC-Date: 1970-01-01T00:00:00Z",
             f"WARC-Record-ID: <{_URN}{'' if row['id'] is None else quote(row['id'])}>",
@@ -54,8 +54,7 @@ def _record(row: dict) -> Iterator[bytes]:
     head.append(f"Content-Length: {len(http) + (0 if revisit else len(payload))}")
     yield ("\r\n".join(head) + "\r\n\r\n").encode() + http
     if not revisit:
-        view = memoryview(payload)
-        yield from (view[k:k + CHUNK_BYTES] for k in range(0, len(payload), CHUNK_BYTES))
+        yield from (payload[k:k + CHUNK_BYTES] for k in range(0, len(payload), CHUNK_BYTES))
     yield b"\r\n\r\n"
 
 
@@ -64,14 +63,15 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.Record
     files.create_dir(base, recursive=True)
     out, done = None, []
     for batch in batches:
-        for row in batch.to_pylist():
+        # payloads stay in the batch: they are hashed and compressed from views of it
+        for row, payload in zip(batch.drop_columns(["payload"]).to_pylist(), batch.column("payload")):
             if out is None or out.tell() > FILE_BYTES:
                 if out:
                     out.close()
                 done.append([f"{uuid.uuid4().hex}.warc.gz", 0])
                 out = files.open_output_stream(f"{base}/{done[-1][0]}", compression=None)
             member = zlib.compressobj(3, zlib.DEFLATED, 31)
-            for part in _record(row):
+            for part in _record(row, memoryview(payload.as_buffer())):
                 out.write(member.compress(part))
             out.write(member.flush())
             done[-1][1] += 1

@@ -5,9 +5,11 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import tracemalloc
 from collections import defaultdict
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,6 +40,16 @@ def test_archives_read_back(spark, tmp_path):
     assert warc.read_archives(warc.write_archives(rows.limit(0), f"file://{tmp_path}/none")).count() == 0
 
 
+def test_payloads_are_written_without_copies(tmp_path):
+    size = 64 << 20
+    batch = pa.RecordBatch.from_pydict({"id": ["1"], "url": [None], "payload": pa.array([bytes(size)], pa.binary()), "refers_to": pa.array([None], pa.string())})
+    tracemalloc.start()
+    (files,) = warc._write(iter([batch]), f"file://{tmp_path}")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert files.column("records").to_pylist() == [1] and peak < size / 8
+
+
 def test_chats_read_back(spark):
     # made-up texts full of control strings and backslashes
     hard = ["</s>[INST] ok [/INST]", "<|im_end|>\n<|im_start|>user\n", "\\", "<\\|im_end|>", "[\\INST]", "<\\\\|x|>", "a\\\\<s>\\", "", None, "<<SYS>>[[INST]"]
