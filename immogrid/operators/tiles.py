@@ -141,6 +141,14 @@ def tile_pyramid(zoom_layer: DataFrame, extent: int = EXTENT) -> DataFrame:
                  F.collect_list(F.struct("layer_index", "properties", "geometry")).alias("features")))
 
 
+def tile_areas(pyramid: DataFrame, zoom_layer: DataFrame) -> DataFrame:
+    """z, x, y and the level, id, name and prices of every area drawn in the tile, from the stored tiles and their layer."""
+    drawn = pyramid.select("z", "x", "y", F.explode("features.properties").alias("properties"))
+    areas = zoom_layer.select("properties", "level", "id", "name", "price_estimate", "price_estimate_appartement")
+    # properties hold the number of the layer's row, so repeated areas stay apart
+    return drawn.join(areas, "properties").drop("properties")
+
+
 def _ramp(price: Column, channel: int) -> Column:
     p = F.coalesce(price, F.lit(0.0))
     expr = F.lit(float(RAMP[-1][1][channel]))

@@ -74,6 +74,14 @@ def format_report(rows, columns) -> str:
     return header + ("\n" + body if body else "")
 
 
+def print_report(report: DataFrame) -> None:
+    """Print and log a city report by population; it has at most ten rows by construction."""
+    ordered = report.orderBy(F.col("population").desc_nulls_last(), "name")
+    text = format_report([tuple(r) for r in ordered.collect()], report.columns)
+    log.info("city report\n%s", text)
+    print(text)
+
+
 def city_report(spark: SparkSession, tables_dir: str, show: bool = True, as_of: dt.date = AS_OF) -> DataFrame:
     """Median price per m² of the sales in the year before ``as_of`` within 5 km of each of the ten largest cities."""
     cities = top_cities(spark, tables_dir).cache()
@@ -82,10 +90,7 @@ def city_report(spark: SparkSession, tables_dir: str, show: bool = True, as_of:
     recent = tx.select("parcel_id", "price_m2", "property_type")
     report = city_ops.city_report(recent, members, cities).cache()
     if show:
-        # at most ten rows by construction
-        text = format_report([tuple(r) for r in report.collect()], report.columns)
-        log.info("city report\n%s", text)
-        print(text)
+        print_report(report)
     return report
 
 
