@@ -291,41 +291,51 @@ def _clean_ring(ring: np.ndarray) -> np.ndarray:
     return ring[keep]
 
 
-def _first_crossing(ring: np.ndarray):
-    """First pair of edges (i < j) that cross properly, with the crossing point."""
+def _crossings(ring: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of edges that cross properly, one row each, and where along either edge (0 to 1) they do."""
     n = len(ring) - 1
-    if n < 4:
-        return None
-    segs, first = np.concatenate([ring[:-1], ring[1:]], axis=1), None
-    for i, j in _near_pairs(segs):
-        o1, o2, o3, o4 = _sides(segs[i], segs[j])
-        # edges that follow one another only share an end, whatever rounding says
-        proper = (o1 * o2 < 0) & (o3 * o4 < 0) & (j - i > 1) & (j - i < n - 1)
-        if proper.any():
-            found = int((i[proper] * n + j[proper]).min())
-            first = found if first is None else min(first, found)
-    if first is None:
-        return None
-    i, j = divmod(first, n)
-    p, q, r, t = ring[i], ring[i + 1], ring[j], ring[j + 1]
-    d, e = q - p, t - r
-    along = ((r[0] - p[0]) * e[1] - (r[1] - p[1]) * e[0]) / (d[0] * e[1] - d[1] * e[0])
-    return i, j, p + along * d
-
-
-def _split_ring(ring: np.ndarray):
-    """The ring cut at its self-crossings, until no piece has any."""
-    done, waiting = [], [ring]
-    while waiting:
-        ring = waiting.pop()
-        hit = _first_crossing(ring)
-        if hit is None:
-            done.append(ring)
-            continue
-        i, j, x = hit
-        waiting.append(np.vstack([x[None, :], ring[i + 1:j + 1], x[None, :]]))
-        waiting.append(np.vstack([ring[:i + 1], x[None, :], ring[j + 1:]]))
-    return done
+    pairs = [np.zeros((0, 2), np.int64)]
+    if n >= 4:
+        segs = np.concatenate([ring[:-1], ring[1:]], axis=1)
+        for i, j in _near_pairs(segs):
+            o1, o2, o3, o4 = _sides(segs[i], segs[j])
+            # edges that follow one another only share an end, whatever rounding says
+            proper = (o1 * o2 < 0) & (o3 * o4 < 0) & (j - i > 1) & (j - i < n - 1)
+            pairs.append(np.column_stack([i[proper], j[proper]]))
+    edges = np.unique(np.concatenate(pairs), axis=0)
+    i, j = edges.T
+    p, r = ring[i], ring[j]
+    d, e = ring[i + 1] - p, ring[j + 1] - r
+    wedge = lambda a, b: a[:, 0] * b[:, 1] - a[:, 1] * b[:, 0]
+    return edges, np.clip(np.column_stack([wedge(r - p, e), wedge(r - p, d)]) / wedge(d, e)[:, None], 0, 1)
+
+
+def _split_ring(ring: np.ndarray) -> list[np.ndarray]:
+    """The ring cut at its self-crossings, so that no piece crosses itself.
+
+    All crossings are found at once. A walk along the ring then passes each of them twice, and what
+    lies between is a piece of its own, unless an earlier piece took the first passage away.
+    """
+    edges, along = _crossings(ring)
+    if not len(edges):
+        return [ring]
+    i = edges[:, 0]
+    spots = ring[i] + along[:, :1] * (ring[i + 1] - ring[i])
+    points = np.concatenate([ring, spots, spots])
+    crossing = np.concatenate([np.full(len(ring), -1), np.arange(len(edges)), np.arange(len(edges))])
+    order = np.lexsort([np.concatenate([np.full(len(ring), -1.0), along.T.ravel()]), np.concatenate([np.arange(len(ring)), edges.T.ravel()])])
+    pieces, path, passed, cut = [], [], {}, np.zeros(len(edges) + 1, bool)
+    cut[-1] = True  # the ring's own points
+    corners = lambda part: points[[at for at in part if cut[crossing[at]]]]
+    for at, k in zip(order.tolist(), crossing[order].tolist()):
+        begin = passed.setdefault(k, len(path)) if k >= 0 else len(path)
+        if begin < len(path) and crossing[path[begin]] == k:
+            cut[k] = True
+            pieces.append(corners([*path[begin:], at]))
+            del path[begin + 1:]
+        else:
+            path.append(at)
+    return [*pieces, corners(path)]
 
 
 def repair_parts(parts):

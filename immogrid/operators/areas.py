@@ -5,36 +5,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.geometry import envelope
+from ..functions.cutting import bin_of, cut_to_bins
+from ..functions.geometry import point_strictly_inside
 from ..functions.polygons import intersects
 
 
-def with_bbox(df: DataFrame, geom: str = "geom", prefix: str = "_") -> DataFrame:
-    env = envelope(F.col(geom))
-    return df.select("*", *[c.alias(prefix + k) for k, c in env.items()])
+def edges_by_bin(areas: DataFrame, size: float, keys: list[str], geom: str = "geom") -> DataFrame:
+    """``keys``, column, row, edges: the edges of each geometry that may reach into a square bin of ``size``.
 
-
-def _bins(df: DataFrame, p: str, size: float) -> DataFrame:
-    """Explode a row to every square bin of ``size`` its bounding box touches."""
-    return (df.withColumn("_bx", F.explode(F.sequence(F.floor(F.col(p + "xmin") / size).cast("long"),
-                                                      F.floor(F.col(p + "xmax") / size).cast("long"))))
-            .withColumn("_by", F.explode(F.sequence(F.floor(F.col(p + "ymin") / size).cast("long"),
-                                                    F.floor(F.col(p + "ymax") / size).cast("long")))))
+    Edges have the shape of a geometry whose rings are single edges.
+    """
+    rings = areas.select(*keys, F.explode(F.flatten(geom)).alias("_ring"))
+    ends = F.transform(F.sequence(F.lit(1), F.size("_ring") - 1), lambda k: F.array(F.get("_ring", k - 1), F.get("_ring", k)))
+    edges = rings.where(F.size("_ring") > 1).select(*keys, F.explode(ends).alias("_edge"))
+    reach = lambda axis: F.explode(F.sequence(*[F.floor(end(F.col("_edge")[0][axis], F.col("_edge")[1][axis]) / size).cast("long")
+                                                for end in (F.least, F.greatest)]))
+    return edges.withColumn("column", reach("x")).withColumn("row", reach("y")) \
+        .groupBy(*keys, "column", "row").agg(F.array(F.collect_list("_edge")).alias("edges"))
 
 
-def semi_join_intersects(left: DataFrame, mask: DataFrame, geom: str = "geom", bin_size: float = 1.0) -> DataFrame:
+def semi_join_intersects(left: DataFrame, mask: DataFrame, geom: str = "geom", bin_size: float = 0.5) -> DataFrame:
     """Rows of ``left`` whose geometry intersects any mask geometry, each once; touching counts.
 
-    Both sides are dealt to the square bins that their bounding boxes touch and joined on the bin,
-    by whatever join their sizes call for. A pair is tested only in the bin that holds the
-    lower-left corner of the two boxes' overlap. Left rows are numbered, so repeated ones stay.
+    Two areas meet if edges of theirs do or if one has a part inside the other. Edges, first
+    corners and cut outlines meet by square bins, so no bin holds more of an outline than what is
+    near it, and rows are told apart by a digest of their geometry. Repeated rows stay.
     """
-    tagged = _bins(with_bbox(left.withColumn("_row", F.monotonically_increasing_id()), geom, "_l"), "_l", bin_size)
-    m = _bins(with_bbox(mask.select(F.col(geom).alias("_mgeom")), "_mgeom", "_m"), "_m", bin_size)
-    pairs = tagged.join(m, ["_bx", "_by"]).where(
-        (F.col("_lxmin") <= F.col("_mxmax")) & (F.col("_lxmax") >= F.col("_mxmin"))
-        & (F.col("_lymin") <= F.col("_mymax")) & (F.col("_lymax") >= F.col("_mymin"))
-        & (F.floor(F.greatest("_lxmin", "_mxmin") / bin_size) == F.col("_bx"))
-        & (F.floor(F.greatest("_lymin", "_mymin") / bin_size) == F.col("_by")))
-    hits = pairs.where(intersects(F.col(geom), F.col("_mgeom")))
-    return hits.groupBy("_row").agg(*[F.first(c, ignorenulls=False).alias(c) for c in left.columns]).select(*left.columns)
+    digest = F.struct(F.xxhash64(geom), F.xxhash64(F.lit(1), geom))
+    left_keyed, areas = left.withColumn("_area", digest), mask.select(F.col(geom).alias("geom"))
+    own = left_keyed.select("_area", F.col(geom).alias("geom"))
+    bins, spot = ["column", "row"], ["_corner.x", "_corner.y"]
+
+    def first_corners(rows: DataFrame) -> DataFrame:
+        corners = rows.select(*[c for c in rows.columns if c != "geom"], F.explode("geom").alias("_part")) \
+            .select("*", F.get(F.get("_part", F.lit(0)), F.lit(0)).alias("_corner")).drop("_part").where("_corner IS NOT NULL")
+        return corners.select("*", *bin_of(*spot, bin_size))
+
+    inside = point_strictly_inside(F.array("rings"), *map(F.col, spot))
+    crossing = edges_by_bin(own, bin_size, ["_area"]).join(edges_by_bin(areas, bin_size, []).withColumnRenamed("edges", "_others"), bins) \
+        .where(intersects(F.col("edges"), F.col("_others")))
+    within = first_corners(own).join(cut_to_bins(areas, "geom", bin_size), bins).where(inside)
+    around = cut_to_bins(own, "geom", bin_size).join(first_corners(areas), bins).where(inside)
+    met = crossing.select("_area").union(within.select("_area")).union(around.select("_area"))
+    return left_keyed.join(met, "_area", "left_semi").select(*left.columns)

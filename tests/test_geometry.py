@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-import time
+import random
 import struct
+import time
 
 import numpy as np
 import pytest
@@ -173,6 +174,60 @@ def test_semi_join_intersects_matches_brute_force(spark):
     assert got == ["around", "inside", "inside", "touch"]
 
 
+def split_one_by_one(ring):
+    """The ring cut at its first self-crossing, and the two halves likewise."""
+    for i in range(len(ring) - 1):
+        for j in range(i + 2, len(ring) - 1):
+            (p, q), (r, t) = ring[i:i + 2], ring[j:j + 2]
+            d, e = q - p, t - r
+            det = d[0] * e[1] - d[1] * e[0]
+            if det and (i or j < len(ring) - 2):
+                u, v = ((r[0] - p[0]) * e[1] - (r[1] - p[1]) * e[0]) / det, ((r[0] - p[0]) * d[1] - (r[1] - p[1]) * d[0]) / det
+                if 1e-9 < u < 1 - 1e-9 and 1e-9 < v < 1 - 1e-9:
+                    x = (p + u * d)[None]
+                    return split_one_by_one(np.concatenate([x, ring[i + 1:j + 1], x])) + split_one_by_one(np.concatenate([ring[:i + 1], x, ring[j + 1:]]))
+    return [ring]
+
+
+def test_crossings_split_as_one_by_one():
+    r = np.random.default_rng(5)
+    measures = lambda pieces: sorted((round(polygons.part_area([p]), 6), len(p)) for p in pieces)
+    for corners in [4, 5, 6, 8, 12, 20] * 8:
+        ring = r.uniform(0, 100, (corners, 2))
+        ring = np.concatenate([ring, ring[:1]])
+        assert measures(polygons._split_ring(ring)) == measures(split_one_by_one(ring))
+
+
+def test_a_thousand_crossings():
+    x = np.arange(1001.0)
+    there, back = np.column_stack([x, x % 2]), np.column_stack([x, (x + 1) % 2])[::-1]
+    start = time.monotonic()
+    parts, valid = polygons.repair_parts([[np.concatenate([there, back, there[:1]])]])
+    assert valid and len(parts) == 1001 and time.monotonic() - start < 5
+    assert sum(map(polygons.part_area, parts)) == pytest.approx(500)
+
+
+def test_areas_that_meet_are_found_by_bins(spark):
+    """As with whole outlines: notched areas, holes, and areas that only touch, across many bins."""
+    r = random.Random(4)
+
+    def star(x, y, radius, corners):
+        reach = [radius * r.uniform(0.2, 1) for _ in range(corners)]
+        out = [(x + d * math.cos(2 * math.pi * k / corners), y + d * math.sin(2 * math.pi * k / corners)) for k, d in enumerate(reach)]
+        return ring(*out, out[0])
+
+    square = lambda x, y, side: ring((x, y), (x + side, y), (x + side, y + side), (x, y + side), (x, y))
+    masks = [[[star(5, 5, 4, 30)]], [[square(20, 0, 6), square(21, 1, 4)]], [[square(-9, -9, 1)], [square(-6, -9, 1)]]]
+    areas = [[[star(r.uniform(-10, 28), r.uniform(-10, 12), r.uniform(0.2, 3), 12)]] for _ in range(150)]
+    areas += [[[square(22, 2, 1)]], [[square(20.25, 0.25, 0.5)]], [[square(26, 6, 1)]], [[square(-8, -9, 2)]], [[square(-50, -50, 100)]], [], None, [[]]]
+    left = geom_df(spark, [(str(k), g) for k, g in enumerate(areas)])
+    mask = geom_df(spark, [("m", g) for g in [*masks, None, []]]).select("geom")
+    want = left.crossJoin(mask.select(F.col("geom").alias("other"))).where(polygons.intersects(F.col("geom"), F.col("other"))).select("id").distinct()
+    want = sorted(x.id for x in want.collect())
+    assert sorted(x.id for x in semi_join_intersects(left, mask).collect()) == want and 20 < len(want) < 130
+    assert {"151", "152", "153", "154"} <= set(want) and "150" not in want
+
+
 def test_ground_area_of_a_degree_box(spark):
     box = [[ring((2, 46), (3, 46), (3, 47), (2, 47), (2, 46))]]
     got = measure_lonlat_areas(geom_df(spark, [("b", box)])).first().area_m2
