@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import combinations_with_replacement
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session_ship import ensure_shipped
+
+#: What a home's price per m² is explained by.
+FEATURES = ["ln_built_area", "main_rooms", "construction_year", "energy_score"]
+DRIVERS = "property_type string, feature string, coefficient double, std_error double, n_sales long"
+
 
 def price_index(sales: DataFrame) -> DataFrame:
     """property_type, year, n_sales, n_cells, change, index: a chained yearly index of like places.
@@ -73,3 +84,48 @@ def weighted_medians(sales: DataFrame, key: str, weight: str = "weight", value:
     middle = F.when(F.abs(over) <= slack, (F.col(value) + F.col("next")) / 2).otherwise(F.col(value).cast("double"))
     found = values.where(over >= -slack).groupBy(key, "kind").agg(F.min_by(middle, value).alias("median"))
     return found.groupBy(key).pivot("kind", list(kinds)).agg(F.first("median")).withColumnsRenamed(kinds)
+
+
+def single_buildings(features: DataFrame, links: DataFrame) -> DataFrame:
+    """parcel_id, construction_year, energy_score of the parcels with exactly one building, if its year is known."""
+    linked = links.select(F.col("batiment_groupe_id").alias("building_id"), F.col("parcelle_id").alias("parcel_id")).join(features, "building_id")
+    own = linked.groupBy("parcel_id").agg(F.min("building_id").alias("least"), F.max("building_id").alias("greatest"),
+                                          F.max(F.struct("construction_year", "energy_score")).alias("building"))
+    return own.where("least = greatest AND building.construction_year IS NOT NULL").select("parcel_id", "building.*")
+
+
+def _solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Coefficients and standard errors from each property type's sums of products."""
+    size = len(FEATURES)
+    for batch in batches:
+        for row in batch.itertuples():
+            products = np.zeros((size + 1, size + 1))
+            for (i, j), value in zip(combinations_with_replacement(range(size + 1), 2), row.products):
+                products[i, j] = products[j, i] = value
+            scale = np.sqrt(np.diag(products)[:size])
+            found, errors = [None] * size, [None] * size
+            alike = products[:size, :size] / np.outer(scale, scale) if scale.all() else np.zeros((size, size))
+            if np.linalg.eigvalsh(alike)[0] > 1e-10:
+                inverse = np.linalg.inv(alike) / np.outer(scale, scale)
+                found = inverse @ products[:size, size]
+                free = row.n_sales - row.constants - size
+                if free > 0:
+                    errors = np.sqrt(max(products[size, size] - found @ products[:size, size], 0) / free * np.diag(inverse))
+            yield pd.DataFrame({"property_type": row.property_type, "feature": FEATURES, "coefficient": found, "std_error": errors, "n_sales": row.n_sales})
+
+
+def price_drivers(homes: DataFrame) -> DataFrame:
+    """How much each of ``FEATURES`` adds to ln(price_m2), by least squares within communes and years.
+
+    ``homes`` are sales with the features (built_area_m2 for the first). A constant for each
+    commune and year takes away what they have in common, so only products of deviations from their
+    means are summed: one aggregation, whose result has a row per property type.
+    """
+    columns = [F.log("built_area_m2"), *(F.col(c).cast("double") for c in FEATURES[1:]), F.log("price_m2")]
+    products = [F.covar_pop(a, b) * F.count("*") for a, b in combinations_with_replacement(columns, 2)]
+    groups = homes.groupBy("property_type", F.substring("parcel_id", 1, 5).alias("commune"), F.year("transaction_date").alias("year")) \
+        .agg(F.count("*").alias("n"), *[p.alias(f"p{k}") for k, p in enumerate(products)])
+    sums = groups.groupBy("property_type").agg(F.sum("n").alias("n_sales"), F.count("*").alias("constants"),
+                                               F.array(*[F.sum(f"p{k}") for k in range(len(products))]).alias("products"))
+    ensure_shipped(homes.sparkSession)
+    return sums.mapInPandas(_solve, DRIVERS)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.layers import price_layers, price_layers_both_ways
+from ..operators.layers import price_changes, price_layers, price_layers_both_ways
 from ..sources.layers import write_layer
 from ..store import TableStore, new_run_id
+from . import AS_OF
 from .areas import areas_frame
 from .rebuild import stored_cell_values
 from .surface import cell_values_from, located_points
@@ -43,3 +44,14 @@ def price_layer_fallback(spark: SparkSession, tables_dir: str, store: TableStore
     return spark.read.option("basePath", folder).parquet(folder).select(
         "level", "id", "name", "price_estimate", "price_estimate_appartement", "price_estimate_fallback",
         "price_estimate_appartement_fallback")
+
+
+def price_change_map(spark: SparkSession, tables_dir: str, store: TableStore | None = None,
+                     years: tuple[int, int] = (AS_OF.year - 2, AS_OF.year - 1)) -> DataFrame:
+    """Write one layer per level with the price change between the surfaces of two years' sales, and return the changes."""
+    store = store or TableStore(spark)
+    folder = f"{store.table_dir('price_changes')}/run-{new_run_id()}"
+    located = located_points(spark, tables_dir).persist()
+    before, after = (cell_values_from(located.where(F.year("transaction_date") == year)) for year in years)
+    write_layer(price_changes(areas_frame(spark, tables_dir), before, after), folder, partition_by=["level"])
+    return spark.read.option("basePath", folder).parquet(folder).select("level", "id", "name", "property_type", "n_cells", "ratio")

@@ -11,7 +11,7 @@ from ..operators import cities as city_ops
 from ..operators import parcels as parcel_ops
 from ..operators import surface, trends
 from ..operators.cleaning import clean_sales, decay_weights, recent_sales
-from ..operators.enrich import latest_income
+from ..operators.enrich import building_features, latest_income
 from ..operators.estimate import area_parts, estimate_areas, overlap_weights
 from ..sources import tables
 from ..store import TableStore
@@ -66,6 +66,17 @@ def energy_score_prices(spark: SparkSession, tables_dir: str, buildings: DataFra
     return trends.score_prices(_located(spark, tables_dir), store_buildings(spark, tables_dir, buildings, links, store))
 
 
+def price_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What size, rooms, age and energy score add to a home's price per m², next to homes of the same commune and year."""
+    sales = clean_sales(tables.mutations(spark, tables_dir))
+    parcels = parcel_ops.parcels_with_sales(parcels_2154(spark, tables_dir), sales)
+    located = sales.join(parcel_points(parcels), "parcel_id").persist()
+    bounds = surface.cell_bounds(surface.index_points(located, [COMMUNE_RES - 2]))
+    kept = surface.trim_outliers(surface.index_points(located, [COMMUNE_RES]), bounds)
+    homes = trends.single_buildings(building_features(tables.buildings(spark, tables_dir)), tables.building_parcels(spark, tables_dir))
+    return trends.price_drivers(kept.join(homes, "parcel_id"))
+
+
 def city_report_trimmed(spark: SparkSession, tables_dir: str, show: bool = True) -> DataFrame:
     """The city report from trimmed sales that weigh less with age, next to the raw medians."""
     cities = top_cities(spark, tables_dir).cache()

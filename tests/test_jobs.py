@@ -8,7 +8,7 @@ from immogrid.functions.projection import reproject
 from immogrid.functions.types import GEOMETRY
 from immogrid.operators.enrich import building_features, commune_income, link_buildings
 from immogrid.operators.estimate import area_parts, overlap_weights
-from immogrid.operators.layers import price_layers
+from immogrid.operators.layers import price_changes, price_layers
 from immogrid.plans import cities, estimate, surface
 from immogrid.sources import tables
 from immogrid.sources.delimited import scan_csv_by_name
@@ -58,6 +58,21 @@ def test_areas_that_share_a_code_have_their_own_price(spark):
     assert got == {"a": 1000, "b": 5000, "c": 1000}
 
 
+def test_price_changes_compare_cells_with_themselves(spark):
+    lon, lat = 2.0, 47.0
+    shape = [[[(lon, lat), (lon + .2, lat), (lon + .2, lat + .2), (lon, lat + .2), (lon, lat)]]]
+    areas = spark.createDataFrame([("commune", "1", "a", shape), ("commune", "1", "a", shape), ("commune", "2", None, None)],
+                                  "level string, id string, name string, geom " + GEOMETRY.simpleString())
+    planar = areas.limit(1).select("name", F.lit(6).alias("res"), reproject(F.col("geom"), 4326, 2154).alias("geom"))
+    first, second, third = [r[0] for r in overlap_weights(area_parts(planar, key="name"), key="name").orderBy(F.desc("share")).select("cell").limit(3).collect()]
+    kind = "cell long, property_type string, price_m2 double, tx_count long"
+    before = spark.createDataFrame([(first, "Maison", 1000.0, 1), (second, "Maison", 5000.0, 9), (third, "Appartement", 1.0, 1)], kind)
+    # the cell valued in one year only is dear, and counts for nothing
+    after = spark.createDataFrame([(first, "Maison", 1100.0, 7), (second, "Maison", 5500.0, 1), (third, "Maison", 90000.0, 50)], kind)
+    got = sorted((r.id, r.property_type, r.n_cells, r.ratio and round(r.ratio, 9)) for r in price_changes(areas, before, after).collect())
+    assert got == [("1", "Appartement", 0, None)] * 2 + [("1", "Maison", 2, 1.1)] * 2 + [("2", "Appartement", 0, None), ("2", "Maison", 0, None)]
+
+
 def test_quotes_in_sale_files_are_text(spark, tmp_path):
     (tmp_path / "mutations_2021.txt").write_text('source_file|voie|commune\nwrong|"LE CLOS|x\nwrong|A "B" \\|y\n')
     got = scan_csv_by_name(spark, f"{tmp_path}/*.txt", columns=["source_file", "commune", "voie"]).collect()

@@ -38,6 +38,17 @@ def test_properties_of_features(spark):
         '{"id":"1","name":"","price_estimate":2500,"price_estimate_appartement":null}'
 
 
+def test_areas_of_tiles(spark):
+    square = [[box(1.0, 1.0, 2.0, 2.0)]]
+    priced = spark.createDataFrame([("country", "a", "A", 1234.5, None, square), ("country", "a", "A", 1234.5, None, square),
+                                    ("country", "b", None, None, 9.0, [[box(-1.0, 1.0, 1.0, 2.0)]]), ("country", "none", None, 1.0, None, None)], LAYER)
+    layer = tiles.zoom_layers(priced).cache()
+    got = sorted((r.z, r.x, r.y, r.id, r.name, r.price_estimate, r.price_estimate_appartement)
+                 for r in tiles.tile_areas(tiles.tile_pyramid(layer), layer).where("z < 3").collect())
+    a, b = ("a", "A", 1234.5, None), ("b", None, None, 9.0)
+    assert got == [(1, 0, 0, *b), (1, 1, 0, *a), (1, 1, 0, *a), (1, 1, 0, *b), (2, 1, 1, *b), (2, 2, 1, *a), (2, 2, 1, *a), (2, 2, 1, *b)]
+
+
 def test_features_are_clipped_to_tiles(spark):
     w = tiles.WORLD / 4
     layer = spark.createDataFrame([(1, "whole", 1, [[box(w, w, 2 * w, 2 * w)]]), (1, "cut", 1, [[box(-w, w, w, 2 * w)]])],

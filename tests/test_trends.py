@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +51,33 @@ def test_a_sale_counts_once_for_each_energy_score(spark):
     assert {tuple(r)[2:] for r in trends.score_prices(sales, buildings).collect()} == {(3, 2, 15.0), (6, 2, 15.0)}
 
 
+def test_drivers_are_those_of_a_fit_with_a_constant_for_each_group(spark):
+    r = np.random.default_rng(3)
+    homes = [(t, f"0100{r.integers(4)}000AB0001", dt.date(int(r.integers(2022, 2025)), 5, 1), int(r.integers(20, 200)), int(r.integers(1, 9)),
+              int(r.integers(1900, 2020)), int(r.integers(7))) for t in ["Maison"] * 300 + ["Appartement"] * 5]
+    level = {(c, y): r.uniform(6, 9) for c in "0123" for y in range(2022, 2025)}
+    rows = [(*h, math.exp(level[h[1][4], h[2].year] - 0.2 * math.log(h[3]) + 0.03 * h[4] + 0.002 * h[5] + 0.01 * h[6] + r.normal(0, 0.1))) for h in homes]
+    columns = "property_type string, parcel_id string, transaction_date date, built_area_m2 int, main_rooms int, construction_year int, energy_score int, price_m2 double"
+    got = {(x.property_type, x.feature): (x.coefficient, x.std_error, x.n_sales) for x in trends.price_drivers(spark.createDataFrame(rows, columns)).collect()}
+    own = [x for x in rows if x[0] == "Maison"]
+    groups = sorted({(x[1][:5], x[2].year) for x in own})
+    matrix = np.array([[math.log(x[3]), *x[4:7], *((x[1][:5], x[2].year) == g for g in groups)] for x in own])
+    y = np.log([x[7] for x in own])
+    fit = np.linalg.lstsq(matrix, y, rcond=None)[0]
+    errors = np.sqrt(np.sum((y - matrix @ fit) ** 2) / (len(own) - matrix.shape[1]) * np.diag(np.linalg.inv(matrix.T @ matrix)))
+    for k, feature in enumerate(trends.FEATURES):
+        assert got["Maison", feature] == (pytest.approx(fit[k], rel=1e-6), pytest.approx(errors[k], rel=1e-6), 300)
+        assert got["Appartement", feature] == (None, None, 5)
+    assert trends.price_drivers(spark.createDataFrame([], columns)).count() == 0
+
+
+def test_only_parcels_with_one_building_count(spark):
+    features = spark.createDataFrame([("a", 1950, 3), ("b", None, 3), ("c", 1990, 6)], "building_id string, construction_year int, energy_score int")
+    links = spark.createDataFrame([("a", "p"), ("a", "p"), ("a", "q"), ("c", "q"), ("b", "r"), ("c", "s"), ("unknown", "t")],
+                                  "batiment_groupe_id string, parcelle_id string")
+    assert {tuple(x) for x in trends.single_buildings(features, links).collect()} == {("p", 1950, 3), ("s", 1990, 6)}
+
+
 def test_withheld_income_leaves_the_one_before(spark):
     stats = spark.createDataFrame([("01001", "2020", 20000.0), ("01001", "2021", None), ("01002", "2020", 1.0), ("01002", "2021", 2.0)],
                                   "geo string, time_period string, obs_value double") \
