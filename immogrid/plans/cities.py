@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..functions.wkb import decode_wkb, decode_wkb_point
 from ..operators import cities as city_ops
 from ..operators.cleaning import clean_sales, recent_sales
+from ..operators.parcels import parcels_with_sales
 from ..sources import tables
 from . import AS_OF
 from .areas import scan_geojson
@@ -59,6 +60,12 @@ def _parcel_geoms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parcels_2154(spark, tables_dir).select("id", decode_wkb(F.col("geometry")).alias("geom"))
 
 
+def parcels_sold_near(spark: SparkSession, tables_dir: str, cities: DataFrame, sales: DataFrame) -> DataFrame:
+    """(city_id, parcel_id) of the parcels within 5 km of a city that ``sales`` name; no other parcel is decoded."""
+    sold = parcels_with_sales(parcels_2154(spark, tables_dir), sales)
+    return city_ops.parcels_within(sold.select("id", decode_wkb(F.col("geometry")).alias("geom")), cities)
+
+
 def parcels_in_city_buffers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(city_id, parcel_id) for every parcel wholly within 5 km of a top city."""
     cities = top_cities(spark, tables_dir).cache()
@@ -85,10 +92,9 @@ def print_report(report: DataFrame) -> None:
 def city_report(spark: SparkSession, tables_dir: str, show: bool = True, as_of: dt.date = AS_OF) -> DataFrame:
     """Median price per m² of the sales in the year before ``as_of`` within 5 km of each of the ten largest cities."""
     cities = top_cities(spark, tables_dir).cache()
-    members = city_ops.parcels_within(_parcel_geoms(spark, tables_dir), cities)
     tx = recent_sales(clean_sales(tables.mutations(spark, tables_dir)), as_of, 365)
-    recent = tx.select("parcel_id", "price_m2", "property_type")
-    report = city_ops.city_report(recent, members, cities).cache()
+    recent = tx.select("parcel_id", "price_m2", "property_type").persist()
+    report = city_ops.city_report(recent, parcels_sold_near(spark, tables_dir, cities, recent), cities).cache()
     if show:
         print_report(report)
     return report

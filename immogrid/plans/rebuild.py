@@ -29,7 +29,7 @@ from ..sources.layers import read_layer, write_layer
 from ..store import TableStore, new_run_id
 from . import AS_OF
 from .areas import areas_frame, read_boundary_files
-from .cities import _parcel_geoms, print_report, top_cities
+from .cities import parcels_sold_near, print_report, top_cities
 from .sales import load_archives, store_transactions
 from .surface import located_points, parcels_2154, store_bounds, store_cell_values
 
@@ -97,8 +97,8 @@ def _stages(spark: SparkSession, tables_dir: str, store: TableStore, as_of: dt.d
 
     def report():
         cities = top_cities(spark, tables_dir).cache()
-        members = city_ops.parcels_within(_parcel_geoms(spark, tables_dir), cities)
         recent = recent_sales(store.read("transactions"), as_of, 365).select("parcel_id", "price_m2", "property_type")
+        members = parcels_sold_near(spark, tables_dir, cities, recent)
         print_report(store.replace(city_ops.city_report(recent, members, cities), "city_report"))
 
     return [("transactions", transactions), ("parcels", parcels), ("areas", areas),
