@@ -6,7 +6,7 @@ import base64
 import hashlib
 import random
 import tracemalloc
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pyarrow as pa
@@ -133,6 +133,36 @@ def test_languages(spark):
     assert identify_language(docs, {}).where("lang_pred != 'und'").count() == 0
 
 
+def test_languages_as_by_plain_counting(spark):
+    """Profiles, predictions and scores as from counting each word's n-grams one by one; ties and repeated rows included."""
+    r = random.Random(6)
+    letters = {"en": "etaoin shr", "fr": "esaitn réç", "xx": "abcabc dé"}
+    say = lambda lang: "".join(r.choices(letters[lang] + " .7", k=r.randrange(1, 80)))
+    docs = [(k, say(lang), lang) for k in range(60) for lang in letters]
+    docs += docs[:5] + [(900, "a b", "en"), (901, "", "fr"), (902, "ab ab", "xx")]
+    ranks = 40
+
+    def grams(text):
+        words = "".join(c if c.isalpha() else " " for c in text.lower()).split()
+        return Counter(g for w in words for n in (1, 2, 3) for k in range(len(w) + 3 - n) for g in [f" {w} "[k:k + n]] if g != " ")
+
+    ranked = lambda counts: sorted(counts, key=lambda g: (-counts[g], len(g), g))[:ranks]
+    total = {lang: Counter() for lang in letters}
+    for _, text, lang in docs:
+        own = grams(text)
+        total[lang].update({g: round(1e6 * n / own.total()) for g, n in own.items()})
+    profiles = {lang: ranked(counts) for lang, counts in total.items()}
+    want = []
+    for k, text, _ in docs:
+        top = ranked(grams(text))
+        away = {lang: sum(abs(own.index(g) - at) if g in own else ranks for at, g in enumerate(top)) for lang, own in profiles.items()}
+        best = min(away, key=lambda lang: (away[lang], lang))
+        want.append((k, best, round(max(0, 1 - away[best] / (ranks * len(top))), 9)) if top else (k, "und", 0.0))
+    rows = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    found = identify_language(rows, learn_profiles(rows, ranks=ranks), ranks=ranks).collect()
+    assert sorted((x["doc_id"], x["lang_pred"], round(x["score"], 9)) for x in found) == sorted(want)
+
+
 def test_addresses(spark):
     rules = [Rule("allow", "org", "/"), Rule("block", "bad.org", "/x"), Rule("block", "com", "/ads/")]
     urls = ["http://A.org/x", "http://bad.org/xy?q", "http://www.bad.org/", "http://notbad.org", "no scheme", None, "http://s.com/ads/1#f",
