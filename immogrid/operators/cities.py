@@ -125,7 +125,10 @@ def price_history(sales: DataFrame, memberships: DataFrame, dates: list[dt.date]
     """
     day = F.col("transaction_date")
     known = F.filter(F.array(*[F.lit(d) for d in sorted(set(dates))]), lambda d: (d >= day) & (d < F.date_add(day, days)))
-    dated = sales.select("parcel_id", "price_m2", "property_type", F.explode(known).alias("as_of")).join(memberships, "parcel_id")
+    # the sales near a city are picked before each is repeated for its dates. Spark knows sales by the size of
+    # their compressed files only and would take them for a table to broadcast, so the join is merged
+    near = sales.select("parcel_id", "transaction_date", "price_m2", "property_type").hint("merge").join(memberships, "parcel_id")
+    dated = near.select("city_id", "price_m2", "property_type", F.explode(known).alias("as_of"))
     # at most a row per date and city
     medians = medians_by(dated, ["as_of", "city_id"], n_sales=True).cache()
     before = medians.select(F.add_months("as_of", 12).alias("as_of"), "city_id", F.col("price_all").alias("_before"))

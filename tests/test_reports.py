@@ -21,6 +21,15 @@ def test_history_knows_only_earlier_sales(spark):
     assert rows == {(2022, "x"): (2, 1000, 1000, None, None), (2023, "x"): (2, 2750, 1500, 4000, 2.75), (2023, "y"): (1, 1500, 1500, None, None)}
 
 
+def test_history_never_gathers_the_sales(spark, tmp_path):
+    spark.createDataFrame([("a", 1000, "Maison", dt.date(2022, 1, 1))], SALES).write.parquet(f"{tmp_path}/sales")
+    members = spark.createDataFrame([("x", "a")], "city_id string, parcel_id string")
+    history = price_history(spark.read.parquet(f"{tmp_path}/sales"), members, [dt.date(2022, 1, 1)])
+    # the files are small enough for Spark to broadcast them if it may
+    assert "SortMergeJoin [parcel_id" in history._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r)[:3] for r in history.select("city_id", "n_sales", "price_all").collect()] == [("x", 1, 1000.0)]
+
+
 def test_report_goes_by_population(spark):
     cities = spark.createDataFrame([("1", "B", 50), ("2", "A", 50), ("3", "C", 90), ("4", "D", None), ("5", "E", 70)], "id string, name string, population int")
     members = spark.createDataFrame([(k, f"p{k}") for k in "1234"], "city_id string, parcel_id string")
