@@ -35,7 +35,10 @@ def index_points(points: DataFrame, resolutions=RESOLUTIONS, x: str = "x", y: st
     fi, fj = grid.fractional_ij(F.col(x), F.col(y), F.col("res"))
     staged = exploded.withColumn("_fi", fi).withColumn("_fj", fj)
     i, j = grid.round_ij(F.col("_fi"), F.col("_fj"))
-    return staged.withColumn("cell", grid.encode_cell(F.col("res"), i, j)).drop("_fi", "_fj")
+    # points have coordinates, so a cell is never NULL; saying so keeps the optimizer from testing it for
+    # NULL before a join on cells, where it would compute the index a second time, uncompiled
+    cell = F.coalesce(grid.encode_cell(F.col("res"), i, j), F.lit(-1).cast("bigint"))
+    return staged.withColumn("cell", cell).drop("_fi", "_fj")
 
 
 def _parent_state(acc):

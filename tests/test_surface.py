@@ -37,6 +37,14 @@ def test_index_points_cell_contains_point(spark):
     assert d.where(F.col("d") > F.col("r") * (1 + 1e-9)).count() == 0
 
 
+def test_cells_join_without_a_second_index(spark):
+    points = spark.createDataFrame([(650000.0, 6860000.0)], "x double, y double")
+    values = surface.index_points(points).groupBy("cell").count()
+    plan = values.join(values.select("cell"), "cell")._jdf.queryExecution().optimizedPlan().toString()
+    # testing cells for NULL would compute the index in a filter too
+    assert not [line for line in plan.splitlines() if "Filter" in line and "FLOOR(" in line.upper()]
+
+
 def test_cell_bounds_and_trimming(spark):
     c = int(grid.cell_area(2) > 0)
     cell_a = 2 * (1 << 56) + ((0 + (1 << 27)) << 28) + (0 + (1 << 27))
