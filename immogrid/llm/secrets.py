@@ -38,7 +38,7 @@ _MAYBE = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]|AKIA|[0-9a
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{11,}[A-Za-z0-9+/_-]={0,2}")
 #: Most different credentials of a kind, and most ordinary strings, that automata are learned from.
 SAMPLE = 2000
-#: Longer strings are neither learned from nor scored; the patterns find credentials of any length.
+#: Automata are learned from so many characters of a string at most; strings of any length are scored, and whole.
 LONGEST = 512
 #: How many times likelier a credential must be than an ordinary string, as a power of two.
 LEAST_BITS = 20.0
@@ -77,12 +77,15 @@ def _alike(count: list[int], ends: list[int], edges: list[dict], a: int, b: int,
 
 
 def infer_automaton(strings: list[bytes], alpha: float = 0.05) -> Automaton:
-    """The automaton of ``strings``: their prefix tree with compatible states merged, likeliest paths first."""
+    """The automaton of ``strings``: their prefix tree with compatible states merged, likeliest paths first.
+
+    Of a string longer than ``LONGEST`` only that much is learned, and nothing about its end.
+    """
     count, ends, edges = [0], [0], [{}]  # how many strings reach a state, and end there; byte: [next state, strings]
     for string in strings:
         state = 0
         count[0] += 1
-        for byte in string:
+        for byte in string[:LONGEST]:
             edge = edges[state].get(byte)
             if edge is None:
                 edge = edges[state][byte] = [len(count), 0]
@@ -90,7 +93,7 @@ def infer_automaton(strings: list[bytes], alpha: float = 0.05) -> Automaton:
             edge[1] += 1
             state = edge[0]
             count[state] += 1
-        ends[state] += 1
+        ends[state] += len(string) <= LONGEST
     settled, red, waiting = [0], {0}, []
 
     def await_turn(edge: list[int]) -> None:
@@ -140,11 +143,20 @@ def likelihoods(strings: list[bytes], automaton: Automaton) -> np.ndarray:
     order = np.argsort(-sizes, kind="stable")
     data, starts = np.frombuffer(b"".join(strings), np.uint8), (np.cumsum(sizes) - sizes)[order]
     state, total = np.zeros(len(strings), np.int64), np.zeros(len(strings))
-    for k in range(int(sizes.max(initial=0))):
+    for k in range(min(int(sizes.max(initial=0)), LONGEST)):
         left = np.searchsorted(-sizes[order], -k, "left")
         byte = data[starts[:left] + k]
         total[:left] += automaton.log[state[:left], byte]
         state[:left] = automaton.step[state[:left], byte]
+    longer = np.count_nonzero(sizes > LONGEST)
+    if longer:  # too few to advance together
+        step, log = automaton.step.tolist(), automaton.log.tolist()
+        for row in range(longer):
+            at, gained = int(state[row]), float(total[row])
+            for byte in strings[order[row]][LONGEST:]:
+                gained += log[at][byte]
+                at = step[at][byte]
+            state[row], total[row] = at, gained
     out = np.empty(len(strings))
     out[order] = total + automaton.stop[state]
     return out
@@ -164,7 +176,7 @@ def _rest(text: str, matches: list[tuple[str, int, int, str]]) -> Iterator[tuple
         while k < len(matches) and matches[k][1] < m.end():
             reach = max(reach, matches[k][2])
             k += 1
-        if reach <= m.start() and len(m[0]) <= LONGEST:
+        if reach <= m.start():
             yield m.start(), m.end(), m[0]
 
 
@@ -177,31 +189,35 @@ def _texts(column: pa.Array) -> Iterator[tuple[str, list]]:
 
 
 def _credentials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Different credentials of each kind, and different other candidates (kind: empty)."""
+    """Different credentials of each kind, and different other candidates (kind: empty), with their sizes.
+
+    Of long ones there is as much as shows that they are longer than what is learned.
+    """
     for batch in batches:
         found = set()
         for text, matches in _texts(batch.column(0)):
-            found.update((kind, value) for kind, _, _, value in matches if len(value) <= LONGEST)
-            found.update(("", value) for _, _, value in _rest(text, matches))
-        kinds, values = zip(*sorted(found)) if found else ((), ())
-        yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.string()), pa.array(values, pa.string())], names=["kind", "value"])
+            found.update((kind, value[:LONGEST + 1], len(value)) for kind, _, _, value in matches)
+            found.update(("", value[:LONGEST + 1], len(value)) for _, _, value in _rest(text, matches))
+        kinds, values, sizes = zip(*sorted(found)) if found else ((), (), ())
+        yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.string()), pa.array(values, pa.string()), pa.array(sizes, pa.int64())],
+                                         names=["kind", "value", "size"])
 
 
 def learn_formats(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE) -> dict[str, Automaton]:
     """An automaton for each kind of credential in ``docs``, and under the empty name one of all other long strings.
 
     The patterns label the credentials. About ``sample`` different strings of each kind are drawn
-    by hash, whole. A kind without credentials is left out.
+    by hash; their least and greatest size are those of all. A kind without credentials is left out.
     """
     ensure_shipped(docs.sparkSession)
     texts = docs.select(F.coalesce(docs[text_col], F.lit("")).alias("text"))
-    found = stored(texts.mapInArrow(_credentials, "kind string, value string").distinct(), "credentials")
-    sizes = {r["kind"]: r["count"] for r in found.groupBy("kind").count().collect()}
+    found = stored(texts.mapInArrow(_credentials, "kind string, value string, size long").distinct(), "credentials")
+    sizes = {r["kind"]: r for r in found.groupBy("kind").agg(F.count("value").alias("n"), F.min("size").alias("least"), F.max("size").alias("most")).collect()}
     strings = {}
     for kind, size in sizes.items():
-        drawn = F.pmod(F.xxhash64("value"), F.lit(1 << 40)) < int((1 << 40) * min(1, sample / size))
+        drawn = F.pmod(F.xxhash64("value"), F.lit(1 << 40)) < int((1 << 40) * min(1, sample / size["n"]))
         strings[kind] = sorted(r[0].encode() for r in found.where((F.col("kind") == kind) & drawn).select("value").collect())
-    return {kind: infer_automaton(own) for kind, own in strings.items() if own}
+    return {kind: infer_automaton(own)._replace(shortest=sizes[kind]["least"], longest=sizes[kind]["most"]) for kind, own in strings.items() if own}
 
 
 def _score(strings: list[str], formats: dict[str, Automaton]) -> list[str | None]:
@@ -217,12 +233,15 @@ def _score(strings: list[str], formats: dict[str, Automaton]) -> list[str | None
 
 
 def _find(batches: Iterator[pa.RecordBatch], formats: dict[str, Automaton], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    longest = max((own.longest for kind, own in formats.items() if kind), default=0)
     for batch in batches:
         spans, others = [], {}
         for row, (text, matches) in enumerate(_texts(batch.column(1))):
             spans.append([(kind, start, end, True) for kind, start, end, _ in matches])
             if formats.keys() - {""}:
                 for start, end, value in _rest(text, matches):
+                    if end - start > longest:  # no credential has this size, whatever its likelihood
+                        continue
                     others.setdefault(value, []).append((row, start, end))
         for kind, places in zip(_score(list(others), formats) if others else (), others.values()):
             for row, start, end in places if kind else ():

@@ -51,6 +51,17 @@ def test_secrets(spark, tmp_path):
     assert sorted(map(tuple, document_secrets(spark, str(tmp_path)).collect())) == [(0, 0, 0, 0, digest(""), ""), (7, 1, 0, 1, digest(listed), listed)]
 
 
+def test_long_secrets_are_found_by_their_format(spark):
+    r = random.Random(8)
+    own = lambda size: "zq_" + _made_up(r, "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", size)
+    hidden = own(900)
+    texts = [f"see {hidden} there"] + [f"some-ordinary-{_made_up(r, 'etaoinshrdlu', 20)} api_key = '{own(r.choice((600, 1200)))}'" for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {x["doc_id"]: [tuple(s) for s in x["spans"]] for x in find_secrets(docs, learn_formats(docs)).collect()}
+    assert found[0] == [("assign", 4, 4 + len(hidden), False)]
+    assert all([s[0] for s in found[k]] == ["assign"] for k in range(1, len(texts)))
+
+
 def test_automaton_learns_a_format():
     r = random.Random(4)
     made = lambda: ("k-" + _made_up(r, "0123456789", 8)).encode()
