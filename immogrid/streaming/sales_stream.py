@@ -1,7 +1,8 @@
 """Clean sale files as they land and append the kept lines to the transactions table.
 
-The stream reads the landing folder with Structured Streaming, one file per
-micro-batch, so progress is recorded in the checkpoint after every file. Each
+The stream reads the landing folder with Structured Streaming. What has landed
+is one micro-batch, or several if it is large, however many files it has, so all
+cores work on it; progress is recorded in the checkpoint after each. Each
 micro-batch is appended by ``foreachBatch`` into its own folder,
 ``batch=<id>/run-<stamp>``; Spark's committer marks a complete write with
 ``_SUCCESS``. A batch replayed after a stop (same id, same files) finds its
@@ -23,6 +24,8 @@ from ..sources.tables import MUTATION_COLUMNS
 from ..store import list_dirs, new_run_id, path_exists
 
 BATCH_ID_SHIFT = 1 << 36
+#: Bytes of files that one micro-batch takes.
+BATCH_BYTES = 16 << 30
 RAW_SCHEMA = StructType([StructField(c, StringType()) for c in MUTATION_COLUMNS])
 
 
@@ -44,10 +47,14 @@ def append_batch(batch: DataFrame, table_dir: str, batch_id: int, rules: Cleanin
 
 
 def start_sales_stream(spark: SparkSession, landing: str, table_dir: str, checkpoint_dir: str,
-                       file_format: str = "parquet", files_per_batch: int = 1,
+                       file_format: str = "parquet", files_per_batch: int | None = None,
                        available_now: bool = True, rules: CleaningRules = CleaningRules()) -> StreamingQuery:
-    """Start the stream; with ``available_now`` it processes what has landed and stops."""
-    reader = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    """Start the stream; with ``available_now`` it processes what has landed and stops.
+
+    A micro-batch takes ``files_per_batch`` files if given, else files of ``BATCH_BYTES`` in all.
+    """
+    most = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(RAW_SCHEMA).option(*most)
     stream = reader.format(file_format).load(landing)
     writer = (stream.writeStream.foreachBatch(lambda df, bid: append_batch(df, table_dir, bid, rules))
               .option("checkpointLocation", checkpoint_dir))

@@ -12,6 +12,7 @@ from immogrid.operators.layers import price_changes, price_layers
 from immogrid.plans import cities, estimate, surface
 from immogrid.sources import tables
 from immogrid.sources.delimited import scan_csv_by_name
+from immogrid.streaming.sales_stream import RAW_SCHEMA, start_sales_stream
 
 from sqlcheck import assert_same_rows, duck
 
@@ -138,3 +139,10 @@ def test_trimming_is_a_semi_join_over_counted_prices(spark, small_dir):
     bounds_plan = _plan(surface.cell_bounds(spark, small_dir))
     # (res, cell, price) counts are aggregated before the percentile aggregate
     assert bounds_plan.count("HashAggregate") >= 2 and "percentile" in bounds_plan
+
+
+def test_files_that_landed_together_are_one_batch(spark, tmp_path):
+    sales = spark.createDataFrame([(str(k),) * len(RAW_SCHEMA) for k in range(6)], RAW_SCHEMA)
+    sales.repartition(3).write.parquet(f"{tmp_path}/landing/2024")
+    start_sales_stream(spark, f"{tmp_path}/landing/*", f"{tmp_path}/table", f"{tmp_path}/checkpoint").awaitTermination()
+    assert [p.name for p in (tmp_path / "table").glob("batch=*")] == ["batch=000000000000"]
