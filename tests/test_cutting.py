@@ -6,10 +6,11 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from immogrid.functions import types as T
-from immogrid.functions.cutting import bin_of, cut_part, cut_to_bins
+from immogrid.functions.cutting import area_in_hexagon, bin_of, cut_part, cut_to_bins
 from immogrid.functions.geometry import point_strictly_inside
 from immogrid.functions.polygons import part_area
 
@@ -54,3 +55,16 @@ def test_points_in_bins(spark):
     found = points.select("*", *bin_of("lon", "lat", 0.5)).join(cut_to_bins(areas, "geom", 0.5), ["column", "row"]) \
         .where(point_strictly_inside(F.array("rings"), F.col("lon"), F.col("lat"))).select("point").collect()
     assert len(found) == len(want) > 250 and {x[0] for x in found} == want
+
+
+def test_area_in_hexagon(spark):
+    def square(x, y, half):
+        return [{"x": float(x + a * half), "y": float(y + b * half)} for a, b in ((-1, -1), (1, -1), (1, 1), (-1, 1), (-1, -1))]
+    # hexagons whose sides are 1 from their centre, one of them to the right: their area is 2 * sqrt(3)
+    rows = [(1, [square(0, 0, 9)], 0.0, 0.0), (2, [square(0, 0, 9), square(0, 0, 0.5)], 0.0, 0.0), (3, [square(7, 5, 0.25)], 7.0, 5.0),
+            (4, [square(9, 0, 1)], 0.0, 0.0), (5, [square(10, 0, 10)], 0.0, 0.0), (6, [], 0.0, 0.0), (7, [square(0, 0, 9), square(5, 5, 1)], 0.0, 0.0)]
+    df = spark.createDataFrame(rows, "id int, part array<array<struct<x:double,y:double>>>, x double, y double")
+    for batch in (df.coalesce(1), df.repartition(7)):
+        got = dict(batch.select("id", area_in_hexagon(F.col("part"), F.col("x"), F.col("y"), F.lit(1.0), F.lit(0.0))).collect())
+        whole = 2 * 3 ** 0.5
+        assert got == pytest.approx({1: whole, 2: whole - 1, 3: 0.25, 4: 0, 5: whole / 2, 6: 0, 7: whole})
