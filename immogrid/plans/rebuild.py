@@ -31,7 +31,7 @@ from . import AS_OF
 from .areas import areas_frame, read_boundary_files
 from .cities import parcels_sold_near, print_report, top_cities
 from .sales import load_archives, store_transactions
-from .surface import located_points, parcels_2154, store_bounds, store_cell_values
+from .surface import SALE_COLUMNS, located_points, parcels_2154, store_bounds, store_cell_values
 
 #: The stages that priced layers need. Sales are cleaned on the way where no transactions are stored.
 LAYER_STAGES = ["areas", "located_sales", "cell_bounds", "cell_values", "price_layers"]
@@ -81,8 +81,11 @@ def _stages(spark: SparkSession, tables_dir: str, store: TableStore, as_of: dt.d
         store.replace(areas_frame(spark, tables_dir, boundaries), "areas", partition_by=["level"])
 
     def located_sales():
-        cleaned = store.read("transactions") if store.has("transactions") else None
+        # read twice: for the parcels that carry a sale, and for the sales
+        cleaned = store.read("transactions") if store.has("transactions") \
+            else clean_sales(tables.mutations(spark, tables_dir)).select(*SALE_COLUMNS).persist()
         store.replace(located_points(spark, tables_dir, cleaned), "located_sales")
+        cleaned.unpersist()
 
     def layers():
         priced = price_layers(store.read("areas"), store.read("cell_values"))

@@ -12,6 +12,7 @@ from immogrid.functions.keys import parcel_key
 from immogrid.functions.numbers import parse_locale_int, ratio_half_even
 from immogrid.operators import cleaning
 from immogrid.plans import sales
+from immogrid.sources.tables import MUTATION_COLUMNS
 
 from sqlcheck import assert_same_rows, duck
 
@@ -43,6 +44,13 @@ def test_parcel_key(spark):
     assert got == ["01053000AB0042", "97001012C0007", None]
 
 
+def test_each_text_is_parsed_once(spark):
+    raw = spark.createDataFrame([], ", ".join(f"{c} string" for c in MUTATION_COLUMNS))
+    plan = cleaning.clean_sales(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(valeur_fonciere") == 1
+    assert plan.count("regexp_replace(surface_reelle_bati") == 1
+
+
 def test_recent_and_decay(spark):
     df = spark.createDataFrame([(dt.date(2025, 1, 1),), (dt.date(2025, 1, 2),), (dt.date(2027, 1, 1),),
                                 (dt.date(2024, 1, 2),)], "transaction_date date")
