@@ -190,12 +190,15 @@ def lookup_prices(points: DataFrame, layers: DataFrame, zoom: int, bin_deg: floa
     Areas of the level drawn at that zoom are cut along square bins of ``bin_deg`` degrees, and
     points fall in exactly one bin, so the spatial join is an equi-join on the bin followed by the
     exact point-in-polygon test against the edges in that bin; ties go to the smallest area id.
+    The join keeps only points in the box of an area's piece, since few of a bin's areas are near a point.
     """
     bands = bands or ZOOM_BANDS
     levels = [lvl for lvl, (lo, hi) in bands.items() if lo <= zoom <= hi]
     binned = cut_to_bins(layers.where(F.col("level").isin(*levels))
                          .select("level", "id", "name", "price_estimate", "price_estimate_appartement", "geom"), "geom", bin_deg)
-    pairs = points.select("point_id", "lon", "lat", *bin_of("lon", "lat", bin_deg)).join(binned, ["column", "row"])
+    boxed = binned.select("*", F.inline(F.array(F.struct(*[side.alias(name) for name, side in envelope(F.array("rings")).items()]))))
+    pairs = points.select("point_id", "lon", "lat", *bin_of("lon", "lat", bin_deg)).join(boxed, ["column", "row"]) \
+        .where("lon BETWEEN xmin AND xmax AND lat BETWEEN ymin AND ymax")
     hits = pairs.where(point_strictly_inside(F.array("rings"), F.col("lon"), F.col("lat")))
     best = hits.groupBy("point_id", "lon", "lat").agg(
         F.min_by(F.struct("level", "id", "name", "price_estimate", "price_estimate_appartement"), F.col("id"))

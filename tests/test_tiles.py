@@ -89,6 +89,17 @@ def test_prices_under_points(spark):
     assert {r.point_id for r in tiles.lookup_prices(points, layer, 9).collect()} == {"in", "hole", "both", "out"}
 
 
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_points_meet_only_the_boxes_around_them(spark):
+    layer = spark.createDataFrame([("section", "a", "A", 1.0, 1.0, [[box(2.0, 47.0, 2.01, 47.01)]])], LAYER)
+    points = spark.createDataFrame([("p", 2.005, 47.005)], "point_id string, lon double, lat double")
+    (join,) = (line for line in _plan(tiles.lookup_prices(points, layer, 13)).splitlines() if "Join Inner" in line)
+    assert all(side in join for side in ("xmin", "xmax", "ymin", "ymax"))
+
+
 def test_layers_read_back(spark, tmp_path):
     shapes = {"one": [[box(0.0, 0.0, 3.0, 3.0), box(1.0, 1.0, 2.0, 2.0)]], "two": [[box(0.0, 1.0, 1.0, 2.0)], [box(5.0, 5.0, 6.0, 7.0)]],
               "empty": [], "null": None}
