@@ -98,7 +98,8 @@ def zoom_layers(layers: DataFrame, zmax: int = MAX_ZOOM, factor: float = 2.0) ->
     Columns: layer_index, layer, level, id, name, price_estimate, price_estimate_appartement, z,
     geom (EPSG:3857), valid, properties.
     """
-    zoomed = assign_zooms(layers)
+    # outlines cost much time for their size in bytes, so they are dealt out evenly
+    zoomed = assign_zooms(layers).hint("rebalance")
     merc = zoomed.withColumn("geom", reproject(F.col("geom"), 4326, 3857))
     tol = F.pow(F.lit(float(factor)), (F.lit(zmax) - F.col("z")).cast("double"))
     simple = merc.withColumn("geom", simplify(F.col("geom"), tol))
@@ -118,6 +119,8 @@ def clip_to_tiles(features: DataFrame, extent: int = EXTENT) -> DataFrame:
     """
     tiles = F.pow(F.lit(2.0), F.col("z").cast("double"))
     parts = features.select("z", "layer_index", "properties", (F.lit(2 * WORLD) / tiles).alias("_size"), F.posexplode("geom").alias("_part_no", "_part"))
+    # stored features lie in few files of very different work
+    parts = parts.hint("rebalance")
     cut = cut_to_squares(parts, "_part", F.col("_size"), -WORLD, -WORLD) \
         .where((F.least("column", "row") >= 0) & (F.greatest("column", "row") < F.pow(F.lit(2.0), F.col("z").cast("double"))))
     left, top, scale = F.lit(-WORLD) + F.col("column") * F.col("_size"), F.lit(-WORLD) + (F.col("row") + 1) * F.col("_size"), F.lit(float(extent)) / F.col("_size")

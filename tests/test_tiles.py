@@ -100,6 +100,12 @@ def test_points_meet_only_the_boxes_around_them(spark):
     assert all(side in join for side in ("xmin", "xmax", "ymin", "ymax"))
 
 
+def test_outlines_are_dealt_out_before_they_are_cut(spark):
+    layer = spark.createDataFrame([(1, "a", 1, [[box(0.0, 0.0, 1.0, 1.0)]])], f"layer_index int, properties string, z int, geom {GEOM}")
+    plan = _plan(tiles.clip_to_tiles(layer.coalesce(1)))
+    assert plan.index("ArrowEvalPython") < plan.index("RebalancePartitions")
+
+
 def test_layers_read_back(spark, tmp_path):
     shapes = {"one": [[box(0.0, 0.0, 3.0, 3.0), box(1.0, 1.0, 2.0, 2.0)]], "two": [[box(0.0, 1.0, 1.0, 2.0)], [box(5.0, 5.0, 6.0, 7.0)]],
               "empty": [], "null": None}
